@@ -52,9 +52,13 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str
     """
     ranked = global_rank(df, list(groups) + list(order), "__g")
     first = ranked.groupBy(*groups).agg(F.min("__g").alias("__g0"))
-    return (ranked.join(first, [ranked[g].eqNullSafe(first[g]) for g in groups])
-            .select(*[ranked[c] for c in df.columns],
-                    (F.col("__g") - F.col("__g0") + 1).alias(rank_col)))
+    first = first.select(*[F.col(g).alias(f"__k_{g}") for g in groups], "__g0")
+    cond = None
+    for g in groups:
+        c = F.col(g).eqNullSafe(F.col(f"__k_{g}"))
+        cond = c if cond is None else cond & c
+    return (ranked.join(first, cond)
+            .select(*df.columns, (F.col("__g") - F.col("__g0") + 1).alias(rank_col)))
 
 
 def assign_ids(new_keys: DataFrame, existing: DataFrame, key: str, id_col: str = "id") -> DataFrame:
