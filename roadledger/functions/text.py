@@ -26,6 +26,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def try_cast(c, dtype: str) -> Column:
+    """Cast that gives NULL instead of failing on text that does not convert."""
+    return _col(c).try_cast(dtype)
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing Unicode white space (NBSP included)."""
     return F.regexp_replace(_col(c), _EDGE_WS, "")
