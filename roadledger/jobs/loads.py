@@ -92,8 +92,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str, cutoff=LOAD_CUTOFF) -
     """Stored shifts plus the first later row of every shift not stored yet."""
     rows = _shifts(spark, tables_dir)
     target = P.latest_shift_versions(rows.filter(_before(cutoff)))
-    order = [F.col("cargado_en").asc(), F.col("operacion_id").asc()] + \
-            [F.col(c).asc_nulls_first() for c in P.TIE_BREAK] + [F.col("hora_final").asc_nulls_first()]
+    order = [F.col("cargado_en").asc(), F.col("hora_final").asc_nulls_first()]
     out = changes.insert_if_absent(target, rows.filter(~_before(cutoff)), ["operacion_id"], order)
     return out.select("operacion_id", "hora_final", "cargado_en")
 
@@ -172,11 +171,9 @@ n AS (SELECT l.operacion_id, l.periodo,
 SELECT operacion_id, CASE WHEN k <= 9999 THEN periodo || lpad(CAST(k AS VARCHAR), 4, '0') END AS code,
   k > 9999 AS overflow FROM n"""
 
-_ASC_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in P.TIE_BREAK)
-
 INSERT_IF_ABSENT_SQL = f"""WITH {_latest_over(f"cargado_en < {_CUT}")},
 f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY operacion_id
-        ORDER BY cargado_en ASC, operacion_id ASC, {_ASC_TIES}, hora_final ASC NULLS FIRST) AS rn
+        ORDER BY cargado_en ASC, hora_final ASC NULLS FIRST) AS rn
       FROM shifts WHERE cargado_en >= {_CUT}
         AND operacion_id NOT IN (SELECT operacion_id FROM latest)) WHERE rn = 1)
 SELECT operacion_id, hora_final, cargado_en FROM latest

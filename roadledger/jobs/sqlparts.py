@@ -1,16 +1,12 @@
 """SQL fragments shared by the reference SQL of several jobs (DuckDB dialect)."""
 
-from ..plans.shifts import TIE_BREAK
-
-# Current state of each shift: latest load wins, a closed row wins a tie,
-# then every other column decides so the choice is repeatable.
-_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_BREAK)
-LATEST_SHIFTS_CTE = f"""
+# Current state of each shift: latest load wins, a closed row wins a tie.
+LATEST_SHIFTS_CTE = """
 latest AS (
   SELECT * EXCLUDE (rn_) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY operacion_id
-      ORDER BY cargado_en DESC, (hora_final IS NULL) ASC, hora_final DESC NULLS LAST, {_TIES}) AS rn_
+      ORDER BY cargado_en DESC, (hora_final IS NULL) ASC, hora_final DESC NULLS LAST) AS rn_
     FROM shifts) WHERE rn_ = 1)"""
 
 # Strip Unicode white space at both ends (RE2 syntax).

@@ -18,29 +18,22 @@ from ..operators.ranking import latest_per_key
 
 KEY = "operacion_id"
 
-# Columns of the shift feed in load order; the tail of the latest-version
-# ordering uses them so that even non-identical rows tied on load time are
-# resolved the same way on every run.
-SHIFT_COLUMNS = (
-    "operacion_id", "servicio", "driver", "estacion", "ciudad_poblacion", "tonelaje", "vehiculo", "proveedor",
-    "fecha", "sector", "placa", "nombre_ruta", "clasificacion_uso_pxh", "cc_conductor", "cc_aux_1", "cc_aux_2",
-    "tipo_pago", "remesa", "manifiesto", "hora_inicio", "hora_final", "cierre_dia_siguiente",
-    "horas_no_operativas", "km_inicial", "km_final", "cantidad_envios", "cantidad_devoluciones",
-    "cantidad_recolecciones", "cantidad_no_recogidos", "total_cobro", "cobro_auxiliar", "cobro_sin_auxiliar",
-    "total_turno", "ordenes_trabajo", "cargado_en")
-TIE_BREAK = tuple(c for c in SHIFT_COLUMNS if c not in ("operacion_id", "cargado_en", "hora_final"))
-
-
 def latest_shift_versions(shifts: DataFrame) -> DataFrame:
     """One row per ``operacion_id``: the row with the greatest ``cargado_en``.
 
     Among rows loaded at the same instant a closed row (non-NULL
-    ``hora_final``) wins; remaining ties are exact repeats. One shuffle on
+    ``hora_final``) wins; remaining ties are exact repeats of one load, so
+    any of them will do. The ordering uses only these columns, so a query
+    that needs three columns of the shift state still reads only those
+    (plus the three ordering columns) from the Parquet scan. One shuffle on
     the shift id; a per-key partial limit runs before it.
     """
-    order = [F.col("cargado_en").desc(), F.col("hora_final").isNull().asc(), F.col("hora_final").desc()]
-    order += [F.col(c).desc_nulls_last() for c in TIE_BREAK if c in shifts.columns]
-    return latest_per_key(shifts, KEY, order)
+    return latest_per_key(shifts, KEY, latest_order())
+
+
+def latest_order():
+    """The latest-version order of feed rows (greatest first)."""
+    return [F.col("cargado_en").desc(), F.col("hora_final").isNull().asc(), F.col("hora_final").desc()]
 
 
 def with_billing_period(ops: DataFrame, date_col: str = "fecha", cutoff: int = 25) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from ..plans.shifts import TIE_BREAK, latest_shift_versions
+from ..plans.shifts import latest_shift_versions
 from ..functions import dates
 from ..plans import settlement as S
 
@@ -48,10 +48,8 @@ def _desc_key(v):
 
 
 def row_rank(row: dict) -> tuple:
-    """The latest-version order of a feed row as a tuple: greater wins."""
-    key = [row["cargado_en"], row["hora_final"] is not None, _desc_key(row["hora_final"])]
-    key += [_desc_key(row.get(c)) for c in TIE_BREAK]
-    return tuple(key)
+    """The latest-version order of a feed row as a tuple: greater wins (as in latest_shift_versions)."""
+    return (row["cargado_en"], row["hora_final"] is not None, _desc_key(row["hora_final"]))
 
 
 def _merge_function(columns: list[str], int_columns: set[str], out_columns: list[str]):
