@@ -77,150 +77,85 @@ def _write_if(target: str, eligible: Column, value: Column) -> Column:
     return F.when(eligible, value.cast(MONEY)).otherwise(F.col(target))
 
 
-def _drop_temp(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_s_")])
-
-
-# --------------------------------------------------------------------------- charges
-
-def charge_hourly(ops: DataFrame, hourly: DataFrame, monthly: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """Hourly charge for closed shifts outside monthly-fee sectors.
-
-    Rate = the highest card with the shift's tonnage and helper count whose
-    base is the shift's city (monthly structure excluded), or, for town
-    routes of the main depot, any Sabana card. The disjunction is split into
-    one pre-aggregated equi-join per branch, then ``greatest`` (which skips
-    NULLs, i.e. the maximum over both branches' matches).
-    """
-    by_city = (hourly.filter(F.col("estructura") != cfg.monthly_structure)
-               .groupBy("base", "tonelaje", "auxiliar").agg(F.max("valor").alias("valor")))
-    sabana = (hourly.filter((F.col("estructura") == cfg.sabana_structure) & (F.col("modelo") == cfg.sabana_model))
-              .groupBy("tonelaje", "auxiliar").agg(F.max("valor").alias("valor")))
-    monthly_sectors = monthly.select(F.col("sector").alias("_s_msector")).distinct()
-    a, b = _prefixed(by_city, "_s_a_"), _prefixed(sabana, "_s_b_")
-
-    x = ops.withColumns({"_s_aux": shift.helper_count(), "_s_min": shift.worked_minutes()})
-    x = x.join(a, (x["ciudad_poblacion"] == a["_s_a_base"]) & (x["tonelaje"] == a["_s_a_tonelaje"])
-               & (x["_s_aux"] == a["_s_a_auxiliar"]), "left")
-    x = x.join(b, (x["tonelaje"] == b["_s_b_tonelaje"]) & (x["_s_aux"] == b["_s_b_auxiliar"])
-               & (x["estacion"] == cfg.main_depot) & (x["ciudad_poblacion"] != cfg.capital_city), "left")
-    x = x.join(monthly_sectors, x["sector"] == monthly_sectors["_s_msector"], "left")
-
-    rate = F.greatest(F.col("_s_a_valor"), F.col("_s_b_valor"))
-    hours = F.round(shift.minutes_as_hours("_s_min") - F.col("horas_no_operativas"), 4)
-    new = F.round(hours * rate, 0)
-    eligible = (F.col("hora_final").isNotNull() & (F.col("servicio") != cfg.per_piece_service)
-                & F.col("_s_msector").isNull() & unset("total_cobro") & new.isNotNull())
-    return _drop_temp(x.withColumn("total_cobro", _write_if("total_cobro", eligible, new)))
-
+# --------------------------------------------------------------------------- lookups
+#
+# Each lookup reduces one card to a row per join key and left-joins it,
+# adding ``_s_``-prefixed columns. The pricing rules below are then plain
+# column expressions over the shift and its lookups, so a settlement run
+# joins every card once however many steps read it.
+
+def _derive(ops: DataFrame, cfg: SettlementConfig) -> DataFrame:
+    """Per-shift inputs every rule shares: helpers, minutes, vehicle code, pieces, tier, period."""
+    pieces = shift.pieces()
+    tier_name = F.lit(cfg.top_tier)
+    for bound, name in reversed(cfg.tiers):
+        tier_name = F.when(pieces <= bound, F.lit(name)).otherwise(tier_name)
+    return ops.withColumns({
+        "_s_aux": shift.helper_count(), "_s_min": shift.worked_minutes(), "_s_code": text.vehicle_code("vehiculo"),
+        "_s_pieces": pieces, "_s_tier": tier_name,
+        "_s_ps": dates.period_start("fecha", cfg.cutoff_day), "_s_pe": dates.period_end("fecha", cfg.cutoff_day),
+    })
+
+
+def attach_hourly_rates(x: DataFrame, hourly: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    """Best hourly card per branch. The business rule is a join on
+    ``(same city, not monthly) OR (Sabana card for the main depot's town
+    routes)``; the disjunction is split into one pre-aggregated equi-join per
+    branch, and the rate is the ``greatest`` of both (the maximum over all
+    matches, since ``greatest`` skips NULLs)."""
+    by_city = _prefixed(hourly.filter(F.col("estructura") != cfg.monthly_structure)
+                        .groupBy("base", "tonelaje", "auxiliar").agg(F.max("valor").alias("valor")), "_s_a_")
+    sabana = _prefixed(hourly.filter((F.col("estructura") == cfg.sabana_structure)
+                                     & (F.col("modelo") == cfg.sabana_model))
+                       .groupBy("tonelaje", "auxiliar").agg(F.max("valor").alias("valor")), "_s_b_")
+    x = x.join(by_city, (x["ciudad_poblacion"] == by_city["_s_a_base"]) & (x["tonelaje"] == by_city["_s_a_tonelaje"])
+               & (x["_s_aux"] == by_city["_s_a_auxiliar"]), "left")
+    return x.join(sabana, (x["tonelaje"] == sabana["_s_b_tonelaje"]) & (x["_s_aux"] == sabana["_s_b_auxiliar"])
+                  & (x["estacion"] == cfg.main_depot) & (x["ciudad_poblacion"] != cfg.capital_city), "left")
+
+
+def attach_monthly_cards(x: DataFrame, pay_methods: DataFrame, monthly: DataFrame, days: DataFrame,
+                         cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    """Monthly-fee data per shift: whether its sector has a fee card (which
+    excludes it from hourly pricing), whether its pay method is monthly, the
+    fee, and the active days of its period."""
+    fee = _prefixed(_lowest_id(monthly, ["sector"], "id").select("sector", "valor_cobro"), "_s_f_")
+    method = (pay_methods.filter(F.col("metodo_pago") == cfg.method_monthly)
+              .select(F.col("sector").alias("_s_ms")).distinct())
+    d = _prefixed(days.select("sector", "period_start", "dias"), "_s_d_")
+    x = x.join(fee, x["sector"] == fee["_s_f_sector"], "left")
+    x = x.join(method, x["sector"] == method["_s_ms"], "left")
+    return x.join(d, (x["sector"] == d["_s_d_sector"]) & (x["_s_ps"] == d["_s_d_period_start"]), "left")
 
-def charge_per_piece(ops: DataFrame, piece_rates: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """Per-piece service: deliveries and pickups at the highest card for (vehicle code, city).
 
-    The two maxima are taken separately, so they may come from different
-    cards; a missing maximum counts as 0. No card means no write.
-    """
+def attach_piece_cards(x: DataFrame, piece_rates: DataFrame) -> DataFrame:
+    """Per-piece card for (vehicle code, city): the two maxima are taken
+    separately, so they may come from different cards; a missing maximum is 0."""
     cards = _prefixed(piece_rates.groupBy("tipo", "poblacion").agg(
         F.coalesce(F.max("entrega"), F.lit(0)).alias("entrega"),
         F.coalesce(F.max("recoleccion"), F.lit(0)).alias("recoleccion")), "_s_p_")
-    x = ops.withColumn("_s_code", text.vehicle_code("vehiculo"))
-    x = x.join(cards, (x["_s_code"] == cards["_s_p_tipo"]) & (x["ciudad_poblacion"] == cards["_s_p_poblacion"]), "left")
-    new = F.round(shift.deliveries() * F.col("_s_p_entrega") + shift.pickups() * F.col("_s_p_recoleccion"), 2)
-    eligible = ((F.col("servicio") == cfg.per_piece_service) & unset("total_cobro")
-                & F.col("_s_p_tipo").isNotNull())
-    return _drop_temp(x.withColumn("total_cobro", _write_if("total_cobro", eligible, new)))
+    return x.join(cards, (x["_s_code"] == cards["_s_p_tipo"]) & (x["ciudad_poblacion"] == cards["_s_p_poblacion"]),
+                  "left")
 
 
-def _delivery_cards(ops: DataFrame, pay_methods: DataFrame, delivery: DataFrame, cfg: SettlementConfig) -> DataFrame:
-    """Attach the sector's delivery method row and the depot's delivery card."""
+def attach_delivery_cards(x: DataFrame, pay_methods: DataFrame, delivery: DataFrame,
+                          cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    """The sector's delivery method row and the depot's delivery card (both lowest id)."""
     method = _prefixed(_lowest_id(pay_methods.filter(F.col("metodo_pago") == cfg.method_delivery),
                                   ["sector"], "id_metodo").select("sector", "modelo", "id_metodo"), "_s_dm_")
     card = _prefixed(_lowest_id(delivery, ["vehiculo_tipo", "modelo", "estacion", "ciudad_poblacion"], "id"), "_s_dc_")
-    x = ops.withColumn("_s_code", text.vehicle_code("vehiculo"))
     x = x.join(method, x["sector"] == method["_s_dm_sector"], "left")
     return x.join(card, (x["_s_code"] == card["_s_dc_vehiculo_tipo"]) & (x["_s_dm_modelo"] == card["_s_dc_modelo"])
                   & (x["estacion"] == card["_s_dc_estacion"])
                   & (x["ciudad_poblacion"] == card["_s_dc_ciudad_poblacion"]), "left")
 
 
-def charge_per_delivery(ops: DataFrame, pay_methods: DataFrame, delivery: DataFrame,
-                        cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """Shifts in per-delivery sectors: deliveries and pickups at the depot's charge card."""
-    x = _delivery_cards(ops, pay_methods, delivery, cfg)
-    new = shift.deliveries() * F.col("_s_dc_cobro_entrega") + shift.pickups() * F.col("_s_dc_cobro_recoleccion")
-    eligible = F.col("_s_dm_id_metodo").isNotNull() & F.col("_s_dc_id").isNotNull() & unset("total_cobro")
-    return _drop_temp(x.withColumn("total_cobro", _write_if("total_cobro", eligible, new)))
-
-
-def active_days(ops: DataFrame, cutoff: int = 25) -> DataFrame:
-    """Distinct dates with a closed shift per (sector, billing period start).
-
-    Partial aggregation collapses each task's rows to distinct
-    (sector, period, date) before the shuffle, so the shuffled volume is
-    bounded by sectors x days however many shifts a hot sector has.
-    """
-    return (ops.filter(F.col("hora_final").isNotNull())
-            .withColumn("period_start", dates.period_start("fecha", cutoff))
-            .groupBy("sector", "period_start")
-            .agg(F.countDistinct("fecha").alias("dias"), F.count(F.lit(1)).alias("turnos")))
-
-
-def charge_monthly(ops: DataFrame, pay_methods: DataFrame, monthly: DataFrame, as_of,
-                   cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """Monthly-fee sectors: the fee divided by the period's active days, once the period has ended.
-
-    Every shift gets a full day's share, even when a day has several shifts.
-    A zero or NULL share is not written.
-    """
-    monthly_sectors = (pay_methods.filter(F.col("metodo_pago") == cfg.method_monthly)
-                       .select(F.col("sector").alias("_s_ms")).distinct())
-    fee = _prefixed(_lowest_id(monthly, ["sector"], "id").select("sector", "valor_cobro"), "_s_f_")
-    days = _prefixed(active_days(ops, cfg.cutoff_day).select("sector", "period_start", "dias"), "_s_d_")
-
-    x = ops.withColumns({"_s_ps": dates.period_start("fecha", cfg.cutoff_day),
-                         "_s_pe": dates.period_end("fecha", cfg.cutoff_day)})
-    x = x.join(monthly_sectors, x["sector"] == monthly_sectors["_s_ms"], "left")
-    x = x.join(fee, x["sector"] == fee["_s_f_sector"], "left")
-    x = x.join(days, (x["sector"] == days["_s_d_sector"]) & (x["_s_ps"] == days["_s_d_period_start"]), "left")
-    new = F.round(F.try_divide(F.col("_s_f_valor_cobro"), F.col("_s_d_dias")), 2)
-    eligible = (F.col("hora_final").isNotNull() & F.col("_s_ms").isNotNull()
-                & (F.col("_s_pe") < dates.as_date_lit(as_of)) & unset("total_cobro")
-                & new.isNotNull() & (new != 0))
-    return _drop_temp(x.withColumn("total_cobro", _write_if("total_cobro", eligible, new)))
-
-
-def charge_helpers(ops: DataFrame, params: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """Helper charge: lunch-adjusted gross hours x helpers x the helper hourly rate.
-
-    Computed on minutes and divided once, so the half-up rounding to cents
-    is exact. Idle time is not deducted. Without the parameter row nothing
-    changes. The parameter is attached by an equi-join on its name, which
-    matches at most one row because parameter names are unique.
-    """
+def attach_helper_rate(x: DataFrame, params: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    """The helper hourly rate, joined by parameter name: parameter names are
+    unique, so at most one row matches."""
     rate = params.select(F.col("nombre_parametro").alias("_s_pname"), F.col("valor_parametro").alias("_s_rate"))
-    x = ops.withColumns({"_s_pkey": F.lit(cfg.helper_rate_param), "_s_min": shift.worked_minutes()})
-    x = x.join(rate, x["_s_pkey"] == rate["_s_pname"], "left")
-    paid_minutes = shift.lunch_adjusted_minutes("_s_min").cast("decimal(10,0)")
-    new = F.round(paid_minutes * shift.helper_count() * F.col("_s_rate") / F.lit(60).cast("decimal(2,0)"), 2)
-    eligible = F.col("hora_final").isNotNull() & unset("cobro_auxiliar") & F.col("_s_pname").isNotNull()
-    return _drop_temp(x.withColumn("cobro_auxiliar", _write_if("cobro_auxiliar", eligible, new)))
-
-
-def charge_net(ops: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """Net charge without helpers, NULLs counted as 0; it may be zero or negative."""
-    zero = F.lit(0).cast(MONEY)
-    new = F.coalesce(F.col("total_cobro"), zero) - F.coalesce(F.col("cobro_auxiliar"), zero)
-    return ops.withColumn("cobro_sin_auxiliar", _write_if("cobro_sin_auxiliar", unset("cobro_sin_auxiliar"), new))
-
-
-# --------------------------------------------------------------------------- carrier pay
-
-def pay_own_fleet(ops: DataFrame, cfg: SettlementConfig = DEFAULT, share: Decimal | None = None) -> DataFrame:
-    """Own-fleet pay: a fixed share of the net charge, at two places."""
-    share = cfg.own_share if share is None else Decimal(str(share))
-    new = F.round(F.col("cobro_sin_auxiliar") * F.lit(share), 2)
-    eligible = (F.col("proveedor") == cfg.own_fleet) & unset("total_turno")
-    return ops.withColumn("total_turno", _write_if("total_turno", eligible, new))
+    x = x.withColumn("_s_pkey", F.lit(cfg.helper_rate_param))
+    return x.join(rate, x["_s_pkey"] == rate["_s_pname"], "left")
 
 
 def band_vehicle_type(vehicle: str, model: str) -> Column:
@@ -230,15 +165,14 @@ def band_vehicle_type(vehicle: str, model: str) -> Column:
     return F.concat(prefix, F.lit(" "), F.right(F.col(model), F.lit(3)))
 
 
-def pay_third_party(ops: DataFrame, pay_methods: DataFrame, freight: DataFrame, bands: DataFrame,
-                    cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """Third-party carrier pay by the sector's pay method.
+def attach_freight_cards(x: DataFrame, pay_methods: DataFrame, freight: DataFrame, bands: DataFrame,
+                         cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    """Carrier pay lookups: the sector's pay method, the freight card, the
+    short-base card, the productivity tier card and the productivity band.
 
-    HORA: regular hours at the hourly rate plus overtime beyond the
-    threshold. TURNO: the flat shift rate. PRODUCTIVIDAD: in the tier city,
-    the tier card chosen by pieces; elsewhere the band's paid hours times the
-    hourly rate (the short-base card for town routes of the main depot).
-    Other methods leave the pay alone. NULLs propagate and are written.
+    The band is a range lookup (equi-join on type and tonnage, pieces within
+    bounds); if bands overlap, the lowest band id wins through a window on
+    the shift id, which reuses the shift table's existing partitioning.
     """
     method = _prefixed(_lowest_id(pay_methods, ["sector"], "id_metodo")
                        .select("sector", "metodo_pago", "modelo", "id_metodo"), "_s_m_")
@@ -252,15 +186,8 @@ def pay_third_party(ops: DataFrame, pay_methods: DataFrame, freight: DataFrame,
                                                & F.col("sub_tipo").isNotNull()),
                                 ["proveedor", "tonelaje", "ciudad_poblacion", "sub_tipo"], "id_flete")
                      .select("proveedor", "tonelaje", "ciudad_poblacion", "sub_tipo", "valor"), "_s_t_")
-    band = _prefixed(_lowest_id(bands, ["vehiculo_tipo", "tonelaje", "piezas_ini", "piezas_fin"], "id")
-                     .select("id", "vehiculo_tipo", "tonelaje", "piezas_ini", "piezas_fin", "horas_a_pagar"), "_s_pb_")
-
-    pieces = shift.pieces()
-    tier_name = F.lit(cfg.top_tier)
-    for bound, name in reversed(cfg.tiers):
-        tier_name = F.when(pieces <= bound, F.lit(name)).otherwise(tier_name)
-
-    x = ops.withColumns({"_s_min": shift.worked_minutes(), "_s_pieces": pieces, "_s_tier": tier_name})
+    band = _prefixed(bands.select("id", "vehiculo_tipo", "tonelaje", "piezas_ini", "piezas_fin", "horas_a_pagar"),
+                     "_s_pb_")
     x = x.join(method, x["sector"] == method["_s_m_sector"], "left")
     x = x.withColumn("_s_btype", band_vehicle_type("vehiculo", "_s_m_modelo"))
     x = x.join(card, (x["proveedor"] == card["_s_c_proveedor"]) & (x["tonelaje"] == card["_s_c_tonelaje"])
@@ -272,14 +199,81 @@ def pay_third_party(ops: DataFrame, pay_methods: DataFrame, freight: DataFrame,
                & (x["ciudad_poblacion"] == tier["_s_t_ciudad_poblacion"]) & (x["_s_tier"] == tier["_s_t_sub_tipo"])
                & (x["_s_m_metodo_pago"] == cfg.method_productivity)
                & (x["ciudad_poblacion"] == cfg.tier_city), "left")
-    # Band lookup is an equi-join on (type, tonnage) with a range residual on
-    # pieces; the lowest matching band id wins if bands overlap.
     x = x.join(band, (x["_s_btype"] == band["_s_pb_vehiculo_tipo"]) & (x["tonelaje"] == band["_s_pb_tonelaje"])
                & x["_s_pieces"].between(band["_s_pb_piezas_ini"], band["_s_pb_piezas_fin"])
                & (x["_s_m_metodo_pago"] == cfg.method_productivity), "left")
     w = Window.partitionBy("operacion_id").orderBy(F.col("_s_pb_id").asc_nulls_last())
-    x = x.withColumn("_s_brn", F.row_number().over(w)).filter("_s_brn = 1")
+    return x.withColumn("_s_brn", F.row_number().over(w)).filter("_s_brn = 1")
+
 
+# --------------------------------------------------------------------------- pricing rules
+#
+# Each rule returns the new value of its target column; it writes only where
+# the target is still unset (NULL or 0).
+
+def hourly_charge(cfg: SettlementConfig = DEFAULT) -> Column:
+    """L1: round(round(hours - idle, 4) x best rate, 0) for closed, non-per-piece
+    shifts outside monthly-fee sectors; a NULL result is not written."""
+    rate = F.greatest(F.col("_s_a_valor"), F.col("_s_b_valor"))
+    hours = F.round(shift.minutes_as_hours("_s_min") - F.col("horas_no_operativas"), 4)
+    new = F.round(hours * rate, 0)
+    eligible = (F.col("hora_final").isNotNull() & (F.col("servicio") != cfg.per_piece_service)
+                & F.col("_s_f_sector").isNull() & unset("total_cobro") & new.isNotNull())
+    return _write_if("total_cobro", eligible, new)
+
+
+def piece_charge(cfg: SettlementConfig = DEFAULT) -> Column:
+    """L2: deliveries and pickups at the per-piece card; no card, no write."""
+    new = F.round(shift.deliveries() * F.col("_s_p_entrega") + shift.pickups() * F.col("_s_p_recoleccion"), 2)
+    eligible = (F.col("servicio") == cfg.per_piece_service) & unset("total_cobro") & F.col("_s_p_tipo").isNotNull()
+    return _write_if("total_cobro", eligible, new)
+
+
+def delivery_charge(cfg: SettlementConfig = DEFAULT) -> Column:
+    """L3: deliveries and pickups at the depot's delivery charge card."""
+    new = shift.deliveries() * F.col("_s_dc_cobro_entrega") + shift.pickups() * F.col("_s_dc_cobro_recoleccion")
+    eligible = F.col("_s_dm_id_metodo").isNotNull() & F.col("_s_dc_id").isNotNull() & unset("total_cobro")
+    return _write_if("total_cobro", eligible, new)
+
+
+def monthly_charge(as_of, cfg: SettlementConfig = DEFAULT) -> Column:
+    """L4: the sector's fee over the period's active days, once the period has
+    ended; every shift gets a full day's share. Zero or NULL is not written."""
+    new = F.round(F.try_divide(F.col("_s_f_valor_cobro"), F.col("_s_d_dias")), 2)
+    eligible = (F.col("hora_final").isNotNull() & F.col("_s_ms").isNotNull()
+                & (F.col("_s_pe") < dates.as_date_lit(as_of)) & unset("total_cobro")
+                & new.isNotNull() & (new != 0))
+    return _write_if("total_cobro", eligible, new)
+
+
+def helper_charge(cfg: SettlementConfig = DEFAULT) -> Column:
+    """L5: lunch-adjusted gross hours x helpers x the helper rate, computed on
+    minutes and divided once so the half-up rounding to cents is exact."""
+    paid_minutes = shift.lunch_adjusted_minutes("_s_min").cast("decimal(10,0)")
+    new = F.round(paid_minutes * F.col("_s_aux") * F.col("_s_rate") / F.lit(60).cast("decimal(2,0)"), 2)
+    eligible = F.col("hora_final").isNotNull() & unset("cobro_auxiliar") & F.col("_s_pname").isNotNull()
+    return _write_if("cobro_auxiliar", eligible, new)
+
+
+def net_charge(cfg: SettlementConfig = DEFAULT) -> Column:
+    """L6: charge minus helper charge, NULLs as 0; may be zero or negative."""
+    zero = F.lit(0).cast(MONEY)
+    new = F.coalesce(F.col("total_cobro"), zero) - F.coalesce(F.col("cobro_auxiliar"), zero)
+    return _write_if("cobro_sin_auxiliar", unset("cobro_sin_auxiliar"), new)
+
+
+def own_fleet_pay(cfg: SettlementConfig = DEFAULT, share: Decimal | None = None) -> Column:
+    """L7: own-fleet pay as a fixed share of the net charge, at two places."""
+    share = cfg.own_share if share is None else Decimal(str(share))
+    new = F.round(F.col("cobro_sin_auxiliar") * F.lit(share), 2)
+    return _write_if("total_turno", (F.col("proveedor") == cfg.own_fleet) & unset("total_turno"), new)
+
+
+def third_party_pay(cfg: SettlementConfig = DEFAULT) -> Column:
+    """L8: carrier pay by the sector's method. HORA: regular hours at the
+    hourly rate plus overtime beyond the threshold (an open shift gives
+    NULL, not eight hours). TURNO: the flat rate. PRODUCTIVIDAD: the tier
+    card in the tier city, else band hours at the card (or short-base) rate."""
     g = shift.gross_hours("_s_min", 2)
     regular = F.when(g.isNotNull(), F.least(g, F.lit(cfg.regular_hours)))
     overtime = F.when(g.isNotNull(), F.greatest(g - cfg.overtime_after, F.lit(0)))
@@ -294,16 +288,83 @@ def pay_third_party(ops: DataFrame, pay_methods: DataFrame, freight: DataFrame,
            .when(method_name == cfg.method_productivity, F.round(F.col("_s_pb_horas_a_pagar") * band_rate, 2)))
     priced = method_name.isin(cfg.method_hourly, cfg.method_shift, cfg.method_productivity)
     eligible = F.col("proveedor").isin(*cfg.third_parties) & unset("total_turno") & priced
-    return _drop_temp(x.withColumn("total_turno", _write_if("total_turno", eligible, new)))
+    return _write_if("total_turno", eligible, new)
 
 
-def pay_per_delivery(ops: DataFrame, pay_methods: DataFrame, delivery: DataFrame,
-                     cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """Carrier pay in per-delivery sectors at the depot's pay card, for any provider."""
-    x = _delivery_cards(ops, pay_methods, delivery, cfg)
+def delivery_pay(cfg: SettlementConfig = DEFAULT) -> Column:
+    """L9: carrier pay in per-delivery sectors at the depot's pay card, any provider."""
     new = shift.deliveries() * F.col("_s_dc_pago_entrega") + shift.pickups() * F.col("_s_dc_pago_recoleccion")
     eligible = F.col("_s_dm_id_metodo").isNotNull() & F.col("_s_dc_id").isNotNull() & unset("total_turno")
-    return _drop_temp(x.withColumn("total_turno", _write_if("total_turno", eligible, new)))
+    return _write_if("total_turno", eligible, new)
+
+
+# --------------------------------------------------------------------------- steps
+
+def _finish(x: DataFrame, columns) -> DataFrame:
+    return x.select(*columns)
+
+
+def charge_hourly(ops: DataFrame, hourly: DataFrame, monthly: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    """L1 alone: hourly charge for closed shifts outside monthly-fee sectors."""
+    x = attach_hourly_rates(_derive(ops, cfg), hourly, cfg)
+    fee_sectors = monthly.select(F.col("sector").alias("_s_f_sector")).distinct()
+    x = x.join(fee_sectors, x["sector"] == fee_sectors["_s_f_sector"], "left")
+    return _finish(x.withColumn("total_cobro", hourly_charge(cfg)), ops.columns)
+
+
+def charge_per_piece(ops: DataFrame, piece_rates: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    x = attach_piece_cards(_derive(ops, cfg), piece_rates)
+    return _finish(x.withColumn("total_cobro", piece_charge(cfg)), ops.columns)
+
+
+def charge_per_delivery(ops: DataFrame, pay_methods: DataFrame, delivery: DataFrame,
+                        cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    x = attach_delivery_cards(_derive(ops, cfg), pay_methods, delivery, cfg)
+    return _finish(x.withColumn("total_cobro", delivery_charge(cfg)), ops.columns)
+
+
+def active_days(ops: DataFrame, cutoff: int = 25) -> DataFrame:
+    """Distinct dates with a closed shift per (sector, billing period start).
+
+    Partial aggregation collapses each task's rows to distinct
+    (sector, period, date) before the shuffle, so the shuffled volume is
+    bounded by sectors x days however many shifts a hot sector has.
+    """
+    return (ops.filter(F.col("hora_final").isNotNull())
+            .withColumn("period_start", dates.period_start("fecha", cutoff))
+            .groupBy("sector", "period_start")
+            .agg(F.count_distinct("fecha").alias("dias"), F.count(F.lit(1)).alias("turnos")))
+
+
+def charge_monthly(ops: DataFrame, pay_methods: DataFrame, monthly: DataFrame, as_of,
+                   cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    x = attach_monthly_cards(_derive(ops, cfg), pay_methods, monthly, active_days(ops, cfg.cutoff_day), cfg)
+    return _finish(x.withColumn("total_cobro", monthly_charge(as_of, cfg)), ops.columns)
+
+
+def charge_helpers(ops: DataFrame, params: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    x = attach_helper_rate(_derive(ops, cfg), params, cfg)
+    return _finish(x.withColumn("cobro_auxiliar", helper_charge(cfg)), ops.columns)
+
+
+def charge_net(ops: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    return ops.withColumn("cobro_sin_auxiliar", net_charge(cfg))
+
+
+def pay_own_fleet(ops: DataFrame, cfg: SettlementConfig = DEFAULT, share: Decimal | None = None) -> DataFrame:
+    return ops.withColumn("total_turno", own_fleet_pay(cfg, share))
+
+
+def pay_third_party(ops: DataFrame, pay_methods: DataFrame, freight: DataFrame, bands: DataFrame,
+                    cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    x = attach_freight_cards(_derive(ops, cfg), pay_methods, freight, bands, cfg)
+    return _finish(x.withColumn("total_turno", third_party_pay(cfg)), ops.columns)
+
+
+def pay_per_delivery(ops: DataFrame, pay_methods: DataFrame, delivery: DataFrame,
+                     cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    x = attach_delivery_cards(_derive(ops, cfg), pay_methods, delivery, cfg)
+    return _finish(x.withColumn("total_turno", delivery_pay(cfg)), ops.columns)
 
 
 # --------------------------------------------------------------------------- the job
@@ -313,18 +374,25 @@ def settle(ops: DataFrame, cards: dict[str, DataFrame], as_of, cfg: SettlementCo
 
     ``cards`` holds the rate tables by name (hourly_rates, piece_rates,
     pay_methods, freight_rates, productivity_bands, delivery_rates,
-    monthly_rates, company_params). The result is one lazy plan.
+    monthly_rates, company_params). Every card is joined once; the steps are
+    then successive column updates in one stage, and only the active-days
+    count aggregates the shift table. The result is one lazy plan with the
+    input's rows and columns.
     """
-    out = charge_hourly(ops, cards["hourly_rates"], cards["monthly_rates"], cfg)
-    out = charge_per_piece(out, cards["piece_rates"], cfg)
-    out = charge_per_delivery(out, cards["pay_methods"], cards["delivery_rates"], cfg)
-    out = charge_monthly(out, cards["pay_methods"], cards["monthly_rates"], as_of, cfg)
-    out = charge_helpers(out, cards["company_params"], cfg)
-    out = charge_net(out, cfg)
-    out = pay_own_fleet(out, cfg)
-    out = pay_third_party(out, cards["pay_methods"], cards["freight_rates"], cards["productivity_bands"], cfg)
-    out = pay_per_delivery(out, cards["pay_methods"], cards["delivery_rates"], cfg)
-    return out.select(*ops.columns)
+    x = _derive(ops, cfg)
+    x = attach_hourly_rates(x, cards["hourly_rates"], cfg)
+    x = attach_monthly_cards(x, cards["pay_methods"], cards["monthly_rates"], active_days(ops, cfg.cutoff_day), cfg)
+    x = attach_piece_cards(x, cards["piece_rates"])
+    x = attach_delivery_cards(x, cards["pay_methods"], cards["delivery_rates"], cfg)
+    x = attach_helper_rate(x, cards["company_params"], cfg)
+    x = attach_freight_cards(x, cards["pay_methods"], cards["freight_rates"], cards["productivity_bands"], cfg)
+    for target, rule in (("total_cobro", hourly_charge(cfg)), ("total_cobro", piece_charge(cfg)),
+                         ("total_cobro", delivery_charge(cfg)), ("total_cobro", monthly_charge(as_of, cfg)),
+                         ("cobro_auxiliar", helper_charge(cfg)), ("cobro_sin_auxiliar", net_charge(cfg)),
+                         ("total_turno", own_fleet_pay(cfg)), ("total_turno", third_party_pay(cfg)),
+                         ("total_turno", delivery_pay(cfg))):
+        x = x.withColumn(target, rule)
+    return x.select(*ops.columns)
 
 
 def productivity_band_hours(ops: DataFrame, bands: DataFrame, suffix: str = "URB") -> DataFrame:
