@@ -138,6 +138,12 @@ def plate_key(col) -> Column:
     return F.upper(text.strip_ws(col))
 
 
+def feed_plates(feed: DataFrame) -> DataFrame:
+    """Distinct plates (trimmed, upper-cased) of the usable, non-test feed rows."""
+    rows = feed.filter(usable_plate("placa") & ~test_row("nombre_conductor"))
+    return rows.select(plate_key("placa").alias("placa")).distinct()
+
+
 def unlisted_plates(ops: DataFrame, feed: DataFrame, docs: DataFrame) -> DataFrame:
     """Shift plates known to neither the third-party feed nor the own-fleet documents.
 
