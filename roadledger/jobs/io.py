@@ -11,7 +11,7 @@ from .. import tables as T
 from ..functions import dates
 from ..plans.shifts import latest_shift_versions
 from ..session import ensure_checkpoint_dir
-from ..sources import store
+from ..sources import catalog, store
 from .sqlparts import LATEST_SHIFTS_CTE
 
 
@@ -51,6 +51,24 @@ def rate_card_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.unionByName(piece, allowMissingColumns=True).select(*cols)
 
 
+def register_sql_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the input tables, the current shift table and the rosters as
+    views and the text functions as SQL functions, then answer a SQL query
+    that uses both: each shift's route name folded to plain letters, with
+    its driver's roster name."""
+    from . import rosters
+
+    views = T.read_tables(spark, tables_dir, (T.SHIFTS, T.MANIFESTS, T.VEHICLE_FEED, T.FLEET_DOCS) + T.RATE_CARDS)
+    views["operaciones_actuales"] = latest_shift_versions(views[T.SHIFTS])
+    views["consolidado_vehiculos"] = rosters.vehicle_roster(spark, tables_dir)
+    views["consolidado_conductores"] = rosters.driver_roster(spark, tables_dir)
+    catalog.register_views(views)
+    catalog.register_functions(spark)
+    return spark.sql("""
+        SELECT o.operacion_id, replace_enye(remove_accents(o.nombre_ruta)) AS ruta_plana, c.nombre AS conductor
+        FROM operaciones_actuales o LEFT JOIN consolidado_conductores c ON o.cc_conductor = c.identificacion""")
+
+
 VERSIONED_TABLE_SQL = f"WITH {LATEST_SHIFTS_CTE} SELECT operacion_id, fecha, total_cobro FROM latest"
 
 EXPORT_REPORT_SQL = "SELECT operacion_id, fecha, nombre_ruta, total_cobro FROM shifts"
@@ -61,3 +79,14 @@ RATE_CARD_UNION_SQL = """SELECT 'PXH' AS fuente, tarifa_id, base, vigencia, tipo
 UNION ALL
 SELECT 'PXQ', tarifa_id, base, vigencia, tipo, estructura, modelo, NULL, NULL, NULL, poblacion, entrega, recoleccion
 FROM piece_rates"""
+
+
+def _sql_surface_sql() -> str:
+    from .rosters import _ROSTER_CTE
+    return f"""WITH {LATEST_SHIFTS_CTE}, {_ROSTER_CTE}
+SELECT l.operacion_id, translate(translate(l.nombre_ruta, 'áéíóúÁÉÍÓÚ', 'aeiouAEIOU'), 'ñÑ', 'nN') AS ruta_plana,
+  r.nombre AS conductor
+FROM latest l LEFT JOIN roster r ON l.cc_conductor = r.identificacion"""
+
+
+SQL_SURFACE_SQL = _sql_surface_sql()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import tables as T
 from ..operators import audit, changes, quality, sequence
 from ..plans import shifts as P
+from .shifts import WORK_ORDER_ITEMS_SQL
 from .sqlparts import LATEST_SHIFTS_CTE, WS_CLASS, nonblank
 
 LOAD_CUTOFF = _dt.datetime(2024, 7, 1)
@@ -55,6 +56,20 @@ def validate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("operacion_id", "valid", "reasons")
 
 
+def delete_with_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete the shifts that fail validation; their work orders go with them.
+
+    Returns the work-order child table after the delete. The deleted keys
+    and the children are each joined once (anti joins on the shift id).
+    """
+    ops = P.latest_shift_versions(_shifts(spark, tables_dir))
+    doomed = quality.validate(ops, shift_rules()).filter(~F.col("valid")).select("operacion_id")
+    orders = P.work_order_items(ops)
+    _, after, _ = changes.delete_rows(ops, doomed, "operacion_id",
+                                      {"work_orders": (orders, "operacion_id", "cascade")})
+    return after["work_orders"]
+
+
 def shift_rejects(checked: DataFrame) -> DataFrame:
     """Error-log rows for rejected shifts (reasons joined by ', ')."""
     rejected = checked.filter(~F.col("valid"))
@@ -191,3 +206,7 @@ SELECT 'etl' AS usuario, 'INSERT' AS evento, 'operaciones' AS tabla_afectada,
   CAST(operacion_id AS VARCHAR) AS registro_id, campo AS campo_afectado,
   CAST(NULL AS VARCHAR) AS valor_anterior, val AS valor_nuevo
 FROM v WHERE val IS NOT NULL"""
+
+CASCADE_SQL = f"""WITH v AS ({VALIDATION_SQL}),
+w AS ({WORK_ORDER_ITEMS_SQL})
+SELECT w.* FROM w WHERE operacion_id NOT IN (SELECT operacion_id FROM v WHERE NOT valid)"""

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables as T
-from ..functions import dates, shift, text
+from ..functions import codes, dates, shift, text
 from ..operators.ranking import top_k
 from ..plans import shifts as P
-from .sqlparts import HELPERS, LATEST_SHIFTS_CTE, MINUTES, PERIOD_START, nonblank, strip
+from .sqlparts import HELPERS, LATEST_SHIFTS_CTE, MINUTES, PERIOD_START, VEHICLE_CODE, VEHICLE_NORM, nonblank, strip
 
 # Loads before this instant form the "existing" table in the incremental-load jobs.
 LOAD_CUTOFF = _dt.datetime(2024, 7, 1)
@@ -89,6 +89,23 @@ def load_shift_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.work_order_items(_latest(spark, tables_dir))
 
 
+def composite_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes derived per shift: the freight rule (depot-city, driver, vehicle
+    code, tonnage), the load lot (vehicle code and load time), the
+    productivity band key (vehicle prefix and the sector's pay model) and
+    the route prefix. The sector's pay model is its lowest-id method row."""
+    ops = _latest(spark, tables_dir)
+    methods = (T.read_table(spark, tables_dir, T.PAY_METHODS).groupBy("sector")
+               .agg(F.min_by("modelo", "id_metodo").alias("modelo")))
+    x = ops.join(methods, "sector", "left")
+    code = text.vehicle_code("vehiculo")
+    return x.select("operacion_id",
+                    codes.route_rule("estacion", "ciudad_poblacion", "driver", code, "tonelaje").alias("regla"),
+                    codes.lot_code(code, "cargado_en").alias("lote"),
+                    codes.band_key("vehiculo", "modelo").alias("banda"),
+                    codes.prefix_code("nombre_ruta", 7).alias("prefijo_ruta"))
+
+
 def operations_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed delivery shifts with helpers, 12-hour times and their sorted work orders.
 
@@ -194,3 +211,15 @@ SELECT l.operacion_id, fecha, estacion, servicio, driver, vehiculo, placa, secto
   horas_no_operativas, CAST({HELPERS} AS INTEGER) AS auxiliares, ot.ot_viaje
 FROM latest l LEFT JOIN ot USING (operacion_id)
 WHERE hora_final IS NOT NULL AND km_final IS NOT NULL AND servicio BETWEEN 1 AND 4"""
+
+COMPOSITE_CODES_SQL = f"""WITH {LATEST_SHIFTS_CTE},
+m AS (SELECT sector, modelo FROM (SELECT sector, modelo,
+         row_number() OVER (PARTITION BY sector ORDER BY id_metodo) AS rn FROM pay_methods) WHERE rn = 1)
+SELECT l.operacion_id,
+  CAST(l.estacion AS VARCHAR) || '-' || CAST(l.ciudad_poblacion AS VARCHAR) || CAST(l.driver AS VARCHAR)
+    || {VEHICLE_CODE} || CAST(l.tonelaje AS VARCHAR) AS regla,
+  'L' || {VEHICLE_CODE} || strftime(l.cargado_en, '%y%m%d%H%M%S') AS lote,
+  COALESCE(CASE {VEHICLE_NORM} WHEN 'CAMION' THEN 'CM' WHEN 'VAN' THEN 'VAN' WHEN 'MOTO' THEN 'MOTO' END,
+           {VEHICLE_NORM}) || ' ' || right(m.modelo, 3) AS banda,
+  left(l.nombre_ruta, 7) AS prefijo_ruta
+FROM latest l LEFT JOIN m ON l.sector = m.sector"""

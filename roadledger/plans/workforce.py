@@ -18,3 +18,43 @@ def absence_counts(absences: DataFrame, employee: str = "id_colaborador", state:
     counts = absences.groupBy(employee).agg(F.count(F.lit(1)).alias("total"),
                                             F.count_if(F.col(state) == open_value).alias("abiertas"))
     return counts.withColumn("tiene_abiertas", F.when(F.col("abiertas") > 0, F.lit("SI")).otherwise(F.lit("NO")))
+
+
+def with_manager(employees: DataFrame, id_col: str = "id_colaborador", manager_col: str = "id_jefe",
+                 name_col: str = "nombre", out_col: str = "nombre_jefe") -> DataFrame:
+    """Each employee with the name of their manager: a one-level self join.
+
+    An employee without a manager, or whose manager is unknown, gets NULL.
+    The manager side is reduced to one name per id first, so an id listed
+    twice cannot multiply rows.
+    """
+    managers = employees.groupBy(F.col(id_col).alias("__mid")).agg(F.max(name_col).alias(out_col))
+    return (employees.join(managers, employees[manager_col] == managers["__mid"], "left").drop("__mid"))
+
+
+# Network segments accounts connect from (office LAN and the two VPN ranges).
+DEFAULT_HOSTS = ("192.168.0.%", "192.168.100.%", "192.168.101.%")
+
+
+def entitlement_matrix(users: DataFrame, permissions: DataFrame, hosts=DEFAULT_HOSTS,
+                       accounts: DataFrame | None = None) -> DataFrame:
+    """Every (user, privilege, object, host) a user's department entitles them to.
+
+    ``users`` (usuario, departamento) and ``permissions`` (departamento,
+    tipo_permiso, tipo_objeto, nombre_objeto) meet on the department (an
+    equi-join). ``hosts`` is the short configured list of network segments;
+    each row is expanded over it with a generator, so no join multiplies the
+    data. With ``accounts`` (usuario, host) only existing accounts are kept.
+    Nothing is granted: the result is a table to review, with the statement
+    an administrator would run.
+    """
+    per_user = users.join(permissions, "departamento")
+    matrix = per_user.withColumn("host", F.explode(F.array(*[F.lit(h) for h in hosts])))
+    if accounts is not None:
+        matrix = matrix.join(accounts.select("usuario", "host").distinct(), ["usuario", "host"], "left_semi")
+    target = F.when(F.col("tipo_objeto") == "PROCEDIMIENTO", F.concat(F.lit("PROCEDURE `"), "nombre_objeto", F.lit("`"))) \
+        .otherwise(F.concat(F.lit("`"), "nombre_objeto", F.lit("`")))
+    stmt = F.concat(F.lit("GRANT "), "tipo_permiso", F.lit(" ON "), target, F.lit(" TO '"), "usuario", F.lit("'@'"),
+                    "host", F.lit("';"))
+    return matrix.select("usuario", "departamento", "tipo_permiso", "tipo_objeto", "nombre_objeto", "host",
+                         stmt.alias("sentencia"))

@@ -15,6 +15,9 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions import text
 
 ROWS_SCHEMA = "archivo string, table_idx int, row_idx int, cells array<string>"
 _CHARSET = re.compile(rb"""<meta[^>]+charset\s*=\s*["']?([A-Za-z0-9_-]+)""", re.IGNORECASE)
@@ -129,3 +132,36 @@ def read_html_tables(spark: SparkSession, path: str, encoding: str | None = None
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     return files.mapInPandas(lambda it: _rows_of_files(it, encoding), ROWS_SCHEMA)
+
+
+def _stripped_cells(col: str = "cells"):
+    return F.transform(F.col(col), text.strip_ws)
+
+
+def select_table_by_header(raw: DataFrame, label: str, header_row: int = 0) -> DataFrame:
+    """Rows of the first table in each file whose header row has a cell equal
+    to ``label`` (after trimming); files without such a table give no rows.
+
+    Only header rows are grouped (one per table), and the choice is applied
+    to the rows with a semi join on (archivo, table_idx).
+    """
+    headers = raw.filter((F.col("row_idx") == header_row)
+                         & F.array_contains(_stripped_cells(), F.lit(label)))
+    first = headers.groupBy("archivo").agg(F.min("table_idx").alias("table_idx"))
+    return raw.join(first, ["archivo", "table_idx"], "left_semi")
+
+
+def promote_header(raw: DataFrame, header_row: int, first_data_row: int, columns) -> DataFrame:
+    """Name cells by the header row and keep the data rows from ``first_data_row`` on.
+
+    Output: (archivo, table_idx, row_idx, *columns) as text; a column the
+    header lacks is NULL, as is a cell beyond the end of a short row.
+    """
+    header = raw.filter(F.col("row_idx") == header_row).select("archivo", "table_idx",
+                                                                _stripped_cells().alias("__h"))
+    data = raw.filter(F.col("row_idx") >= first_data_row).join(header, ["archivo", "table_idx"])
+    picks = []
+    for c in columns:
+        pos = F.array_position(F.col("__h"), F.lit(c))
+        picks.append(F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int"))).alias(c))
+    return data.select("archivo", "table_idx", "row_idx", *picks)
