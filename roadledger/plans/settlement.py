@@ -151,11 +151,15 @@ def attach_delivery_cards(x: DataFrame, pay_methods: DataFrame, delivery: DataFr
 
 
 def attach_helper_rate(x: DataFrame, params: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """The helper hourly rate, joined by parameter name: parameter names are
-    unique, so at most one row matches."""
-    rate = params.select(F.col("nombre_parametro").alias("_s_pname"), F.col("valor_parametro").alias("_s_rate"))
-    x = x.withColumn("_s_pkey", F.lit(cfg.helper_rate_param))
-    return x.join(rate, x["_s_pkey"] == rate["_s_pname"], "left")
+    """The helper hourly rate as a scalar subquery over the parameter table:
+    one value computed once, so no join (not even one to a single row)
+    touches the shift table. Parameter names are unique; a missing
+    parameter leaves ``_s_pname`` NULL, which means no write."""
+    rate = (params.filter(F.col("nombre_parametro") == cfg.helper_rate_param)
+            .select(F.max("valor_parametro")).scalar())
+    found = (params.filter(F.col("nombre_parametro") == cfg.helper_rate_param)
+             .select(F.max("nombre_parametro")).scalar())
+    return x.withColumns({"_s_pname": found, "_s_rate": rate})
 
 
 def band_vehicle_type(vehicle: str, model: str) -> Column:
