@@ -98,3 +98,32 @@ def test_sql_functions_fold_text(spark):
     row = spark.sql("SELECT remove_accents('Árbol ñandú') AS a, replace_enye('Ñandú') AS b, "
                     "login_name('José', 'Muñoz') AS c").first()
     assert (row.a, row.b, row.c) == ("Arbol ñandu", "Nandú", "munozj")
+
+
+def test_workbook_cells_keep_their_row_and_column(spark):
+    import io
+    import zipfile
+
+    from roadledger.sources import workbooks
+
+    # A made-up two-sheet workbook: shared and inline strings, a number, a
+    # skipped cell (B2) and a blank row the file leaves out (row 3).
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                    '<sheet name="otra" sheetId="1" r:id="rId1"/><sheet name="datos" sheetId="2" r:id="rId2"/>'
+                    '</sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/'
+                    '2006/relationships"><Relationship Id="rId1" Target="worksheets/a.xml"/>'
+                    '<Relationship Id="rId2" Target="/xl/worksheets/b.xml"/></Relationships>')
+        zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}"><si><t>Remesa</t></si><si><r><t>RM</t></r>'
+                    '<r><t>-1</t></r></si></sst>')
+        zf.writestr("xl/worksheets/a.xml", f'<worksheet xmlns="{main}"><sheetData/></worksheet>')
+        zf.writestr("xl/worksheets/b.xml", f'<worksheet xmlns="{main}"><sheetData>'
+                    '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>Valor</t></is></c></row>'
+                    '<row r="2"><c r="A2" t="s"><v>1</v></c><c r="C2"><v>12.5</v></c></row>'
+                    '<row r="4"><c r="B4" t="b"><v>1</v></c></row></sheetData></worksheet>')
+    parsed = workbooks.parse_workbook(buf.getvalue(), {"datos"})
+    assert parsed == [(1, "datos", [(0, ["Remesa", "Valor"]), (1, ["RM-1", None, "12.5"]), (3, [None, "TRUE"])])]
