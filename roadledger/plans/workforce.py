@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import dates, text
+
 OPEN_ABSENCE = 1
 
 
@@ -58,3 +60,138 @@ def entitlement_matrix(users: DataFrame, permissions: DataFrame, hosts=DEFAULT_H
                     "host", F.lit("';"))
     return matrix.select("usuario", "departamento", "tipo_permiso", "tipo_objeto", "nombre_objeto", "host",
                          stmt.alias("sentencia"))
+
+
+# ----------------------------------------------------------------------------- crews and directory
+
+# Role ids of transport helpers and of operations supervisors and coordinators.
+HELPER_ROLES = (11, 12, 14, 17, 39)
+SUPERVISOR_ROLES = (21, 39, 63)
+ACTIVE = "Activo"
+NAME_PARTS = ("primer_nombre", "segundo_nombre", "primer_apellido", "segundo_apellido")
+
+
+def active_crew(staff: DataFrame, cities: DataFrame, depots: DataFrame, roles=HELPER_ROLES,
+                contractors: DataFrame | None = None) -> DataFrame:
+    """Active staff in the given roles (plus active contractors), one row per
+    depot of their city, without duplicates.
+
+    ``staff`` has (id_cc, name parts, sede, cargo, estatus_colaborador);
+    ``contractors`` (documento, nombre, ciudad, estatus); ``cities``
+    (id_ciudad, nombre); ``depots`` (bases, ciudad). Cities and depots are
+    small dimensions joined on the city id.
+    """
+    people = staff.filter(F.col("cargo").isin(list(roles)) & (F.col("estatus_colaborador") == ACTIVE)).select(
+        F.col("id_cc").alias("identificacion"), F.concat_ws(" ", *NAME_PARTS).alias("nombre"),
+        F.col("sede").alias("id_ciudad"))
+    if contractors is not None:
+        people = people.unionByName(contractors.filter(F.col("estatus") == ACTIVE).select(
+            F.col("documento").alias("identificacion"), "nombre", F.col("ciudad").alias("id_ciudad")))
+    c = cities.select("id_ciudad", F.col("nombre").alias("nombre_ciudad"))
+    d = depots.select(F.col("ciudad").alias("id_ciudad"), F.col("bases").alias("base_deprisa"))
+    return (people.join(c, "id_ciudad").join(d, "id_ciudad")
+            .select("identificacion", "nombre", "id_ciudad", "nombre_ciudad", "base_deprisa").distinct())
+
+
+def employee_directory(staff: DataFrame, departments: DataFrame, roles: DataFrame, as_of) -> DataFrame:
+    """Employees with full name (fixed separators, so a missing middle name
+    leaves a double space), age on ``as_of``, department and role."""
+    d = departments.select(F.col("departamento_id").alias("departamento"), F.col("nombre").alias("nombre_depto"))
+    r = roles.select(F.col("id_rol").alias("cargo"), F.col("cargo").alias("cargo_nombre"),
+                     F.col("rol").alias("descrip_rol"))
+    full = F.concat(F.col("primer_nombre"), F.lit(" "), F.coalesce(F.col("segundo_nombre"), F.lit("")), F.lit(" "),
+                    F.col("primer_apellido"), F.lit(" "), F.col("segundo_apellido"))
+    return staff.join(d, "departamento").join(r, "cargo").select(
+        "tipo_id", "id_cc", "id_colaborador", *NAME_PARTS, full.alias("nombre_completo"), "fecha_nacimiento",
+        dates.age_years("fecha_nacimiento", as_of).alias("edad"), "estatus_colaborador",
+        F.col("departamento").alias("departamento_id"), "nombre_depto", F.col("cargo").alias("id_rol"),
+        F.col("cargo_nombre").alias("cargo"), "descrip_rol")
+
+
+def employee_names(staff: DataFrame) -> DataFrame:
+    """The short list: id and full name with NULL parts left out."""
+    return staff.select("id_colaborador", text.full_name(list(NAME_PARTS), "skip_nulls").alias("nombre_completo"))
+
+
+# ----------------------------------------------------------------------------- contract amendments
+
+# Contract fields an amendment may change, with the amendment column that carries the new value.
+AMENDED_FIELDS = {"salario_base": "nuevo_salario", "termino_meses": "nueva_fecha_fin",
+                  "aux_alimentacion": "nuevo_aux_alimentacion", "aux_transporte": "nuevo_aux_transporte",
+                  "rodamiento": "nuevo_rodamiento", "turno": "nuevo_turno"}
+
+
+def apply_amendments(contracts: DataFrame, employees: DataFrame, amendments: DataFrame):
+    """Apply a batch of contract amendments; returns (contracts, employees).
+
+    Per contract and field the last non-NULL new value (by ``seq``) wins; a
+    blank shift is ignored. Each new amendment (``accion`` 'nueva') adds one
+    to ``num_ultimo_otro_si`` (which stays NULL if NULL); edits re-apply
+    values without counting. The last new role goes to the employee. One
+    grouped aggregation per contract with ``max_by`` (combined map-side),
+    then a left join back.
+    """
+    def last(value_col: str, extra=None):
+        keep = F.col(value_col).isNotNull() if extra is None else F.col(value_col).isNotNull() & extra
+        return F.max_by(F.when(keep, F.col(value_col)), F.when(keep, F.col("seq")))
+
+    aggs = [last(src, (F.col(src) != "") if src == "nuevo_turno" else None).alias(f"__n_{dst}")
+            for dst, src in AMENDED_FIELDS.items()]
+    aggs += [F.count_if(F.col("accion") == "nueva").alias("__count"), last("nuevo_cargo").alias("__cargo")]
+    per_contract = amendments.groupBy(F.col("id_contrato").alias("__c")).agg(*aggs)
+    x = contracts.join(per_contract, contracts["id_contrato"] == per_contract["__c"], "left")
+    updated = {dst: F.coalesce(F.col(f"__n_{dst}"), F.col(dst)).cast(contracts.schema[dst].dataType)
+               for dst in AMENDED_FIELDS}
+    updated["num_ultimo_otro_si"] = (F.col("num_ultimo_otro_si") + F.coalesce(F.col("__count"), F.lit(0))) \
+        .cast(contracts.schema["num_ultimo_otro_si"].dataType)
+    new_contracts = x.withColumns(updated)
+    roles = (x.filter(F.col("__cargo").isNotNull())
+             .groupBy(F.col("id_colaborador").alias("__e"))
+             .agg(F.max_by("__cargo", "__c").alias("__cargo")))
+    e = employees.join(roles, employees["id_colaborador"] == roles["__e"], "left")
+    new_employees = e.withColumn("cargo", F.coalesce(F.col("__cargo"), F.col("cargo")).cast(
+        employees.schema["cargo"].dataType)).select(*employees.columns)
+    return new_contracts.select(*contracts.columns), new_employees
+
+
+# ----------------------------------------------------------------------------- status events
+
+EVENT_STATUS = {"licencia": "Inactivo", "retiro": "Retirado"}
+
+
+def apply_status_events(employees: DataFrame, contracts: DataFrame, users: DataFrame, events: DataFrame):
+    """Apply leave and retirement events in ``seq`` order; returns
+    (employees, contracts, users).
+
+    A leave sets 'Inactivo', a retirement 'Retirado' and ends every contract
+    of the employee; a retirement of an employee who was 'Activo' right
+    before it also removes their user row. The status date moves only when
+    an event really changes the status. Events are few per employee; they
+    are ranked in a window partitioned by employee.
+    """
+    status_of = F.element_at(F.create_map(*[F.lit(x) for kv in EVENT_STATUS.items() for x in kv]), F.col("tipo"))
+    ev = events.withColumn("__status", status_of).filter(F.col("__status").isNotNull())
+    base = employees.select(F.col("id_colaborador").alias("__id"), F.col("estatus_colaborador").alias("__start"))
+    ev = ev.join(base, ev["id_colaborador"] == base["__id"], "inner")
+    w = Window.partitionBy("id_colaborador").orderBy("seq")
+    ev = ev.withColumn("__prev", F.coalesce(F.lag("__status").over(w), F.col("__start")))
+    ev = ev.withColumn("__changed", F.col("__status") != F.col("__prev"))
+    per_employee = ev.groupBy(F.col("id_colaborador").alias("__e")).agg(
+        F.max_by("__status", "seq").alias("__final"),
+        F.max_by(F.when(F.col("__changed"), F.col("fecha")), F.when(F.col("__changed"), F.col("seq")))
+        .alias("__since"),
+        F.max(F.col("tipo") == "retiro").alias("__retired"),
+        F.max((F.col("tipo") == "retiro") & (F.col("__prev") == ACTIVE)).alias("__drop_user"))
+    e = employees.join(per_employee, employees["id_colaborador"] == per_employee["__e"], "left")
+    new_employees = e.withColumns({
+        "estatus_colaborador": F.coalesce(F.col("__final"), F.col("estatus_colaborador")),
+        "fecha_estado": F.coalesce(F.col("__since"), F.col("fecha_estado")),
+    }).select(*employees.columns)
+    retired = per_employee.filter(F.col("__retired")).select(F.col("__e").alias("id_colaborador"))
+    flag = retired.withColumn("__r", F.lit(True))
+    c = contracts.join(flag, "id_colaborador", "left")
+    new_contracts = c.withColumn("contrato_vigente", F.when(F.col("__r"), F.lit(False))
+                                 .otherwise(F.col("contrato_vigente"))).select(*contracts.columns)
+    dropped = per_employee.filter(F.col("__drop_user")).select(F.col("__e").alias("id_colaborador"))
+    new_users = users.join(dropped, "id_colaborador", "left_anti")
+    return new_employees, new_contracts, new_users
