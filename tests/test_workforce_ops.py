@@ -64,3 +64,24 @@ def test_crew_has_one_row_per_depot_of_the_city(spark):
         ("1", "Ana Diaz", "Norte"), ("1", "Ana Diaz", "Sur")]
     bosses = W.active_crew(staff, cities, depots, W.SUPERVISOR_ROLES)
     assert [r.identificacion for r in bosses.collect()] == ["3"]
+
+
+def test_security_log_names_both_controllers_and_keeps_unmatched_events(spark):
+    from roadledger.plans import security as S
+    people = spark.createDataFrame([("1", "Ana", None, "Diaz", None), ("2", "Luis", "M", "Gil", "Paz")],
+                                   "id_colaborador string, primer_nombre string, segundo_nombre string, "
+                                   "primer_apellido string, segundo_apellido string")
+    entries = spark.createDataFrame([(10, dt.date(2024, 1, 1), "06:00-18:00", "1", "9", "ok"),
+                                     (11, dt.date(2024, 1, 1), "18:00-06:00", "2", "1", None)],
+                                    "entrada_id int, fecha date, turno string, controlador_entrega string, "
+                                    "controlador_recibe string, observaciones string")
+    traffic = spark.createDataFrame([(10, "Cliente A", 3)], "entrada_id int, cliente string, cant_vehiculos int")
+    unlisted = spark.createDataFrame([(10, "XYZ1", "ruta"), (12, "XYZ2", "sin entrada")],
+                                     "entrada_id int, placa string, detalle string")
+    log = S.security_shift_log(entries, traffic, unlisted, people)
+    got = sorted((r.entrada_id, r.tipo_registro, r.controlador_entrega, r.controlador_recibe, r.placa)
+                 for r in log.collect())
+    assert got == [(10, "NO PLANILLADO", "Ana Diaz", None, "XYZ1"), (10, "TRAFICO AVANSAT", "Ana Diaz", None, None)]
+    events = spark.createDataFrame([(1, "2"), (2, "77")], "id_prueba int, controlador string")
+    named = {r.id_prueba: r.controlador for r in S.safety_events(events, people).collect()}
+    assert named == {1: "Luis M Gil Paz", 2: ""}
