@@ -19,9 +19,6 @@ from ..plans.shifts import latest_shift_versions
 from .settlement import AS_OF
 from .sqlparts import HELPERS, LATEST_SHIFTS_CTE, VEHICLE_NORM, strip
 
-SYNC_DATE = "2025-01-01"
-
-
 def _ops(spark, tables_dir):
     return latest_shift_versions(T.read_table(spark, tables_dir, T.SHIFTS))
 
@@ -51,16 +48,11 @@ def vehicle_classes(spark: SparkSession, tables_dir: str, unsynced_class: int =
     return R.vehicle_classes(own, third, R.class_names(spark))
 
 
-def _synced_people(spark, tables_dir, as_of=SYNC_DATE):
-    empty = FL.empty_fleet_tables(spark)
-    synced = FL.sync_vehicle_feed(_feed(spark, tables_dir), empty["vehicles"], empty["people"], empty["links"], as_of)
-    return synced["people"], synced["links"]
-
-
 def driver_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per driver id; the tables carry the third-party vehicle drivers."""
-    people, links = _synced_people(spark, tables_dir)
-    return R.driver_roster(third_party=R.feed_drivers(people, links))
+    """One row per driver id; the tables carry the third-party vehicle drivers
+    (people and driver links as the feed sync derives them)."""
+    feed = _feed(spark, tables_dir)
+    return R.driver_roster(third_party=R.feed_drivers(FL.feed_people_status(feed), FL.feed_driver_links(feed)))
 
 
 def hourly_charge_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -205,6 +205,34 @@ def _merge_stamped(stored: DataFrame, fresh: DataFrame, keys) -> DataFrame:
     return changes.merge_changes(stored, batch, keys, compare)
 
 
+def _collapsed_for_sync(feed: DataFrame) -> DataFrame:
+    return collapse_feed(feed, ("marca", "linea", "modelo", "ciudad_conductor_txt", "capacidad", "estado_vehiculo",
+                                "cc_conductor"))
+
+
+def feed_people_status(feed: DataFrame, collapsed: DataFrame | None = None) -> DataFrame:
+    """People of the feed (identificacion, nombre, telefono, direccion, estado):
+    the greatest stripped values per id, enabled if any of their vehicles is."""
+    collapsed = _collapsed_for_sync(feed) if collapsed is None else collapsed
+    enabled = (collapsed.groupBy("cc_conductor")
+               .agg(F.max(F.lower("estado_vehiculo") == "habilitado").alias("__enabled")))
+    named = (feed.filter(~test_row("nombre_conductor") & F.col("cc_conductor").isNotNull())
+             .groupBy(text.strip_ws("cc_conductor").alias("cc_conductor"))
+             .agg(F.max(text.strip_ws("nombre_conductor")).alias("nombre"),
+                  F.max(text.strip_ws("celular_conductor")).alias("telefono"),
+                  F.max(text.strip_ws("direccion_conductor")).alias("direccion")))
+    return (named.join(enabled, "cc_conductor", "left")
+            .select(F.col("cc_conductor").alias("identificacion"), "nombre", "telefono", "direccion",
+                    F.when(F.col("__enabled"), F.lit("Habilitado")).otherwise(F.lit("Inhabilitado")).alias("estado")))
+
+
+def feed_driver_links(feed: DataFrame, collapsed: DataFrame | None = None) -> DataFrame:
+    """(placa, identificacion, rol) driver links of the feed, one per plate with a driver."""
+    collapsed = _collapsed_for_sync(feed) if collapsed is None else collapsed
+    return (collapsed.filter(F.col("cc_conductor").isNotNull())
+            .select("placa", F.col("cc_conductor").alias("identificacion"), F.lit("Conductor").alias("rol")))
+
+
 def sync_vehicle_feed(feed: DataFrame, vehicles: DataFrame, people: DataFrame, links: DataFrame,
                       as_of) -> dict[str, DataFrame]:
     """Split the flat feed into vehicles, people and driver links and merge each.
@@ -215,29 +243,15 @@ def sync_vehicle_feed(feed: DataFrame, vehicles: DataFrame, people: DataFrame, l
     column (insert, update, same, kept).
     """
     stamp = F.lit(str(as_of)).cast("date")
-    collapsed = collapse_feed(feed, ("marca", "linea", "modelo", "ciudad_conductor_txt", "capacidad",
-                                     "estado_vehiculo", "cc_conductor"))
+    collapsed = _collapsed_for_sync(feed)
     new_vehicles = collapsed.select(
         "placa", "marca", "linea", text.try_cast("modelo", "int").alias("anio"),
         text.try_cast(F.regexp_replace("capacidad", ",", "."), "decimal(10,2)").alias("capacidad"),
         F.upper(text.fold_accents("ciudad_conductor_txt")).alias("ciudad"),
         F.initcap(F.lower("estado_vehiculo")).alias("estado"))
     merged_vehicles = _merge_stamped(vehicles, new_vehicles, ["placa"])
-    enabled = (collapsed.groupBy("cc_conductor")
-               .agg(F.max(F.lower("estado_vehiculo") == "habilitado").alias("__enabled")))
-    named = (feed.filter(~test_row("nombre_conductor") & F.col("cc_conductor").isNotNull())
-             .groupBy(text.strip_ws("cc_conductor").alias("cc_conductor"))
-             .agg(F.max(text.strip_ws("nombre_conductor")).alias("nombre"),
-                  F.max(text.strip_ws("celular_conductor")).alias("telefono"),
-                  F.max(text.strip_ws("direccion_conductor")).alias("direccion")))
-    new_people = (named.join(enabled, "cc_conductor", "left")
-                  .select(F.col("cc_conductor").alias("identificacion"), "nombre", "telefono", "direccion",
-                          F.when(F.col("__enabled"), F.lit("Habilitado")).otherwise(F.lit("Inhabilitado"))
-                          .alias("estado")))
-    merged_people = _merge_stamped(people, new_people, ["identificacion"])
-    new_links = (collapsed.filter(F.col("cc_conductor").isNotNull())
-                 .select("placa", F.col("cc_conductor").alias("identificacion"), F.lit("Conductor").alias("rol")))
-    all_links = links.unionByName(new_links).distinct()
+    merged_people = _merge_stamped(people, feed_people_status(feed, collapsed), ["identificacion"])
+    all_links = links.unionByName(feed_driver_links(feed, collapsed)).distinct()
 
     def stamped(df):
         fresh = F.col("action").isin("insert", "update")
