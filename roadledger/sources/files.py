@@ -36,3 +36,15 @@ def latest_file(files: DataFrame) -> DataFrame:
     greatest path. A grouped aggregation with partial maxima per task."""
     best = F.max_by(F.struct("archivo", "ruta", "bytes", "modificado"), F.struct("modificado", "ruta"))
     return files.groupBy("carpeta").agg(best.alias("__b")).select("carpeta", "__b.*")
+
+
+def read_json_records(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Landed API pages under ``path``: each file holds one JSON document, an
+    array of records or a single record, and every record becomes a row.
+
+    An explicit ``schema`` avoids a pass to infer one and gives absent
+    fields as NULL. Files are split across tasks; a document is parsed whole
+    (multi-line JSON), so page files should be of page size.
+    """
+    return (spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", "true")
+            .json(path))

@@ -165,3 +165,28 @@ def promote_header(raw: DataFrame, header_row: int, first_data_row: int, columns
         pos = F.array_position(F.col("__h"), F.lit(c))
         picks.append(F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int"))).alias(c))
     return data.select("archivo", "table_idx", "row_idx", *picks)
+
+
+def clean_header(name: str) -> str:
+    """A header as exported reports spell it, made comparable: non-breaking
+    spaces become spaces and the ends are trimmed."""
+    return name.replace("\u00a0", " ").strip()
+
+
+def normalize_headers(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename columns to cleaned headers, then through ``mapping``.
+
+    A name repeated after cleaning gets ``.1``, ``.2``... in order, as
+    spreadsheet readers do, so no column is lost. Only names change (one
+    projection); the data is not touched.
+    """
+    mapping = mapping or {}
+    seen: dict[str, int] = {}
+    names = []
+    for c in df.columns:
+        base = clean_header(c)
+        n = seen.get(base, 0)
+        seen[base] = n + 1
+        name = base if n == 0 else f"{base}.{n}"
+        names.append(mapping.get(name, name))
+    return df.select(*[F.col(f"`{old}`").alias(new) for old, new in zip(df.columns, names)])

@@ -127,3 +127,28 @@ def test_workbook_cells_keep_their_row_and_column(spark):
                     '<row r="4"><c r="B4" t="b"><v>1</v></c></row></sheetData></worksheet>')
     parsed = workbooks.parse_workbook(buf.getvalue(), {"datos"})
     assert parsed == [(1, "datos", [(0, ["Remesa", "Valor"]), (1, ["RM-1", None, "12.5"]), (3, [None, "TRUE"])])]
+
+
+def test_header_cleaning_keeps_repeated_names(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4)], [" Placa ", "Placa", "Fecha Llegada", "Valor"])
+    out = html.normalize_headers(df, {"Valor": "valor"})
+    assert out.columns == ["Placa", "Placa.1", "Fecha Llegada", "valor"]
+    assert tuple(out.first()) == (1, 2, 3, 4)
+
+
+def test_landed_json_pages_round_trip(spark, small_dir):
+    import json
+
+    docs = spark.read.parquet(f"{small_dir}/fleet_docs.parquet")
+    rows = [r.asDict(recursive=True) for r in docs.collect()]
+    folder = tempfile.mkdtemp(prefix="pages-")
+    half = len(rows) // 2
+    # One page as an array of records, the other as single-record files.
+    with open(os.path.join(folder, "page_0.json"), "w") as fh:
+        json.dump(rows[:half], fh, default=str)
+    for i, r in enumerate(rows[half:]):
+        with open(os.path.join(folder, f"page_1_{i}.json"), "w") as fh:
+            json.dump(r, fh, default=str)
+    back = files.read_json_records(spark, folder, docs.schema)
+    assert back.count() == len(rows)
+    assert back.select("code", "pagina").exceptAll(docs.select("code", "pagina")).count() == 0
