@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates, text
+from ..operators.ranking import latest_per_key
 
 OPEN_ABSENCE = 1
 
@@ -195,3 +196,80 @@ def apply_status_events(employees: DataFrame, contracts: DataFrame, users: DataF
     dropped = per_employee.filter(F.col("__drop_user")).select(F.col("__e").alias("id_colaborador"))
     new_users = users.join(dropped, "id_colaborador", "left_anti")
     return new_employees, new_contracts, new_users
+
+
+# ----------------------------------------------------------------------------- employee report
+
+def _date_parts(c: str, prefix: str) -> dict:
+    return {f"dia_{prefix}": F.dayofmonth(c), f"mes_{prefix}": dates.month_abbr_es(c), f"anio_{prefix}": F.year(c)}
+
+
+def employee_report(employees: DataFrame, contracts: DataFrame, cities: DataFrame, roles: DataFrame,
+                    exits: DataFrame | None = None, cost_centres: DataFrame | None = None,
+                    contacts: DataFrame | None = None, social_security: DataFrame | None = None,
+                    dependants: DataFrame | None = None) -> DataFrame:
+    """One row per employee with their latest contract and exit, city, role,
+    cost centre, personal contacts, social security and dependant count.
+
+    Contracts with the employee's latest start date are all kept, as are
+    exits on the latest exit date, so tied dates give several rows; so do
+    several contacts of one type. The cost centre comes from a single latest
+    contract (ties broken by contract id). Every small side is reduced per
+    employee before its join: the windows and counts are partitioned by the
+    employee id and combine map-side.
+
+    ``employees`` (id_colaborador, tipo_id, id_cc, name parts,
+    fecha_nacimiento, estatus_colaborador, sede, cargo); ``contracts``
+    (id_contrato, id_colaborador, fecha_ingreso, tipo_contrato,
+    termino_meses, id_centro_costo); ``exits`` (id_colaborador,
+    fecha_retiro, motivo); ``cost_centres`` (id_centro_costo, centro_costo);
+    ``contacts`` (id_colaborador, tipo, valor); ``social_security``
+    (id_empleado, eps, pension); ``dependants`` (id_colaborador).
+    """
+    key = "id_colaborador"
+    latest_contract = latest_per_key(contracts, key, [F.col("fecha_ingreso").desc()], keep_ties=True).select(
+        key, "fecha_ingreso", "tipo_contrato", "termino_meses")
+    x = employees.join(latest_contract, key, "left")
+    if exits is not None:
+        last_exit = latest_per_key(exits, key, [F.col("fecha_retiro").desc()], keep_ties=True).select(
+            key, "fecha_retiro", "motivo")
+        x = x.join(last_exit, key, "left")
+    else:
+        x = x.withColumns({"fecha_retiro": F.lit(None).cast("date"), "motivo": F.lit(None).cast("string")})
+    c = cities.select(F.col("id_ciudad").alias("sede"), F.col("nombre").alias("ciudad"))
+    x = x.join(c, "sede", "left")
+    r = roles.select(F.col("id_rol").alias("cargo"), F.col("cargo").alias("cargo_nombre"))
+    x = x.join(r, "cargo", "left")
+    if cost_centres is not None:
+        one = latest_per_key(contracts, key, [F.col("fecha_ingreso").desc(), F.col("id_contrato").desc()])
+        cc = one.join(cost_centres, "id_centro_costo", "left").select(key, "centro_costo")
+        x = x.join(cc, key, "left")
+    else:
+        x = x.withColumn("centro_costo", F.lit(None).cast("string"))
+    for kind, out in (("email_personal", "email_personal"), ("movil_personal", "movil_personal")):
+        if contacts is not None:
+            k = contacts.filter(F.col("tipo") == kind).select(key, F.col("valor").alias(out))
+            x = x.join(k, key, "left")
+        else:
+            x = x.withColumn(out, F.lit(None).cast("string"))
+    if social_security is not None:
+        ss = social_security.select(F.col("id_empleado").alias(key), "eps", "pension")
+        x = x.join(ss, key, "left")
+    else:
+        x = x.withColumns({"eps": F.lit(None).cast("string"), "pension": F.lit(None).cast("string")})
+    if dependants is not None:
+        n = dependants.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        x = x.join(n, key, "left")
+    else:
+        x = x.withColumn("__n", F.lit(None).cast("long"))
+    count = F.coalesce(F.col("__n"), F.lit(0)).cast("long")
+    full = F.concat(F.col("primer_nombre"), F.lit(" "), F.coalesce(F.col("segundo_nombre"), F.lit("")), F.lit(" "),
+                    F.col("primer_apellido"), F.lit(" "), F.col("segundo_apellido"))
+    x = x.withColumns({**_date_parts("fecha_ingreso", "ingreso"), **_date_parts("fecha_nacimiento", "nacimiento")})
+    return x.select(
+        "fecha_retiro", "motivo", "fecha_ingreso", "dia_ingreso", "mes_ingreso", "anio_ingreso",
+        "estatus_colaborador", "tipo_id", "id_cc", key, *NAME_PARTS, full.alias("nombre_completo"),
+        "fecha_nacimiento", "dia_nacimiento", "mes_nacimiento", "anio_nacimiento", "email_personal",
+        "movil_personal", "tipo_contrato", "termino_meses", F.col("cargo_nombre").alias("cargo"), "centro_costo",
+        "ciudad", "eps", "pension", F.when(count > 0, F.lit("SI")).otherwise(F.lit("NO")).alias("personas_a_cargo"),
+        count.alias("numero"))

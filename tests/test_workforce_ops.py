@@ -85,3 +85,29 @@ def test_security_log_names_both_controllers_and_keeps_unmatched_events(spark):
     events = spark.createDataFrame([(1, "2"), (2, "77")], "id_prueba int, controlador string")
     named = {r.id_prueba: r.controlador for r in S.safety_events(events, people).collect()}
     assert named == {1: "Luis M Gil Paz", 2: ""}
+
+
+def test_employee_report_keeps_tied_latest_contracts_and_counts_dependants(spark):
+    d = dt.date
+    employees = spark.createDataFrame([("E1", "CC", "1", "Ana", None, "Diaz", "Paz", d(1990, 5, 2), "Activo", 110, 11),
+                                       ("E2", "CC", "2", "Luis", "M", "Gil", None, None, "Retirado", 554, 15)],
+                                      "id_colaborador string, tipo_id string, id_cc string, primer_nombre string, "
+                                      "segundo_nombre string, primer_apellido string, segundo_apellido string, "
+                                      "fecha_nacimiento date, estatus_colaborador string, sede int, cargo int")
+    contracts = spark.createDataFrame([("K1", "E1", d(2020, 1, 1), "Fijo", 12, 1), ("K2", "E1", d(2023, 3, 1), "Fijo", 6, 2),
+                                       ("K3", "E1", d(2023, 3, 1), "Obra", 3, 3), ("K4", "E2", d(2021, 7, 9), "Fijo", 12, 1)],
+                                      "id_contrato string, id_colaborador string, fecha_ingreso date, "
+                                      "tipo_contrato string, termino_meses int, id_centro_costo int")
+    cities = spark.createDataFrame([(110, "Capital")], "id_ciudad int, nombre string")
+    roles = spark.createDataFrame([(11, "Auxiliar", "AUX"), (15, "Conductor", "CON")], "id_rol int, cargo string, rol string")
+    exits = spark.createDataFrame([("E2", d(2022, 1, 1), "a"), ("E2", d(2024, 1, 1), "b")],
+                                  "id_colaborador string, fecha_retiro date, motivo string")
+    centres = spark.createDataFrame([(1, "Norte"), (2, "Sur"), (3, "Centro")], "id_centro_costo int, centro_costo string")
+    dependants = spark.createDataFrame([("E1",), ("E1",)], "id_colaborador string")
+    rep = W.employee_report(employees, contracts, cities, roles, exits=exits, cost_centres=centres,
+                            dependants=dependants)
+    got = sorted((r.id_colaborador, r.tipo_contrato, r.mes_ingreso, r.centro_costo, r.ciudad, r.motivo,
+                  r.personas_a_cargo, r.numero, r.nombre_completo) for r in rep.collect())
+    assert got == [("E1", "Fijo", "MAR", "Centro", "Capital", None, "SI", 2, "Ana  Diaz Paz"),
+                   ("E1", "Obra", "MAR", "Centro", "Capital", None, "SI", 2, "Ana  Diaz Paz"),
+                   ("E2", "Fijo", "JUL", "Norte", None, "b", "NO", 0, None)]
