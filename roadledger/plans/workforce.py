@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates, text
-from ..operators.ranking import latest_per_key
+from ..operators.ranking import latest_per_key, top_n_pivot
 
 OPEN_ABSENCE = 1
 
@@ -273,3 +273,127 @@ def employee_report(employees: DataFrame, contracts: DataFrame, cities: DataFram
         "movil_personal", "tipo_contrato", "termino_meses", F.col("cargo_nombre").alias("cargo"), "centro_costo",
         "ciudad", "eps", "pension", F.when(count > 0, F.lit("SI")).otherwise(F.lit("NO")).alias("personas_a_cargo"),
         count.alias("numero"))
+
+
+# ----------------------------------------------------------------------------- workforce roster
+
+EXAM_WINDOW_DAYS = 60          # an exam due within this many days of the last one applies
+DEFAULT_PROBATION_DAYS = 60
+DEPENDANT_SLOTS = 4
+
+
+def _latest_by_id(df: DataFrame, key: str, id_col: str) -> DataFrame:
+    return latest_per_key(df, key, [F.col(id_col).desc()])
+
+
+def workforce_roster(employees: DataFrame, contracts: DataFrame, cities: DataFrame, roles: DataFrame, as_of,
+                     contacts: DataFrame | None = None, accounts: DataFrame | None = None,
+                     banks: DataFrame | None = None, licences: DataFrame | None = None,
+                     sizes: DataFrame | None = None, uniform_issues: DataFrame | None = None,
+                     dependants: DataFrame | None = None) -> DataFrame:
+    """The full roster: one row per employee and latest contract (tied start
+    dates give several rows), with only the latest contact of each type,
+    bank account, size record and uniform issue (greatest id), the monthly
+    pay (four parts, NULL as 0), the manager's first name and surname, the
+    licence for driver roles, the probation and medical-exam deadlines on
+    ``as_of``, and the four youngest dependants spread into columns.
+
+    Inputs besides those of ``employee_report``: ``employees`` also has
+    id_jefe, fecha_emo, fecha_proximo_emo; ``contracts`` also has
+    salario_base, aux_transporte, aux_alimentacion, rodamiento,
+    num_ultimo_otro_si, turno, dias_pp; ``contacts`` (id_contacto,
+    id_colaborador, tipo, valor); ``accounts`` (cuenta_id, id_colaborador,
+    banco_id, tipo_cuenta, num_cuenta); ``banks`` (banco_id, nombre_banco);
+    ``licences`` (id_colaborador, tipo_licencia, fecha_vencimiento_lic);
+    ``sizes`` (id_talla, id_colaborador, talla_pantalon, talla_camisa,
+    talla_botas); ``uniform_issues`` (id_entrega, id_colaborador,
+    fecha_entrega); ``dependants`` (id_colaborador, nombre, genero,
+    fecha_nacimiento). Each is reduced to one row per employee before its
+    join, except the tied latest contracts.
+    """
+    key = "id_colaborador"
+    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("date")
+    pay_parts = ("salario_base", "aux_transporte", "aux_alimentacion", "rodamiento")
+    latest_contract = latest_per_key(contracts, key, [F.col("fecha_ingreso").desc()], keep_ties=True).select(
+        key, "fecha_ingreso", "tipo_contrato", "termino_meses", *pay_parts, "num_ultimo_otro_si", "turno", "dias_pp")
+    x = employees.join(latest_contract, key, "left")
+    x = x.join(cities.select(F.col("id_ciudad").alias("sede"), F.col("nombre").alias("ciudad")), "sede", "left")
+    x = x.join(roles.select(F.col("id_rol").alias("cargo"), F.col("cargo").alias("cargo_nombre"),
+                            F.col("rol").alias("area_trabajo")), "cargo", "left")
+    boss = employees.select(F.col(key).alias("id_jefe"), F.col("primer_nombre").alias("__jn"),
+                            F.col("primer_apellido").alias("__ja"))
+    x = x.join(boss, "id_jefe", "left")
+    for kind in ("email_personal", "movil_personal", "email_corporativo"):
+        if contacts is not None:
+            one = _latest_by_id(contacts.filter(F.col("tipo") == kind), key, "id_contacto")
+            x = x.join(one.select(key, F.col("valor").alias(kind)), key, "left")
+        else:
+            x = x.withColumn(kind, null_s)
+    if accounts is not None:
+        acc = _latest_by_id(accounts, key, "cuenta_id").select(key, "banco_id", "tipo_cuenta", "num_cuenta")
+        if banks is not None:
+            acc = acc.join(banks.select("banco_id", "nombre_banco"), "banco_id", "left")
+        else:
+            acc = acc.withColumn("nombre_banco", null_s)
+        x = x.join(acc.drop("banco_id"), key, "left")
+    else:
+        x = x.withColumns({"tipo_cuenta": null_s, "num_cuenta": null_s, "nombre_banco": null_s})
+    if licences is not None:
+        lic = licences.groupBy(key).agg(F.max_by(F.struct("tipo_licencia", "fecha_vencimiento_lic"),
+                                                 "fecha_vencimiento_lic").alias("__lic"))
+        x = x.join(lic, key, "left").withColumns({"__tl": F.col("__lic.tipo_licencia"),
+                                                  "__fl": F.col("__lic.fecha_vencimiento_lic")})
+    else:
+        x = x.withColumns({"__tl": null_s, "__fl": null_d})
+    if sizes is not None:
+        x = x.join(_latest_by_id(sizes, key, "id_talla").select(key, "talla_pantalon", "talla_camisa", "talla_botas"),
+                   key, "left")
+    else:
+        x = x.withColumns({"talla_pantalon": null_s, "talla_camisa": null_s, "talla_botas": null_s})
+    if uniform_issues is not None:
+        x = x.join(_latest_by_id(uniform_issues, key, "id_entrega").select(
+            key, F.col("fecha_entrega").alias("fecha_entrega_dotacion")), key, "left")
+    else:
+        x = x.withColumn("fecha_entrega_dotacion", null_d)
+    slots = list(range(1, DEPENDANT_SLOTS + 1))
+    if dependants is not None:
+        counts = dependants.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        youngest = top_n_pivot(dependants, key, [F.col("fecha_nacimiento").desc(), F.col("nombre").asc()],
+                               DEPENDANT_SLOTS, {"nombre": "nombre_beneficiario", "genero": "genero_beneficiario",
+                                                 "fecha_nacimiento": "fecha_nacimiento_beneficiario"})
+        x = x.join(counts, key, "left").join(youngest, key, "left")
+    else:
+        x = x.withColumn("__n", F.lit(None).cast("long"))
+        for i in slots:
+            x = x.withColumns({f"nombre_beneficiario_{i}": null_s, f"genero_beneficiario_{i}": null_s,
+                               f"fecha_nacimiento_beneficiario_{i}": null_d})
+    count = F.coalesce(F.col("__n"), F.lit(0)).cast("long")
+    driver_role = F.coalesce(F.col("cargo_nombre").contains("Conductor"), F.lit(False))
+    probation = F.coalesce(F.col("dias_pp"), F.lit(DEFAULT_PROBATION_DAYS))
+    pp_end = dates.deadline_end("fecha_ingreso", probation)
+    pp_left = dates.days_left(pp_end, as_of)
+    exam_gap = F.datediff("fecha_proximo_emo", "fecha_emo")
+    pay = sum((F.coalesce(F.col(c), F.lit(0)) for c in pay_parts[1:]), F.coalesce(F.col(pay_parts[0]), F.lit(0)))
+    full = F.concat(F.col("primer_nombre"), F.lit(" "), F.coalesce(F.col("segundo_nombre"), F.lit("")), F.lit(" "),
+                    F.col("primer_apellido"), F.lit(" "), F.col("segundo_apellido"))
+    dependant_cols = []
+    for i in slots:
+        dependant_cols += [f"nombre_beneficiario_{i}", f"genero_beneficiario_{i}", f"fecha_nacimiento_beneficiario_{i}",
+                           dates.age_years(f"fecha_nacimiento_beneficiario_{i}", as_of).alias(f"edad_benef_{i}")]
+    return x.select(
+        key, "id_cc", full.alias("nombre_completo"), "estatus_colaborador", "fecha_ingreso", "tipo_contrato",
+        "termino_meses", F.col("cargo_nombre").alias("cargo"), "area_trabajo", "ciudad", *pay_parts,
+        pay.alias("salario_mes"), "num_ultimo_otro_si", "turno", "email_personal", "movil_personal",
+        F.col("email_corporativo").alias("correo_corporativo"), "tipo_cuenta", "num_cuenta", "nombre_banco",
+        "fecha_emo", "fecha_proximo_emo", exam_gap.alias("dias_disponibles"),
+        F.when(exam_gap <= EXAM_WINDOW_DAYS, F.lit("APLICA")).otherwise(F.lit("NO APLICA")).alias("estado_emo"),
+        dates.age_years("fecha_nacimiento", as_of).alias("edad"),
+        F.concat(F.coalesce(F.col("__jn"), F.lit("")), F.lit(" "), F.coalesce(F.col("__ja"), F.lit("")))
+        .alias("jefe_inmediato"),
+        F.when(driver_role, F.col("__tl")).otherwise(F.lit("N/A")).alias("tipo_licencia"),
+        F.when(driver_role, F.col("__fl")).alias("fecha_vencimiento_lic"),
+        "talla_pantalon", "talla_camisa", "talla_botas", "fecha_entrega_dotacion",
+        probation.alias("dias_pp"), pp_end.alias("pp_vence"), pp_left.alias("dias_disponibles_pp"),
+        dates.deadline_status(pp_left).alias("estado_pp"),
+        F.when(count > 0, F.lit("SI")).otherwise(F.lit("NO")).alias("personas_a_cargo"), count.alias("numero"),
+        *dependant_cols)

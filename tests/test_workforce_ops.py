@@ -111,3 +111,39 @@ def test_employee_report_keeps_tied_latest_contracts_and_counts_dependants(spark
     assert got == [("E1", "Fijo", "MAR", "Centro", "Capital", None, "SI", 2, "Ana  Diaz Paz"),
                    ("E1", "Obra", "MAR", "Centro", "Capital", None, "SI", 2, "Ana  Diaz Paz"),
                    ("E2", "Fijo", "JUL", "Norte", None, "b", "NO", 0, None)]
+
+
+def test_workforce_roster_latest_records_pay_and_youngest_dependants(spark):
+    d = dt.date
+    employees = spark.createDataFrame(
+        [("E1", "1", "Ana", None, "Diaz", "Paz", d(1990, 1, 1), "Activo", 110, 15, "E2", d(2024, 1, 1), d(2024, 2, 1)),
+         ("E2", "2", "Luis", None, "Gil", "Rey", d(1980, 6, 1), "Activo", 110, 11, None, None, None)],
+        "id_colaborador string, id_cc string, primer_nombre string, segundo_nombre string, primer_apellido string, "
+        "segundo_apellido string, fecha_nacimiento date, estatus_colaborador string, sede int, cargo int, "
+        "id_jefe string, fecha_emo date, fecha_proximo_emo date")
+    contracts = spark.createDataFrame(
+        [("K1", "E1", d(2024, 12, 1), "Fijo", 12, D(1000), None, D(50), None, 1, "DIA", None),
+         ("K2", "E2", d(2020, 1, 1), "Fijo", 12, D(900), D(100), None, None, 0, None, 30)],
+        "id_contrato string, id_colaborador string, fecha_ingreso date, tipo_contrato string, termino_meses int, "
+        "salario_base decimal(12,2), aux_transporte decimal(12,2), aux_alimentacion decimal(12,2), "
+        "rodamiento decimal(12,2), num_ultimo_otro_si int, turno string, dias_pp int")
+    cities = spark.createDataFrame([(110, "Capital")], "id_ciudad int, nombre string")
+    roles = spark.createDataFrame([(11, "Auxiliar", "AUX"), (15, "Conductor", "CON")], "id_rol int, cargo string, rol string")
+    contacts = spark.createDataFrame([(1, "E1", "movil_personal", "300"), (5, "E1", "movil_personal", "311")],
+                                     "id_contacto int, id_colaborador string, tipo string, valor string")
+    licences = spark.createDataFrame([("E1", "C2", d(2026, 1, 1)), ("E2", "B1", d(2027, 1, 1))],
+                                     "id_colaborador string, tipo_licencia string, fecha_vencimiento_lic date")
+    # Made-up dependants: five for E1, so only the four youngest are spread.
+    dependants = spark.createDataFrame([("E1", f"H{i}", "F", d(2010 + i, 1, 1)) for i in range(5)],
+                                       "id_colaborador string, nombre string, genero string, fecha_nacimiento date")
+    roster = W.workforce_roster(employees, contracts, cities, roles, "2025-01-01", contacts=contacts,
+                                licences=licences, dependants=dependants)
+    rows = {r.id_colaborador: r for r in roster.collect()}
+    e1, e2 = rows["E1"], rows["E2"]
+    assert (int(e1.salario_mes), int(e2.salario_mes)) == (1050, 1000)
+    assert e1.movil_personal == "311" and e1.jefe_inmediato == "Luis Gil" and e2.jefe_inmediato == " "
+    assert (e1.tipo_licencia, e2.tipo_licencia, e2.fecha_vencimiento_lic) == ("C2", "N/A", None)
+    assert (e1.estado_emo, e1.dias_disponibles) == ("APLICA", 31)
+    assert (e1.dias_pp, e1.pp_vence, e1.dias_disponibles_pp, e1.estado_pp) == (60, d(2025, 1, 30), 29, "Vigente")
+    assert e1.numero == 5 and [e1.nombre_beneficiario_1, e1.nombre_beneficiario_4] == ["H4", "H1"]
+    assert e1.edad_benef_1 == 11 and e2.numero == 0 and e2.nombre_beneficiario_1 is None
