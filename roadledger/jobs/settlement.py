@@ -79,6 +79,23 @@ def settle_shifts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> D
     return S.settle(_ops(spark, tables_dir), T.rate_cards(spark, tables_dir), as_of)
 
 
+def settle_published(spark: SparkSession, tables_dir: str, table_path: str, as_of: str = AS_OF) -> DataFrame:
+    """The daily settlement over the published current shift table (written
+    by ``jobs.io.publish_shift_table``) instead of the feed.
+
+    The stored table already holds one row per shift, so neither the priced
+    rows nor the active-days count has to shuffle the shift table: the only
+    exchanges left are the small card reductions and the tiny active-days
+    aggregate. This is the form to schedule on a cluster, right after the
+    day's load is published.
+    """
+    from ..sources import store
+
+    columns = T.read_table(spark, tables_dir, T.SHIFTS).columns
+    ops = store.read_version(spark, table_path).select(*columns)
+    return S.settle(ops, T.rate_cards(spark, tables_dir), as_of)
+
+
 def charge_by_depot_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly charges per depot and billing period (partial then final aggregation)."""
     priced = S.charge_hourly(_ops(spark, tables_dir), _card(spark, tables_dir, T.HOURLY_RATES),

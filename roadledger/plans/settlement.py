@@ -174,9 +174,12 @@ def attach_freight_cards(x: DataFrame, pay_methods: DataFrame, freight: DataFram
     """Carrier pay lookups: the sector's pay method, the freight card, the
     short-base card, the productivity tier card and the productivity band.
 
-    The band is a range lookup (equi-join on type and tonnage, pieces within
-    bounds); if bands overlap, the lowest band id wins through a window on
-    the shift id, which reuses the shift table's existing partitioning.
+    The band is a range lookup: bands are grouped per (type, tonnage) into
+    a list ordered by band id (the band card has a fixed size, so each list
+    is short), the list is joined on the equi-keys, and the first band whose
+    piece range holds the shift's pieces is taken, so with overlapping bands
+    the lowest id wins. No window over the shift table is needed, so the
+    lookup adds no shuffle of the shifts whatever their partitioning.
     """
     method = _prefixed(_lowest_id(pay_methods, ["sector"], "id_metodo")
                        .select("sector", "metodo_pago", "modelo", "id_metodo"), "_s_m_")
@@ -190,8 +193,9 @@ def attach_freight_cards(x: DataFrame, pay_methods: DataFrame, freight: DataFram
                                                & F.col("sub_tipo").isNotNull()),
                                 ["proveedor", "tonelaje", "ciudad_poblacion", "sub_tipo"], "id_flete")
                      .select("proveedor", "tonelaje", "ciudad_poblacion", "sub_tipo", "valor"), "_s_t_")
-    band = _prefixed(bands.select("id", "vehiculo_tipo", "tonelaje", "piezas_ini", "piezas_fin", "horas_a_pagar"),
-                     "_s_pb_")
+    band = (bands.groupBy(F.col("vehiculo_tipo").alias("_s_pb_vehiculo_tipo"), F.col("tonelaje").alias("_s_pb_tonelaje"))
+            .agg(F.array_sort(F.collect_list(F.struct("id", "piezas_ini", "piezas_fin", "horas_a_pagar")))
+                 .alias("_s_pb_list")))
     x = x.join(method, x["sector"] == method["_s_m_sector"], "left")
     x = x.withColumn("_s_btype", band_vehicle_type("vehiculo", "_s_m_modelo"))
     x = x.join(card, (x["proveedor"] == card["_s_c_proveedor"]) & (x["tonelaje"] == card["_s_c_tonelaje"])
@@ -204,10 +208,11 @@ def attach_freight_cards(x: DataFrame, pay_methods: DataFrame, freight: DataFram
                & (x["_s_m_metodo_pago"] == cfg.method_productivity)
                & (x["ciudad_poblacion"] == cfg.tier_city), "left")
     x = x.join(band, (x["_s_btype"] == band["_s_pb_vehiculo_tipo"]) & (x["tonelaje"] == band["_s_pb_tonelaje"])
-               & x["_s_pieces"].between(band["_s_pb_piezas_ini"], band["_s_pb_piezas_fin"])
                & (x["_s_m_metodo_pago"] == cfg.method_productivity), "left")
-    w = Window.partitionBy("operacion_id").orderBy(F.col("_s_pb_id").asc_nulls_last())
-    return x.withColumn("_s_brn", F.row_number().over(w)).filter("_s_brn = 1")
+    pieces = F.col("_s_pieces")
+    holding = F.filter("_s_pb_list", lambda b: (pieces >= b["piezas_ini"]) & (pieces <= b["piezas_fin"]))
+    first = F.try_element_at(holding, F.lit(1))
+    return x.withColumns({"_s_pb_id": first["id"], "_s_pb_horas_a_pagar": first["horas_a_pagar"]})
 
 
 # --------------------------------------------------------------------------- pricing rules

@@ -43,3 +43,18 @@ def test_versions_publish_only_complete_writes(spark):
     assert store.read_version(spark, table, v1).count() == df.count()
     with pytest.raises(Exception):
         store.write_version(df, table, ("fecha",), version=v1)
+
+
+def test_settling_the_published_table_equals_settling_the_feed_without_a_shift_shuffle(spark, small_dir):
+    from roadledger.jobs import io, settlement
+
+    from .conftest import rows_of_spark
+
+    table = os.path.join(tempfile.mkdtemp(prefix="published-"), "shifts")
+    io.publish_shift_table(spark, small_dir, table)
+    published = settlement.settle_published(spark, small_dir, table)
+    fed = settlement.settle_shifts(spark, small_dir)
+    assert published.columns == fed.columns
+    assert rows_of_spark(published) == rows_of_spark(fed)
+    plan = published._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(operacion_id" not in plan
