@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from .common import ascii_lower, kept, read_table, shared_folder, utf8
 
-DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State lies on disk, and a store takes no more room there than its digests need.
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def seen_digests(arrivals: DataFrame) -> DataFrame:
@@ -25,15 +28,17 @@ def digest_groups(spark: SparkSession, landing: str, state: str) -> DataFrame:
     """Run the stream over the digests in ``landing`` until none is left and
     read its state back: (digest, keep_id, locator, group_size). A later run
     with the same ``state`` goes on with the digests that landed since."""
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, DISK_BACKED_STATE)
+    before = {key: spark.conf.get(key, None) for key in DISK_BACKED_STATE}
+    for key, value in DISK_BACKED_STATE.items():
+        spark.conf.set(key, value)
     try:
         arrivals = spark.readStream.schema("doc_id long, digest binary, locator string").parquet(landing)
         query = (seen_digests(arrivals).writeStream.format("noop").outputMode("update")
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return spark.read.format("statestore").load(state).select(
         "key.digest", F.col("value.max.doc_id").alias("keep_id"), F.col("value.max.locator").alias("locator"),
         F.col("value.count").alias("group_size"))
