@@ -22,6 +22,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"\S+")
+# Shorter words are too common to point to a person or to be the same thing twice.
+_TELLING = 4
 _EDGES = ".,;:!?()[]{}<>\"'|"
 
 
@@ -122,7 +124,7 @@ def consistent_labels(weights: np.ndarray, keys: list[str], model: LabelModel) -
         if i:
             pairs.append((i - 1, i))
             ties.append(model.neighbour_tie)
-        if len(key) > 3 and key in last:
+        if len(key) >= _TELLING and key in last:
             pairs.append((last[key], i))
             ties.append(model.repeat_tie)
         last[key] = i
@@ -150,7 +152,7 @@ def _label(shape_weights: dict[str, float], model: LabelModel):
                     weights = np.where(matched, model.match_weight, [shape_weights.get(s, 0.0) for s in shapes])
                     odds = consistent_labels(weights, list(keys), model)
                     spans += [{"kind": LINKED, "start": starts[i], "end": ends[i], "matched": False}
-                              for i in np.flatnonzero((odds > 0) & ~matched)]
+                              for i in np.flatnonzero((odds > 0) & ~matched) if len(keys[i]) >= _TELLING]
                 labelled.append(spans)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "spans": labelled})
 
