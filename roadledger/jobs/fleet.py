@@ -11,6 +11,7 @@ from ..plans.shifts import latest_shift_versions
 from .sqlparts import LATEST_SHIFTS_CTE, WS_CLASS, strip
 
 SYNC_DATE = "2025-01-01"
+PREVIOUS_SYNC_DATE = "2024-12-25"
 
 
 def _feed(spark, tables_dir):
@@ -53,13 +54,19 @@ def unlisted_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.unlisted_plates(ops, _feed(spark, tables_dir), _docs(spark, tables_dir))
 
 
-def sync_vehicle_feed(spark: SparkSession, tables_dir: str, as_of: str = SYNC_DATE) -> DataFrame:
-    """Vehicles after syncing the newest feed file over the state built from all earlier files."""
+def vehicle_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.vehicle_people(_feed(spark, tables_dir))
+
+
+def sync_vehicle_feed(spark: SparkSession, tables_dir: str, as_of: str = SYNC_DATE,
+                      previous: str = PREVIOUS_SYNC_DATE) -> DataFrame:
+    """Vehicles after syncing the newest feed file over the state built from all
+    earlier files. Rows that the newest file changes carry ``as_of``, others ``previous``."""
     feed = _feed(spark, tables_dir)
     newest = feed.agg(F.max("archivo")).scalar()
     empty = FL.empty_fleet_tables(spark)
     first = FL.sync_vehicle_feed(feed.filter(F.col("archivo") < newest), empty["vehicles"], empty["people"],
-                                 empty["links"], as_of)
+                                 empty["links"], previous)
     stored = {k: v.drop("action") if "action" in v.columns else v for k, v in first.items()}
     second = FL.sync_vehicle_feed(feed.filter(F.col("archivo") == newest), stored["vehicles"], stored["people"],
                                   stored["links"], as_of)
@@ -111,3 +118,18 @@ SELECT code, upper({strip('typeName')}) AS type_name, brandName AS brand, lineNa
     AS created_at,
   CAST(TRY_STRPTIME(split_part({strip('purchaseDate')}, 'T', 1), '%Y-%m-%d') AS DATE) AS purchase_date
 FROM d"""
+
+
+_CELLS = ", ".join(f"{_clean(c)} AS {c}" for c in FL.FEED_TEXT_COLUMNS)
+VEHICLE_PEOPLE_SQL = f"""WITH f AS (SELECT * REPLACE (upper(placa) AS placa) FROM (SELECT {_CELLS} FROM vehicle_feed)
+      WHERE nombre_conductor IS NULL OR upper(nombre_conductor) <> 'PRUEBA'),
+n AS (SELECT * FROM f WHERE cc_conductor IS NOT NULL AND nombre_conductor IS NOT NULL),
+p AS (SELECT cc_conductor AS id, MAX(nombre_conductor) AS nombre, MAX(celular_conductor) AS telefono,
+        MAX(direccion_conductor) AS direccion,
+        CASE WHEN bool_or(lower(estado_vehiculo) = 'habilitado') THEN 'Habilitado' ELSE 'Deshabilitado' END AS estado
+      FROM n GROUP BY 1),
+l AS (SELECT DISTINCT cc_conductor AS id, placa FROM n WHERE placa IS NOT NULL),
+v AS (SELECT placa, MAX(estado_vehiculo) AS estado_vehiculo FROM f WHERE placa IS NOT NULL GROUP BY 1)
+SELECT p.id AS identificacion, l.placa, nombre, telefono, direccion, p.estado AS estado_persona, v.estado_vehiculo,
+  CASE WHEN l.placa IS NOT NULL THEN 'Conductor' END AS rol
+FROM p LEFT JOIN l ON p.id = l.id LEFT JOIN v ON l.placa = v.placa"""

@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables as T
 from ..functions import dates
 from ..plans.shifts import latest_shift_versions
-from ..session import ensure_checkpoint_dir
+from ..session import shared_path
 from ..sources import catalog, store
 from .sqlparts import LATEST_SHIFTS_CTE
 
 
-def _scratch(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def publish_shift_table(spark: SparkSession, tables_dir: str, table_path: str) -> int:
     """Write the current shift state as a new version partitioned by billing period start."""
     ops = latest_shift_versions(T.read_table(spark, tables_dir, T.SHIFTS))
@@ -29,7 +22,7 @@ def publish_shift_table(spark: SparkSession, tables_dir: str, table_path: str) -
 
 def versioned_table_io(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the shift table as a new version and read the latest version back."""
-    table_path = _scratch(spark, "shift-table")
+    table_path = shared_path(spark, "shift-table")
     publish_shift_table(spark, tables_dir, table_path)
     return store.read_version(spark, table_path).select("operacion_id", "fecha", "total_cobro")
 
@@ -37,7 +30,7 @@ def versioned_table_io(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_report(spark: SparkSession, tables_dir: str, fmt: str = "csv") -> DataFrame:
     """Export the shift rows as CSV and read the files back with the source schema."""
     rows = T.read_table(spark, tables_dir, T.SHIFTS).select("operacion_id", "fecha", "nombre_ruta", "total_cobro")
-    path = _scratch(spark, f"export-{fmt}")
+    path = shared_path(spark, f"export-{fmt}")
     store.export_report(rows, path, fmt)
     return store.read_report(spark, path, rows.schema, fmt)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import tables as T
 from ..operators import audit, changes, quality, sequence
 from ..plans import shifts as P
+from ..session import shared_path
 from .shifts import WORK_ORDER_ITEMS_SQL
 from .sqlparts import LATEST_SHIFTS_CTE, WS_CLASS, nonblank
 
@@ -50,10 +51,17 @@ def shift_rules() -> list:
     ]
 
 
-def validate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every current shift with its failed rules; valid plus rejected is the input."""
+def validate_shifts(spark: SparkSession, tables_dir: str, error_log: str | None = None) -> DataFrame:
+    """Every current shift with its failed rules; valid plus rejected is the input.
+
+    Rejected shifts are appended to ``error_log``, by default a new one in the
+    shared checkpoint folder. The verdicts are stored first and read by both."""
     checked = quality.validate(P.latest_shift_versions(_shifts(spark, tables_dir)), shift_rules())
-    return checked.select("operacion_id", "valid", "reasons")
+    error_log = error_log or shared_path(spark, "shift-errors")
+    verdicts = checked.select("operacion_id", "valid", "reasons").checkpoint()
+    quality.append_errors(quality.error_records(verdicts.filter(~F.col("valid")), "validate_shifts",
+                                                F.array_join("reasons", ", "), ["operacion_id"]), error_log)
+    return verdicts
 
 
 def delete_with_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:

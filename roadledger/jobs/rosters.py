@@ -116,17 +116,12 @@ SELECT t.placa, n.nombre, 'Tercero' FROM third t LEFT JOIN names n ON t.id = n.i
 WHERE t.placa NOT IN (SELECT placa FROM own)"""
 
 _ROSTER_CTE = f"""
-f AS (SELECT * FROM vehicle_feed
-      WHERE nombre_conductor IS NULL OR upper({strip('nombre_conductor')}) <> 'PRUEBA'),
-c AS (SELECT upper({strip('placa')}) AS p,
-        MAX(CASE WHEN {strip('estado_vehiculo')} <> '' THEN {strip('estado_vehiculo')} END) AS e,
-        MAX(CASE WHEN {strip('cc_conductor')} <> '' THEN {strip('cc_conductor')} END) AS cc
-      FROM f WHERE {strip('placa')} <> '' AND lower({strip('placa')}) <> 'nan' GROUP BY 1),
-en AS (SELECT cc, MAX(lower(e) = 'habilitado') AS ok FROM c GROUP BY cc),
-nm AS (SELECT {strip('cc_conductor')} AS cc, MAX({strip('nombre_conductor')}) AS n FROM f
-       WHERE cc_conductor IS NOT NULL GROUP BY 1),
-roster AS (SELECT nm.cc AS identificacion, nm.n AS nombre, 'Tercero Vehículo' AS tipo_conductor
-           FROM nm JOIN en ON nm.cc = en.cc WHERE en.ok)"""
+f AS (SELECT *, {strip('cc_conductor')} AS cc FROM vehicle_feed
+      WHERE (nombre_conductor IS NULL OR upper({strip('nombre_conductor')}) <> 'PRUEBA') AND {strip('cc_conductor')} <> ''),
+roster AS (SELECT cc AS identificacion, MAX({strip('nombre_conductor')}) AS nombre, 'Tercero Vehículo' AS tipo_conductor
+           FROM f GROUP BY cc
+           HAVING bool_or(lower({strip('estado_vehiculo')}) = 'habilitado')
+              AND bool_or({strip('placa')} <> '' AND lower({strip('placa')}) <> 'nan'))"""
 
 DRIVER_ROSTER_SQL = f"""WITH {_ROSTER_CTE}
 SELECT identificacion, nombre, tipo_conductor FROM roster"""

@@ -44,6 +44,10 @@ def shift_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         "operacion_id", "auxiliares", "entregas", "recolecciones", "piezas", "km")
 
 
+def last_mile_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.last_mile_kpis(_latest(spark, tables_dir))
+
+
 def date_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.with_date_labels(_latest(spark, tables_dir)).select(
         "operacion_id", "dia", "mes", "anio", "hora_inicio_txt", "hora_final_txt")
@@ -74,10 +78,11 @@ def active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_sectors(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Sectors with the most closed shifts: partial counts per sector, then a top-n."""
-    counts = (_latest(spark, tables_dir).filter(F.col("hora_final").isNotNull() & F.col("sector").isNotNull())
+    """Sectors with the most closed shifts: partial counts per sector, then a top-n.
+    Shifts without a sector are a group of their own."""
+    counts = (_latest(spark, tables_dir).filter(F.col("hora_final").isNotNull())
               .groupBy("sector").agg(F.count(F.lit(1)).alias("turnos")))
-    return top_k(counts, [F.col("turnos").desc(), F.col("sector").asc()], n).select("rango", "sector", "turnos")
+    return top_k(counts, [F.col("turnos").desc(), F.col("sector").asc_nulls_last()], n).select("rango", "sector", "turnos")
 
 
 def distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,8 +97,8 @@ def load_shift_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def composite_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes derived per shift: the freight rule (depot-city, driver, vehicle
     code, tonnage), the load lot (vehicle code and load time), the
-    productivity band key (vehicle prefix and the sector's pay model) and
-    the route prefix. The sector's pay model is its lowest-id method row."""
+    productivity band key (vehicle prefix and the sector's pay model). The
+    sector's pay model is its lowest-id method row."""
     ops = _latest(spark, tables_dir)
     methods = (T.read_table(spark, tables_dir, T.PAY_METHODS).groupBy("sector")
                .agg(F.min_by("modelo", "id_metodo").alias("modelo")))
@@ -102,8 +107,7 @@ def composite_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return x.select("operacion_id",
                     codes.route_rule("estacion", "ciudad_poblacion", "driver", code, "tonelaje").alias("regla"),
                     codes.lot_code(code, "cargado_en").alias("lote"),
-                    codes.band_key("vehiculo", "modelo").alias("banda"),
-                    codes.prefix_code("nombre_ruta", 7).alias("prefijo_ruta"))
+                    codes.band_key("vehiculo", "modelo").alias("banda"))
 
 
 def operations_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +156,21 @@ SELECT operacion_id, CAST({HELPERS} AS INTEGER) AS auxiliares,
 FROM latest"""
 
 
+LAST_MILE_SQL = f"""WITH {LATEST_SHIFTS_CTE},
+x AS (SELECT estacion, {PERIOD_START} AS period_start, cantidad_envios AS e, cantidad_envios - cantidad_devoluciones AS d,
+        cantidad_recolecciones AS s, cantidad_recolecciones - cantidad_no_recogidos AS r,
+        CAST(ROUND(CAST(CAST({MINUTES} AS DECIMAL(18,0)) / 60 AS DECIMAL(24,12)) - horas_no_operativas, 2)
+             AS DECIMAL(10,2)) AS h
+      FROM latest WHERE hora_final IS NOT NULL),
+g AS (SELECT estacion, period_start, COUNT(*) AS turnos, SUM(e) FILTER (d IS NOT NULL) AS envios, SUM(d) AS entregas,
+        SUM(s) FILTER (r IS NOT NULL) AS solicitadas, SUM(r) AS recogidas, AVG(CAST(h AS DOUBLE)) AS horas_media,
+        quantile_disc(h, 0.9) AS horas_p90
+      FROM x GROUP BY 1, 2)
+SELECT estacion, period_start, turnos, envios, entregas, CAST(entregas AS DOUBLE) / NULLIF(envios, 0) AS cumplimiento_entrega,
+  solicitadas, recogidas, CAST(recogidas AS DOUBLE) / NULLIF(solicitadas, 0) AS cumplimiento_recogida, horas_media, horas_p90
+FROM g"""
+
+
 def _clock_sql(c: str) -> str:
     return (f"CASE WHEN {c} IS NOT NULL THEN lpad(CAST((CAST(floor({c} / 3600) AS INTEGER) % 24 + 11) % 12 + 1 AS VARCHAR), 2, '0')"
             f" || ':' || lpad(CAST(CAST(floor(({c} % 3600) / 60) AS INTEGER) AS VARCHAR), 2, '0')"
@@ -187,8 +206,7 @@ SELECT sector, {PERIOD_START} AS period_start, COUNT(DISTINCT fecha) AS dias, CO
 FROM latest WHERE hora_final IS NOT NULL GROUP BY ALL"""
 
 TOP_SECTORS_SQL = f"""WITH {LATEST_SHIFTS_CTE},
-c AS (SELECT sector, COUNT(*) AS turnos FROM latest WHERE hora_final IS NOT NULL AND sector IS NOT NULL
-      GROUP BY sector)
+c AS (SELECT sector, COUNT(*) AS turnos FROM latest WHERE hora_final IS NOT NULL GROUP BY sector)
 SELECT CAST(row_number() OVER (ORDER BY turnos DESC, sector ASC) AS INTEGER) AS rango, sector, turnos
 FROM c ORDER BY turnos DESC, sector ASC LIMIT 10"""
 
@@ -220,6 +238,5 @@ SELECT l.operacion_id,
     || {VEHICLE_CODE} || CAST(l.tonelaje AS VARCHAR) AS regla,
   'L' || {VEHICLE_CODE} || strftime(l.cargado_en, '%y%m%d%H%M%S') AS lote,
   COALESCE(CASE {VEHICLE_NORM} WHEN 'CAMION' THEN 'CM' WHEN 'VAN' THEN 'VAN' WHEN 'MOTO' THEN 'MOTO' END,
-           {VEHICLE_NORM}) || ' ' || right(m.modelo, 3) AS banda,
-  left(l.nombre_ruta, 7) AS prefijo_ruta
+           {VEHICLE_NORM}) || ' ' || right(m.modelo, 3) AS banda
 FROM latest l LEFT JOIN m ON l.sector = m.sector"""

@@ -53,9 +53,12 @@ def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             flags.append(F.when(F.coalesce(r.ok, F.lit(True)), F.lit(None).cast("string")).otherwise(F.lit(r.name)))
             continue
         col = r.unique_col
-        counts = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(f"__n_{col}"))
-                  .withColumnRenamed(col, f"__v_{col}"))
-        out = out.join(counts, out[col] == counts[f"__v_{col}"], "left").drop(f"__v_{col}")
+        counts = (df.filter(F.col(col).isNotNull()).groupBy(F.col(col).cast("string").alias(f"__v_{col}"))
+                  .agg(F.count(F.lit(1)).alias(f"__n_{col}")).filter(F.col(f"__n_{col}") > 1))
+        # A row without a value gets a key of its own that matches nothing, so such rows are spread over the tasks.
+        own = F.concat(F.lit("\x00"), F.xxhash64(*df.columns).cast("string"))
+        out = out.withColumn(f"__k_{col}", F.coalesce(F.col(col).cast("string"), own))
+        out = out.join(counts, F.col(f"__k_{col}") == F.col(f"__v_{col}"), "left").drop(f"__v_{col}", f"__k_{col}")
         flags.append(F.when(F.col(f"__n_{col}") > 1, F.lit(r.name)))
     return (out.withColumn("reasons", F.array_compact(F.array(*flags)))
             .withColumn("valid", F.size("reasons") == 0)

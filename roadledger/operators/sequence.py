@@ -5,8 +5,9 @@ Here the rows are range-partitioned on the order, sorted inside each
 partition, and each row's global rank is its position inside the partition
 plus the number of rows in all earlier partitions. Only one row per
 partition (the count) is combined across partitions, so no task ever holds
-more than its own range. The ranks do not depend on where the range
-boundaries fall, so a retried stage yields the same numbers.
+more than its own range. The sorted rows are written once to the shared
+checkpoint folder with their positions; counts and ranks both come from that
+copy, since sorting again could draw other range boundaries.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -29,7 +32,8 @@ def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank", par
     ordered = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
                .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
                .withColumn("__mid", F.monotonically_increasing_id()))
-    with_parts = ordered.withColumns({
+    ensure_checkpoint_dir(df.sparkSession)
+    with_parts = ordered.checkpoint().withColumns({
         "__part": F.shiftright(F.col("__mid"), _POS_BITS),
         "__pos": F.col("__mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
     })

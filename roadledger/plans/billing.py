@@ -15,10 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import money, text
-from ..operators.ranking import top_n_per_key
 
-# Longest note text the billing screen accepts.
-NOTES_MAX_LEN = 320
 # Text marking own-fleet vehicles in the settlement sheet.
 OWN_FLEET_MARK = "PROPIO"
 # Largest absolute balance an own-fleet manifest may show and still be settled.
@@ -44,8 +41,8 @@ def preinvoice_batch(rows: DataFrame, batch: str = "batch", row_idx: str = "row_
     ``varia`` is true when any of them takes more than one value among valid
     rows. Amount: money text read as a whole amount, kept when non-NULL and
     not negative; per consignment the last valid row with a kept amount
-    wins. With ``notes``, the batch's distinct notes are sorted, joined by
-    ' | ' and cut to 320 characters.
+    wins. With ``notes``, the batch's distinct notes are sorted and joined by
+    ' | '.
     """
     valid = rows.filter(valid_cell(remesa)).withColumns({
         "__rem": text.strip_ws(remesa),
@@ -57,19 +54,17 @@ def preinvoice_batch(rows: DataFrame, batch: str = "batch", row_idx: str = "row_
                     | (_distinct_with_nulls("__a") > 1)).alias("varia")]
     header = valid.groupBy(batch).agg(*header_aggs)
     if notes:
-        # Sorted distinct notes cut to NOTES_MAX_LEN characters: no more than that
-        # many notes can appear, so only the smallest ones per batch are collected.
         distinct_notes = (valid.filter(valid_cell(notes)).select(batch, text.strip_ws(notes).alias("__n")).distinct())
-        first = top_n_per_key(distinct_notes, batch, [F.col("__n").asc()], NOTES_MAX_LEN, "__k")
-        joined = first.groupBy(batch).agg(F.array_join(F.array_sort(F.collect_list("__n")), " | ").alias("__notes"))
-        header = header.join(joined, batch, "left")
+        joined = distinct_notes.groupBy(batch).agg(F.array_join(F.array_sort(F.collect_list("__n")), " | ").alias("__notes"))
+        joined = joined.withColumnRenamed(batch, "__nb")
+        header = header.join(joined, header[batch].eqNullSafe(joined["__nb"]), "left").drop("__nb")
     lines = (valid.filter(F.col("__amt").isNotNull() & (F.col("__amt") >= 0))
              .groupBy(batch, "__rem").agg(F.max_by("__amt", F.col(row_idx)).alias("valor")))
     header = header.withColumnRenamed(batch, "__b")
     out = lines.join(header, lines[batch].eqNullSafe(header["__b"])).select(
         F.col(batch), F.col("__rem").alias("remesa"), "valor", F.col("__h.__o").alias("origen"),
         F.col("__h.__d").alias("destino"), F.col("__h.__a").alias("agencia"), "varia",
-        *([F.substring("__notes", 1, NOTES_MAX_LEN).alias("observaciones")] if notes else []))
+        *([F.col("__notes").alias("observaciones")] if notes else []))
     return out
 
 
@@ -138,8 +133,9 @@ def manifest_settlements(rows: DataFrame, balances: DataFrame | None = None, man
     Own fleet when the vehicle type contains 'PROPIO'. Pay is rounded half to
     even (commas removed first). Insurance is waived when its cell is
     null-like or 0. Own-fleet manifests also need an absolute balance of at
-    most 10 (an unreadable balance passes); ``balances`` holds
-    (manifiesto, saldo_text) as read from the carrier's screen.
+    most 10; a missing or unreadable one holds them back. ``balances`` has
+    (manifiesto, saldo_text) as read from the carrier's screen, the greatest
+    balance counting where a manifest repeats. Without it nothing is checked.
     """
     valid = rows.filter(valid_cell(manifest))
     own = F.coalesce(F.upper(F.col(vehicle_type)).contains(OWN_FLEET_MARK), F.lit(False))
@@ -149,12 +145,11 @@ def manifest_settlements(rows: DataFrame, balances: DataFrame | None = None, man
     waived = ins_text.isNull() | F.coalesce(ins_value == 0, F.lit(False))
     x = valid.withColumns({"propio": own, "pago": pay_value, "poliza_exonerada": waived})
     if balances is not None:
-        b = balances.select(F.col(manifest).alias("__m"),
-                            text.try_cast(F.regexp_replace(text.strip_ws("saldo_text"), ",", ""), "decimal(38,2)")
-                            .alias("__saldo"))
+        saldo = text.try_cast(text.strip_ws(F.regexp_replace("saldo_text", "[,$]", "")), "decimal(38,2)")
+        b = balances.groupBy(F.col(manifest).alias("__m")).agg(F.max_by(saldo, F.abs(saldo)).alias("__saldo"))
         x = x.join(b, x[manifest] == b["__m"], "left").drop("__m")
     else:
         x = x.withColumn("__saldo", F.lit(None).cast("decimal(38,2)"))
-    balance_ok = F.col("__saldo").isNull() | (F.abs(F.col("__saldo")) <= BALANCE_TOLERANCE)
+    balance_ok = F.lit(balances is None) | F.coalesce(F.abs(F.col("__saldo")) <= BALANCE_TOLERANCE, F.lit(False))
     return (x.withColumn("liquidable", ~F.col("propio") | balance_ok)
             .select(manifest, "propio", "pago", "poliza_exonerada", F.col("__saldo").alias("saldo"), "liquidable"))

@@ -210,27 +210,47 @@ def _collapsed_for_sync(feed: DataFrame) -> DataFrame:
                                 "cc_conductor"))
 
 
-def feed_people_status(feed: DataFrame, collapsed: DataFrame | None = None) -> DataFrame:
+def _driver_rows(feed: DataFrame) -> DataFrame:
+    """Feed rows that name a driver id, test rows left out."""
+    driver = text.strip_ws("cc_conductor")
+    return feed.filter(~test_row("nombre_conductor")).withColumn("cc_conductor", driver).filter(driver != "")
+
+
+def feed_people_status(feed: DataFrame) -> DataFrame:
     """People of the feed (identificacion, nombre, telefono, direccion, estado):
-    the greatest stripped values per id, enabled if any of their vehicles is."""
-    collapsed = _collapsed_for_sync(feed) if collapsed is None else collapsed
-    enabled = (collapsed.groupBy("cc_conductor")
-               .agg(F.max(F.lower("estado_vehiculo") == "habilitado").alias("__enabled")))
-    named = (feed.filter(~test_row("nombre_conductor") & F.col("cc_conductor").isNotNull())
-             .groupBy(text.strip_ws("cc_conductor").alias("cc_conductor"))
-             .agg(F.max(text.strip_ws("nombre_conductor")).alias("nombre"),
-                  F.max(text.strip_ws("celular_conductor")).alias("telefono"),
-                  F.max(text.strip_ws("direccion_conductor")).alias("direccion")))
-    return (named.join(enabled, "cc_conductor", "left")
-            .select(F.col("cc_conductor").alias("identificacion"), "nombre", "telefono", "direccion",
-                    F.when(F.col("__enabled"), F.lit("Habilitado")).otherwise(F.lit("Inhabilitado")).alias("estado")))
-
-
-def feed_driver_links(feed: DataFrame, collapsed: DataFrame | None = None) -> DataFrame:
-    """(placa, identificacion, rol) driver links of the feed, one per plate with a driver."""
-    collapsed = _collapsed_for_sync(feed) if collapsed is None else collapsed
-    return (collapsed.filter(F.col("cc_conductor").isNotNull())
-            .select("placa", F.col("cc_conductor").alias("identificacion"), F.lit("Conductor").alias("rol")))
+    the greatest stripped values per id, enabled if any of their rows is."""
+    enabled = F.max(F.coalesce(F.lower(text.strip_ws("estado_vehiculo")) == "habilitado", F.lit(False)))
+    return _driver_rows(feed).groupBy(F.col("cc_conductor").alias("identificacion")).agg(
+        F.max(text.strip_ws("nombre_conductor")).alias("nombre"), F.max(text.strip_ws("celular_conductor")).alias("telefono"),
+        F.max(text.strip_ws("direccion_conductor")).alias("direccion"),
+        F.when(enabled, "Habilitado").otherwise("Inhabilitado").alias("estado"))
+
+
+def feed_driver_links(feed: DataFrame) -> DataFrame:
+    """(placa, identificacion, rol) for every driver of every plate in the feed."""
+    return (_driver_rows(feed).filter(usable_plate("placa"))
+            .select(plate_key("placa").alias("placa"), F.col("cc_conductor").alias("identificacion"),
+                    F.lit("Conductor").alias("rol")).distinct())
+
+
+def vehicle_people(feed: DataFrame) -> DataFrame:
+    """Third-party vehicles with all their drivers, and the drivers without a vehicle.
+
+    Only rows with a driver's id and name describe people. A driver without
+    any plate has one row with empty vehicle columns."""
+    rows = (clean_cells(feed, FEED_TEXT_COLUMNS).filter(~test_row("nombre_conductor"))
+            .withColumn("placa", F.upper("placa")))
+    named = rows.filter(F.col("cc_conductor").isNotNull() & F.col("nombre_conductor").isNotNull())
+    enabled = F.max(F.coalesce(F.lower("estado_vehiculo") == "habilitado", F.lit(False)))
+    people = named.groupBy(F.col("cc_conductor").alias("identificacion")).agg(
+        F.max("nombre_conductor").alias("nombre"), F.max("celular_conductor").alias("telefono"),
+        F.max("direccion_conductor").alias("direccion"),
+        F.when(enabled, "Habilitado").otherwise("Deshabilitado").alias("estado_persona"))
+    pairs = named.filter(F.col("placa").isNotNull()).select(F.col("cc_conductor").alias("identificacion"), "placa").distinct()
+    states = rows.filter(F.col("placa").isNotNull()).groupBy("placa").agg(F.max("estado_vehiculo").alias("estado_vehiculo"))
+    return people.join(pairs.join(states, "placa"), "identificacion", "left").select(
+        "identificacion", "placa", "nombre", "telefono", "direccion", "estado_persona", "estado_vehiculo",
+        F.when(F.col("placa").isNotNull(), "Conductor").alias("rol"))
 
 
 def sync_vehicle_feed(feed: DataFrame, vehicles: DataFrame, people: DataFrame, links: DataFrame,
@@ -250,8 +270,8 @@ def sync_vehicle_feed(feed: DataFrame, vehicles: DataFrame, people: DataFrame, l
         F.upper(text.fold_accents("ciudad_conductor_txt")).alias("ciudad"),
         F.initcap(F.lower("estado_vehiculo")).alias("estado"))
     merged_vehicles = _merge_stamped(vehicles, new_vehicles, ["placa"])
-    merged_people = _merge_stamped(people, feed_people_status(feed, collapsed), ["identificacion"])
-    all_links = links.unionByName(feed_driver_links(feed, collapsed)).distinct()
+    merged_people = _merge_stamped(people, feed_people_status(feed), ["identificacion"])
+    all_links = links.unionByName(feed_driver_links(feed)).distinct()
 
     def stamped(df):
         fresh = F.col("action").isin("insert", "update")

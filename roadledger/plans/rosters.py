@@ -30,12 +30,12 @@ CLASS_NAMES = {**{v: k for k, v in FL.VEHICLE_CLASS_BY_TYPE.items()},
 
 # Driver sources in priority order with the label each one carries.
 DRIVER_SOURCES = (("own", "Directo"), ("third_party", "Tercero Vehículo"),
-                  ("long_haul", "Tercero Avansat"), ("riders", "Tercero Moto"))
+                  ("long_haul", "Tercero Nacional"), ("riders", "Tercero Moto"))
 
 # Columns of the operations report, in order.
 REPORT_COLUMNS = (
     "servicio_excel", "servicio", "driver_excel", "driver", "vehiculo", "estacion_excel", "estacion", "fecha",
-    "mes_facturacion", "regional", "autorizacion", "proveedor_deprisa", "tonelaje", "numero_auxiliares", "sector",
+    "mes_facturacion", "regional", "autorizacion", "proveedor_cliente", "tonelaje", "numero_auxiliares", "sector",
     "placa", "hora_inicio", "hora_final", "horas_no_operativas", "horas_totales", "nombre_ruta",
     "clasificacion_uso_pxh", "proveedor", "vehiculo_concepto_corto", "cc_conductor", "nombre_conductor", "cc_aux1",
     "nombre_aux1", "cc_aux2", "nombre_aux2", "envios", "envios_efectivos", "dev", "num_recolecciones",
@@ -239,7 +239,7 @@ def all_operations(ops: DataFrame, drivers: DataFrame, monthly: DataFrame, helpe
     live = x.select(
         "servicio_excel", "servicio", "driver_excel", "driver", "vehiculo", "estacion_excel", "estacion", "fecha",
         dates.billing_month("fecha").alias("mes_facturacion"), "regional", "autorizacion",
-        F.lit("pyp").alias("proveedor_deprisa"), "tonelaje", shift.helper_count().alias("numero_auxiliares"),
+        F.lit("propio").alias("proveedor_cliente"), "tonelaje", shift.helper_count().alias("numero_auxiliares"),
         "sector", "placa", "hora_inicio", "hora_final", "horas_no_operativas",
         F.round(shift.minutes_as_hours(minutes) - F.col("horas_no_operativas"), 1).cast("decimal(12,1)")
         .alias("horas_totales"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NAME_PARTS = ("primer_nombre", "segundo_nombre", "primer_apellido", "segundo_apellido")
-TRAFFIC = "TRAFICO AVANSAT"
+TRAFFIC = "TRAFICO GPS"
 UNLISTED = "NO PLANILLADO"
 
 

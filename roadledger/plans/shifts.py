@@ -85,6 +85,24 @@ def apply_shift_defaults(shifts: DataFrame) -> DataFrame:
     return shifts.withColumns(changes)
 
 
+def last_mile_kpis(ops: DataFrame) -> DataFrame:
+    """Delivery and pickup compliance and service times of closed shifts per depot and billing period.
+
+    Parcels count only on shifts where both the total and the outcome are
+    known. ``horas_p90`` is the smallest service time that 90 % don't exceed."""
+    closed = with_hours(with_metrics(ops.filter(F.col("hora_final").isNotNull())), 2)
+    known = lambda total, done: F.sum(F.when(F.col(done).isNotNull(), F.col(total))).cast("long")
+    sums = closed.groupBy("estacion", dates.period_start("fecha").alias("period_start")).agg(
+        F.count("*").alias("turnos"), known("cantidad_envios", "entregas").alias("envios"),
+        F.sum("entregas").cast("long").alias("entregas"), known("cantidad_recolecciones", "recolecciones").alias("solicitadas"),
+        F.sum("recolecciones").cast("long").alias("recogidas"), F.avg(F.col("horas").cast("double")).alias("horas_media"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY horas)").cast("decimal(10,2)").alias("horas_p90"))
+    ratio = lambda done, total: F.when(F.col(total) != 0, F.col(done).cast("double") / F.col(total))
+    return sums.select("estacion", "period_start", "turnos", "envios", "entregas",
+                       ratio("entregas", "envios").alias("cumplimiento_entrega"), "solicitadas", "recogidas",
+                       ratio("recogidas", "solicitadas").alias("cumplimiento_recogida"), "horas_media", "horas_p90")
+
+
 def work_order_items(ops: DataFrame, col: str = "ordenes_trabajo", sep: str = "/", limit: int = 10) -> DataFrame:
     """Work orders of each shift as child rows (operacion_id, posicion, numero_ot).
 

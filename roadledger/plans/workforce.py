@@ -35,32 +35,34 @@ def with_manager(employees: DataFrame, id_col: str = "id_colaborador", manager_c
     return (employees.join(managers, employees[manager_col] == managers["__mid"], "left").drop("__mid"))
 
 
-# Network segments accounts connect from (office LAN and the two VPN ranges).
-DEFAULT_HOSTS = ("192.168.0.%", "192.168.100.%", "192.168.101.%")
-
-
-def entitlement_matrix(users: DataFrame, permissions: DataFrame, hosts=DEFAULT_HOSTS,
+def entitlement_matrix(users: DataFrame, permissions: DataFrame, hosts: DataFrame,
                        accounts: DataFrame | None = None) -> DataFrame:
     """Every (user, privilege, object, host) a user's department entitles them to.
 
-    ``users`` (usuario, departamento) and ``permissions`` (departamento,
-    tipo_permiso, tipo_objeto, nombre_objeto) meet on the department (an
-    equi-join). ``hosts`` is the short configured list of network segments;
-    each row is expanded over it with a generator, so no join multiplies the
-    data. With ``accounts`` (usuario, host) only existing accounts are kept.
-    Nothing is granted: the result is a table to review, with the statement
-    an administrator would run.
+    ``users`` (usuario, departamento), ``permissions`` (departamento,
+    tipo_permiso, tipo_objeto, nombre_objeto) and ``hosts`` (departamento,
+    host) meet on the department. With ``accounts`` (usuario, host) only
+    existing accounts are kept. The result is a table to review; nothing is
+    granted.
     """
-    per_user = users.join(permissions, "departamento")
-    matrix = per_user.withColumn("host", F.explode(F.array(*[F.lit(h) for h in hosts])))
+    matrix = users.join(permissions, "departamento").join(hosts, "departamento")
     if accounts is not None:
         matrix = matrix.join(accounts.select("usuario", "host").distinct(), ["usuario", "host"], "left_semi")
-    target = F.when(F.col("tipo_objeto") == "PROCEDIMIENTO", F.concat(F.lit("PROCEDURE `"), "nombre_objeto", F.lit("`"))) \
-        .otherwise(F.concat(F.lit("`"), "nombre_objeto", F.lit("`")))
-    stmt = F.concat(F.lit("GRANT "), "tipo_permiso", F.lit(" ON "), target, F.lit(" TO '"), "usuario", F.lit("'@'"),
-                    "host", F.lit("';"))
-    return matrix.select("usuario", "departamento", "tipo_permiso", "tipo_objeto", "nombre_objeto", "host",
-                         stmt.alias("sentencia"))
+    return matrix.select("usuario", "departamento", "tipo_permiso", "tipo_objeto", "nombre_objeto", "host")
+
+
+def absence_details(absences: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every absence with the name of the employee who recorded it and its status label.
+
+    ``absences`` has (id_inactividad, id_colaborador, fecha_inicio,
+    id_registrador, estado_actual) and ``employees`` one row (id_colaborador,
+    nombre) per id. Absences whose recorder is unknown are left out.
+    """
+    recorder = employees.select(F.col("id_colaborador").alias("id_registrador"), F.col("nombre").alias("registrado_por"))
+    label = (F.when(F.col("estado_actual") == 1, "Abierta").when(F.col("estado_actual") == 0, "Cerrada")
+             .otherwise("Desconocido"))
+    return absences.join(recorder, "id_registrador").select(
+        "id_inactividad", "id_colaborador", "fecha_inicio", "registrado_por", "estado_actual", label.alias("estatus"))
 
 
 # ----------------------------------------------------------------------------- crews and directory
@@ -89,9 +91,9 @@ def active_crew(staff: DataFrame, cities: DataFrame, depots: DataFrame, roles=HE
         people = people.unionByName(contractors.filter(F.col("estatus") == ACTIVE).select(
             F.col("documento").alias("identificacion"), "nombre", F.col("ciudad").alias("id_ciudad")))
     c = cities.select("id_ciudad", F.col("nombre").alias("nombre_ciudad"))
-    d = depots.select(F.col("ciudad").alias("id_ciudad"), F.col("bases").alias("base_deprisa"))
+    d = depots.select(F.col("ciudad").alias("id_ciudad"), F.col("bases").alias("base"))
     return (people.join(c, "id_ciudad").join(d, "id_ciudad")
-            .select("identificacion", "nombre", "id_ciudad", "nombre_ciudad", "base_deprisa").distinct())
+            .select("identificacion", "nombre", "id_ciudad", "nombre_ciudad", "base").distinct())
 
 
 def employee_directory(staff: DataFrame, departments: DataFrame, roles: DataFrame, as_of) -> DataFrame:
@@ -138,7 +140,8 @@ def apply_amendments(contracts: DataFrame, employees: DataFrame, amendments: Dat
 
     aggs = [last(src, (F.col(src) != "") if src == "nuevo_turno" else None).alias(f"__n_{dst}")
             for dst, src in AMENDED_FIELDS.items()]
-    aggs += [F.count_if(F.col("accion") == "nueva").alias("__count"), last("nuevo_cargo").alias("__cargo")]
+    aggs += [F.count_if(F.col("accion") == "nueva").alias("__count"), last("nuevo_cargo").alias("__cargo"),
+             F.max(F.when(F.col("nuevo_cargo").isNotNull(), F.col("seq"))).alias("__cargo_seq")]
     per_contract = amendments.groupBy(F.col("id_contrato").alias("__c")).agg(*aggs)
     x = contracts.join(per_contract, contracts["id_contrato"] == per_contract["__c"], "left")
     updated = {dst: F.coalesce(F.col(f"__n_{dst}"), F.col(dst)).cast(contracts.schema[dst].dataType)
@@ -148,7 +151,7 @@ def apply_amendments(contracts: DataFrame, employees: DataFrame, amendments: Dat
     new_contracts = x.withColumns(updated)
     roles = (x.filter(F.col("__cargo").isNotNull())
              .groupBy(F.col("id_colaborador").alias("__e"))
-             .agg(F.max_by("__cargo", "__c").alias("__cargo")))
+             .agg(F.max_by("__cargo", F.struct("__cargo_seq", "__c")).alias("__cargo")))
     e = employees.join(roles, employees["id_colaborador"] == roles["__e"], "left")
     new_employees = e.withColumn("cargo", F.coalesce(F.col("__cargo"), F.col("cargo")).cast(
         employees.schema["cargo"].dataType)).select(*employees.columns)

@@ -23,51 +23,71 @@ ROWS_SCHEMA = "archivo string, table_idx int, row_idx int, cells array<string>"
 _CHARSET = re.compile(rb"""<meta[^>]+charset\s*=\s*["']?([A-Za-z0-9_-]+)""", re.IGNORECASE)
 
 
-def detect_encoding(head: bytes, default: str = "latin-1") -> str:
+def detect_encoding(content: bytes, default: str = "latin-1") -> str:
     """The charset a meta tag declares, else ``default`` (the exports are Latin-1)."""
-    m = _CHARSET.search(head)
+    m = _CHARSET.search(content)
     return m.group(1).decode("ascii").lower() if m else default
 
 
 class _TableParser(HTMLParser):
-    """Collects every table's rows as lists of cell texts, expanding colspan and rowspan."""
+    """Collects every table's rows as lists of cell texts, expanding colspan and rowspan.
+
+    A cell or row ends at its end tag, at the next one of its table or at the
+    end of the table. Tables are numbered by their start tags; a table inside a
+    cell is a table of its own, and the cell goes on after it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tables: list[list[list[str]]] = []
         self._stack: list[dict] = []
-        self._cell: list[str] | None = None
-        self._span = (1, 1)
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            self._stack.append({"rows": [], "row": None, "pending": {}})
-        elif not self._stack:
-            return
-        elif tag == "tr":
+            rows: list[list[str]] = []
+            self.tables.append(rows)
+            self._stack.append({"rows": rows, "row": None, "pending": {}, "cell": None, "span": (1, 1)})
+        elif self._stack and tag == "tr":
+            self._end_row(self._stack[-1])
             self._stack[-1]["row"] = []
-        elif tag in ("td", "th"):
+        elif self._stack and tag in ("td", "th"):
+            t = self._stack[-1]
+            self._end_cell(t)
             a = dict(attrs)
-            self._cell = []
-            self._span = (_int(a.get("colspan")), _int(a.get("rowspan")))
+            t["cell"], t["span"] = [], (_int(a.get("colspan")), _int(a.get("rowspan")))
 
     def handle_endtag(self, tag):
         if not self._stack:
             return
         t = self._stack[-1]
-        if tag in ("td", "th") and self._cell is not None:
-            self._add_cell(t, "".join(self._cell))
-            self._cell = None
-        elif tag == "tr" and t["row"] is not None:
-            self._fill_pending(t, len(t["row"]))
-            t["rows"].append(t["row"])
-            t["row"] = None
+        if tag in ("td", "th"):
+            self._end_cell(t)
+        elif tag in ("tr", "thead", "tbody", "tfoot"):
+            self._end_row(t)
         elif tag == "table":
-            self.tables.append(self._stack.pop()["rows"])
+            self._end_row(t)
+            self._stack.pop()
 
     def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
+        if self._stack and self._stack[-1]["cell"] is not None:
+            self._stack[-1]["cell"].append(data)
+
+    def close(self):
+        super().close()
+        while self._stack:
+            self._end_row(self._stack.pop())
+
+    def _end_cell(self, t):
+        if t["cell"] is not None:
+            self._add_cell(t, "".join(t["cell"]))
+            t["cell"] = None
+
+    def _end_row(self, t):
+        self._end_cell(t)
+        if t["row"] is not None:
+            self._fill_pending(t, len(t["row"]))
+            t["rows"].append(t["row"])
+            t["row"] = None
 
     def _fill_pending(self, t, upto):
         row, pending = t["row"], t["pending"]
@@ -86,7 +106,7 @@ class _TableParser(HTMLParser):
         if t["row"] is None:
             t["row"] = []
         self._fill_pending(t, len(t["row"]))
-        colspan, rowspan = self._span
+        colspan, rowspan = t["span"]
         for _ in range(colspan):
             col = len(t["row"])
             t["row"].append(value)
@@ -104,7 +124,7 @@ def _int(v) -> int:
 
 def parse_tables(content: bytes, encoding: str | None = None) -> list[list[list[str]]]:
     """All tables of one HTML document as lists of rows of cell texts (entities decoded, no trimming)."""
-    enc = encoding or detect_encoding(content[:4096])
+    enc = encoding or detect_encoding(content)
     parser = _TableParser()
     parser.feed(content.decode(enc, errors="replace"))
     parser.close()
@@ -113,13 +133,11 @@ def parse_tables(content: bytes, encoding: str | None = None) -> list[list[list[
 
 def _rows_of_files(batches, encoding):
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             name = os.path.basename(path)
-            for t_idx, table in enumerate(parse_tables(bytes(content), encoding)):
-                for r_idx, cells in enumerate(table):
-                    out.append((name, t_idx, r_idx, cells))
-        yield pd.DataFrame(out, columns=["archivo", "table_idx", "row_idx", "cells"])
+            rows = [(name, t_idx, r_idx, cells) for t_idx, table in enumerate(parse_tables(bytes(content), encoding))
+                    for r_idx, cells in enumerate(table)]
+            yield pd.DataFrame(rows, columns=["archivo", "table_idx", "row_idx", "cells"])
 
 
 def read_html_tables(spark: SparkSession, path: str, encoding: str | None = None,

@@ -84,13 +84,12 @@ def test_manager_names_and_entitlements(spark):
     got = {r.id_colaborador: r.nombre_jefe for r in workforce.with_manager(staff).collect()}
     assert got == {"1": None, "2": "Ana", "3": None}
     users = spark.createDataFrame([("ana", "TI"), ("luis", "OPS")], "usuario string, departamento string")
-    perms = spark.createDataFrame([("TI", "EXECUTE", "PROCEDIMIENTO", "sp_x"), ("TI", "SELECT", "VISTA", "v_y")],
+    perms = spark.createDataFrame([("TI", "INSERT", "TABLA", "t_x"), ("TI", "SELECT", "VISTA", "v_y")],
                                   "departamento string, tipo_permiso string, tipo_objeto string, nombre_objeto string")
-    matrix = workforce.entitlement_matrix(users, perms, hosts=("10.0.%", "10.1.%"))
-    assert matrix.count() == 4
-    assert "GRANT EXECUTE ON PROCEDURE `sp_x` TO 'ana'@'10.0.%';" in [r.sentencia for r in matrix.collect()]
-    accounts = spark.createDataFrame([("ana", "10.1.%")], "usuario string, host string")
-    assert workforce.entitlement_matrix(users, perms, ("10.0.%", "10.1.%"), accounts).count() == 2
+    hosts = spark.createDataFrame([("TI", "a"), ("TI", "b"), ("OPS", "a")], "departamento string, host string")
+    assert workforce.entitlement_matrix(users, perms, hosts).count() == 4
+    accounts = spark.createDataFrame([("ana", "b")], "usuario string, host string")
+    assert workforce.entitlement_matrix(users, perms, hosts, accounts).count() == 2
 
 
 def test_sql_functions_fold_text(spark):

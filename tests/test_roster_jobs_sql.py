@@ -40,7 +40,7 @@ OPERATIONS_SQL = f"""WITH {J._ROSTER_CTE},
 fee AS (SELECT DISTINCT sector FROM monthly_rates WHERE sector IS NOT NULL)
 SELECT CAST(NULL AS VARCHAR) AS servicio_excel, servicio, CAST(NULL AS VARCHAR) AS driver_excel, driver, vehiculo,
   CAST(NULL AS VARCHAR) AS estacion_excel, estacion, fecha, {_MONTH} AS mes_facturacion,
-  CAST(NULL AS VARCHAR) AS regional, CAST(NULL AS VARCHAR) AS autorizacion, 'pyp' AS proveedor_deprisa, tonelaje,
+  CAST(NULL AS VARCHAR) AS regional, CAST(NULL AS VARCHAR) AS autorizacion, 'propio' AS proveedor_cliente, tonelaje,
   {HELPERS} AS numero_auxiliares, s.sector, placa, hora_inicio, hora_final, horas_no_operativas,
   CAST(ROUND({_HOURS} - horas_no_operativas, 1) AS DECIMAL(12,1)) AS horas_totales, nombre_ruta,
   clasificacion_uso_pxh, proveedor,

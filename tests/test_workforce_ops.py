@@ -60,7 +60,7 @@ def test_crew_has_one_row_per_depot_of_the_city(spark):
     cities = spark.createDataFrame([(110, "Capital"), (554, "Segunda")], "id_ciudad int, nombre string")
     depots = spark.createDataFrame([("Norte", 110), ("Sur", 110), ("Centro", 554)], "bases string, ciudad int")
     crew = W.active_crew(staff, cities, depots)
-    assert sorted((r.identificacion, r.nombre, r.base_deprisa) for r in crew.collect()) == [
+    assert sorted((r.identificacion, r.nombre, r.base) for r in crew.collect()) == [
         ("1", "Ana Diaz", "Norte"), ("1", "Ana Diaz", "Sur")]
     bosses = W.active_crew(staff, cities, depots, W.SUPERVISOR_ROLES)
     assert [r.identificacion for r in bosses.collect()] == ["3"]
@@ -81,7 +81,7 @@ def test_security_log_names_both_controllers_and_keeps_unmatched_events(spark):
     log = S.security_shift_log(entries, traffic, unlisted, people)
     got = sorted((r.entrada_id, r.tipo_registro, r.controlador_entrega, r.controlador_recibe, r.placa)
                  for r in log.collect())
-    assert got == [(10, "NO PLANILLADO", "Ana Diaz", None, "XYZ1"), (10, "TRAFICO AVANSAT", "Ana Diaz", None, None)]
+    assert got == [(10, "NO PLANILLADO", "Ana Diaz", None, "XYZ1"), (10, "TRAFICO GPS", "Ana Diaz", None, None)]
     events = spark.createDataFrame([(1, "2"), (2, "77")], "id_prueba int, controlador string")
     named = {r.id_prueba: r.controlador for r in S.safety_events(events, people).collect()}
     assert named == {1: "Luis M Gil Paz", 2: ""}
