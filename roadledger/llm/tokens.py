@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Words whose ids an encoder remembers before it starts anew.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 200_000
 # Letters whose lower case depends on their place in a word or is longer than one character.
 _CASE_BY_PLACE = re.compile("[\u03a3\u0130]")
 
