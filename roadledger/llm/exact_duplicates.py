@@ -69,11 +69,12 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     groups = digest_groups(spark, landing, state)
     result = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest", "locator"]
 
-    # Stored, so that Spark knows its size and ships no text where it can send the hits to the tasks.
-    hits_at = shared_folder(spark, "digest-hits")
-    groups.where("group_size > 1").select("digest").write.parquet(hits_at)
+    # Stored in eight bytes each, so that Spark knows their size and can mostly send them to the tasks instead of
+    # shuffling texts. A text that shares only those bytes does no harm: it is grouped by its content.
+    hits_at, hit = shared_folder(spark, "digest-hits"), F.xxhash64("digest").alias("hit")
+    groups.where("group_size > 1").select(hit).write.parquet(hits_at)
     # Grouped by content alone, so that copies are combined before they are shuffled.
-    texts = (contents.join(spark.read.parquet(hits_at), "digest", "left_semi").groupBy("content")
+    texts = (contents.withColumn("hit", hit).join(spark.read.parquet(hits_at), "hit", "left_semi").groupBy("content")
              .agg(F.min("digest").alias("digest"), F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     per_digest = Window.partitionBy("digest")
     clashing = kept(texts.withColumn("texts", F.count("*").over(per_digest)).where("texts > 1").drop("texts"))
