@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from .. import tables as T
 from ..plans import settlement as S
 from ..plans.shifts import latest_shift_versions
+from ..session import shared_path
+from ..sources import store
 from .sqlparts import HELPERS, LATEST_SHIFTS_CTE, MINUTES, PERIOD_END, PERIOD_START, VEHICLE_CODE, VEHICLE_NORM
 
 # Reference date for jobs whose rules depend on "today".
@@ -79,6 +81,18 @@ def settle_shifts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> D
     return S.settle(_ops(spark, tables_dir), T.rate_cards(spark, tables_dir), as_of)
 
 
+def settled_amounts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, table_path: str | None = None) -> DataFrame:
+    """Publish the priced shift table as a new version and return its amounts from there.
+
+    The table lies at ``table_path``, by default a new one in the shared
+    checkpoint folder."""
+    table_path = table_path or shared_path(spark, "priced-shifts")
+    store.write_version(settle_shifts(spark, tables_dir, as_of), table_path)
+    return store.read_version(spark, table_path).select(
+        "operacion_id", "fecha", "estacion", "sector", "proveedor", "total_cobro", "cobro_auxiliar",
+        "cobro_sin_auxiliar", "total_turno")
+
+
 def settle_published(spark: SparkSession, tables_dir: str, table_path: str, as_of: str = AS_OF) -> DataFrame:
     """The daily settlement over the published current shift table (written
     by ``jobs.io.publish_shift_table``) instead of the feed.
@@ -89,8 +103,6 @@ def settle_published(spark: SparkSession, tables_dir: str, table_path: str, as_o
     aggregate. This is the form to schedule on a cluster, right after the
     day's load is published.
     """
-    from ..sources import store
-
     columns = T.read_table(spark, tables_dir, T.SHIFTS).columns
     ops = store.read_version(spark, table_path).select(*columns)
     return S.settle(ops, T.rate_cards(spark, tables_dir), as_of)
