@@ -34,7 +34,7 @@ class _KnownWords(dict):
         if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
             found = self[word[:-1]] + self[word[-1]]
         else:
-            if word.isascii() and word.isalpha():  # nothing to normalise or split
+            if word.isascii() and word.isalpha() and word.islower():  # nothing to normalise or split
                 ids = [token.id for token in self.model.tokenize(word)]
             else:
                 ids = self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -56,13 +56,17 @@ class WordEncoder:
         tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = _KnownWords(tokenizer, self.dtype)
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str | None) -> bytes:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         text = text or ""
         if text.isascii() or not _CASE_BY_PLACE.search(text):
-            text = text.lower()
+            lowered = text.lower()
+            # A special token counts only as it is written.
+            if not any(token in lowered for token in self.special):
+                text = lowered
         return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
 

@@ -57,7 +57,8 @@ def test_index_gives_each_key_its_own_slot():
     assert (index.find(keys + 1) >= 0).mean() < 0.001
 
 
-TEXTS = ["Plain words, with. Stops", "THE.!! café Straße 12,5 don't", "ΣΟΦΟΣ İx é,", None, "", "a\tb c\n\nd <|endoftext|> x..", "x" * 50_000]
+TEXTS = ["Plain words, with. Stops", "THE.!! café Straße 12,5 don't", "ΣΟΦΟΣ İx é,", None, "", "a\tb c\n\nd <|endoftext|> x..", "Hello World ΑΣ The End",
+         "One <|ENDOFTEXT|> Two", "x" * 50_000]
 
 
 def test_token_files_round_trip(docs_of, tmp_path):
