@@ -27,13 +27,15 @@ _UNCLASSED = r"[a-z\x20]+"
 @dataclass(frozen=True)
 class QualityLimits:
     """Limits of the rules. Distances are Jensen-Shannon distances from 0 to 1,
-    judged only from ``guard_words`` words on, as short texts vary by chance."""
+    judged only from ``guard_words`` words on, as short texts vary by chance.
+    A text without any common word lies only about 0.30 from the mean of its
+    language, and nearly all clean texts lie within 0.28."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
     guard_words: int = 50
     max_class_distance: float = 0.30
-    max_word_distance: float = 0.45
+    max_word_distance: float = 0.28
     common_words: dict[str, tuple[str, ...]] = field(default_factory=lambda: COMMON_WORDS)
 
 

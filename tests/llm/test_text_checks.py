@@ -47,6 +47,16 @@ def test_jensen_shannon_distance_of_classes(docs_of):
     assert rows[10].class_distance == pytest.approx(expected) and rows[1].kept and not rows[10].kept
 
 
+@pytest.mark.parametrize("lang", quality_rules.COMMON_WORDS)
+def test_long_texts_without_common_words_are_left_out(docs_of, lang):
+    common = quality_rules.COMMON_WORDS[lang]
+    rare = lambda i, k: "".join(chr(97 + (i * 400 + k) // 26 ** n % 26) for n in range(3)) + "w"
+    prose = [" ".join(common[k // 5 % 15] if k % 5 == 0 else rare(i, k) for k in range(300)) for i in range(20)]
+    word_list = " ".join(rare(20, k) for k in range(300))
+    rows = {r.doc_id: r for r in quality_rules.judged(docs_of([*prose, word_list], lang=lang)).collect()}
+    assert [i for i, r in rows.items() if not r.kept] == [21] and not rows[21].base_failed
+
+
 # Addresses, numbers and credentials below are made up for the tests.
 PERSONAL = [
     "mail a@b.c_d@e.f or @x.y or a@b@c.d.e- end", "hosts 10.0.0.1, 300.1.2.3.4 and 1.2.3.4.5.6.7.8 or 0001.2.3.4",
