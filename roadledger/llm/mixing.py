@@ -16,6 +16,8 @@ _BITS = 12
 _PASSES = 4
 # Documents of mean size that are chosen by size in the end, so that a source meets its target.
 _LAST = 16
+_ANY_SIZE = (1 << 63) - 1
+_STEPS = "array<struct<low:long,high:long,largest:long>>"
 
 
 @dataclass(frozen=True)
@@ -148,17 +150,55 @@ def _fill(missing: int, documents: list[tuple[int, int]]) -> list[int]:
     return chosen
 
 
-def _closing(members: DataFrame, cuts: dict[str, tuple[int, int]]) -> dict[str, list[int]]:
-    """Draws of documents above each pattern's cut that fill the words still
-    missing, found among 32 documents for each doubling of size."""
-    left = members.join(_small(members.sparkSession, [(p, cut) for p, (cut, _) in cuts.items()], "pattern string, cut long"), "pattern")
-    some = (left.where(_top(_BITS * _PASSES) >= F.col("cut"))
+def _taken(draw: str, size: str, steps: Column) -> Column:
+    """Whether a document lies within one of ``steps``: from one cut to the next, up to a size."""
+    top = F.shiftrightunsigned(draw, 64 - _BITS * _PASSES)
+    return F.exists(steps, lambda s: (top >= s["low"]) & (top < s["high"]) & (F.col(size) <= s["largest"]))
+
+
+def _offered(members: DataFrame, steps: dict[str, list[tuple]]) -> dict[str, list[tuple[int, int]]]:
+    """(size, draw) of documents outside ``steps``, up to 32 for each doubling of size."""
+    left = members.join(_small(members.sparkSession, list(steps.items()), f"pattern string, steps {_STEPS}"), "pattern")
+    some = (left.where(~_taken("draw", "size", F.col("steps")))
             .groupBy("pattern", F.floor(F.log2("size")).alias("doubling"), F.pmod("draw", F.lit(32)).alias("part"))
             .agg(F.min(F.struct("draw", "size")).alias("one")).select("pattern", "one.draw", "one.size"))
-    offered: dict[str, list] = {}
+    offered: dict[str, list] = {pattern: [] for pattern in steps}
     for row in some.collect():
-        offered.setdefault(row["pattern"], []).append((row["size"], row["draw"]))
-    return {pattern: _fill(cuts[pattern][1], sorted(documents)) for pattern, documents in offered.items()}
+        offered[row["pattern"]].append((row["size"], row["draw"]))
+    return offered
+
+
+def _chosen(members: DataFrame, rests: dict[str, int], last: dict[str, int]) -> tuple[dict[str, list[tuple]], dict[str, list[int]]]:
+    """The steps and single draws by which each pattern's documents add up to ``rests`` words.
+
+    All but the ``last`` words are cut by draw. Where a long document stops the
+    cut so early that a choice by size can't fill the gap, it is passed over
+    and the cut goes on among documents that are short beside the gap."""
+    cuts = _cuts(members, {p: rests[p] - last[p] for p in rests})
+    steps = {p: [(0, cut, _ANY_SIZE)] for p, (cut, _) in cuts.items()}
+    gaps = {p: missing + last[p] for p, (_, missing) in cuts.items()}
+    members, open_ = members.where("size > 0"), set(rests)
+    offered = _offered(members, steps)
+    while True:
+        open_ = {p for p in open_ if sum(size for size, _ in offered[p] if size <= gaps[p]) < gaps[p]}
+        if not open_:
+            return steps, {p: _fill(gaps[p], sorted(offered[p])) for p in rests}
+        bounds = [(p, steps[p][-1][1] + 1, gaps[p] // 8) for p in open_]
+        short = (members.join(_small(members.sparkSession, bounds, "pattern string, low long, largest long"), "pattern")
+                 .where((_top(_BITS * _PASSES) >= F.col("low")) & (F.col("size") <= F.col("largest"))))
+        sums = {row["pattern"]: row for row in short.groupBy("pattern").agg(F.sum("size").alias("size"), F.avg("size").alias("mean")).collect()}
+        open_ = {p for p in open_ if p in sums and sums[p]["size"] >= gaps[p]}
+        kept_back = {p: min(gaps[p] // 2, round(_LAST * sums[p]["mean"])) for p in open_}
+        further = _cuts(short.select("pattern", "size", "draw"), {p: gaps[p] - kept_back[p] for p in open_}) if open_ else {}
+        for p, low, largest in bounds:
+            if p in further:
+                cut, missing = further[p]
+                steps[p].append((low, cut, largest))
+                if missing + kept_back[p] >= gaps[p]:  # only rows that repeat an id are left, which are drawn together
+                    open_.discard(p)
+                gaps[p] = missing + kept_back[p]
+        if further:
+            offered = _offered(members, steps)
 
 
 def mixed(docs: DataFrame, sources: Column, plan: MixPlan = MixPlan()) -> DataFrame:
@@ -192,14 +232,12 @@ def mixed(docs: DataFrame, sources: Column, plan: MixPlan = MixPlan()) -> DataFr
     uses = {p: divmod(flows[p], size) if size else (1, 0) for p, (size, _) in patterns.items()}
     # The words of the last few documents are left to a choice by size.
     last = {row["pattern"]: min(uses[row["pattern"]][1], round(_LAST * row["mean"])) for row in totals}
-    cuts = {p: (cut, missing + last[p]) for p, (cut, missing) in _cuts(members, {p: uses[p][1] - last[p] for p in uses}).items()}
-    closing = _closing(members.where("size > 0"), cuts)
-    rows = [(p, sizes[names[0]], float(targets[names[0]]), uses[p][0], cuts[p][0], closing.get(p, []))
-            for p, (_, names) in patterns.items()]
-    table = _small(spark, rows, "mix_pattern string, mix_source_size long, mix_target double, uses int, cut long, closing array<long>")
-    once_more = (F.shiftrightunsigned("mix_draw", 64 - _BITS * _PASSES) < F.col("cut")) | F.array_contains("closing", F.col("mix_draw"))
+    steps, closing = _chosen(members, {p: uses[p][1] for p in uses}, last)
+    rows = [(p, sizes[names[0]], float(targets[names[0]]), uses[p][0], steps[p], closing[p]) for p, (_, names) in patterns.items()]
+    table = _small(spark, rows, f"mix_pattern string, mix_source_size long, mix_target double, uses int, steps {_STEPS}, closing array<long>")
+    once_more = _taken("mix_draw", "mix_size", F.col("steps")) | F.array_contains("closing", F.col("mix_draw"))
     return (marked.join(table, "mix_pattern").withColumn("mix_copies", F.col("uses") + once_more.cast("int"))
-            .drop("uses", "cut", "closing", "mix_draw"))
+            .drop("uses", "steps", "closing", "mix_draw"))
 
 
 def repeated(docs: DataFrame, sources: Column, plan: MixPlan = MixPlan()) -> DataFrame:

@@ -34,6 +34,14 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
     assert mixing.repeated(docs, F.array("source")).count() == sum(c for *_, c in first.values())
 
 
+def test_a_long_document_does_not_keep_a_source_from_its_target(docs_of):
+    docs = docs_of(["word " * 100] * 5000 + ["word " * 150_000])
+    for seed in range(6):
+        plan = mixing.MixPlan(weights=(1,), share=0.5, seed=seed)
+        taken = mixing.mixed(docs, F.array("source"), plan).agg(F.sum(F.col("mix_size") * F.col("mix_copies")), F.max("mix_target")).first()
+        assert abs(taken[0] - taken[1]) <= 100
+
+
 def test_every_token_has_one_place(docs_of):
     texts = ["w " * (i * 131 % 700) for i in range(300)] + ["long " * 20_000, None]
     rows = packing.packed_sequences(docs_of(texts)).collect()
