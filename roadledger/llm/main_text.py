@@ -28,11 +28,22 @@ _EMPTY = frozenset(("br", "hr"))
 _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"},
          "th": {"td", "th", "p"}}
 _ASIDE = frozenset("head title nav footer aside form menu dialog fieldset legend".split())
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?|"
-    r"header|masthead|footer|sidebar|widget|related|recommended|share|social|comments?|replies|respond|disqus|login|signup|"
-    r"subscribe|newsletter|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+_ASIDE_WORDS = (r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?|footer|"
+                r"sidebar|widget|related|recommended|share|social|comments?|replies|respond|disqus|login|signup|subscribe|newsletter|"
+                r"search|complementary|contentinfo")
+
+
+def _names_of(words: str) -> re.Pattern:
+    """Finds a whole name that consists of ``words`` alone, such as cookie-notice but not has-sidebar."""
+    return re.compile(rf"(?:^|\s)(?:{words})(?:[_-]+(?:{words}))*(?:$|\s)", re.I)
+
+
+_ASIDE_NAMES = _names_of(_ASIDE_WORDS + "|header|masthead")
+# Inside an article a header holds its headline.
+_ASIDE_NAMES_IN_MAIN = _names_of(_ASIDE_WORDS)
 _MAIN = ("article", "main")
+# Their names tell of the page as a whole.
+_WHOLE = frozenset(("html", "body", *_MAIN))
 _DEEPEST = 100
 
 Tree = tuple  # (label, children)
@@ -44,7 +55,9 @@ class _Node:
     def __init__(self, label: str, tag: str, parent: _Node | None, slot: int):
         self.label, self.tag, self.children, self.slot = label, tag, [], slot
         self.main = tag in _MAIN or parent is not None and parent.main
-        beside = tag in _ASIDE or tag == "header" and not self.main or bool(_ASIDE_NAMES.search(label.partition(" ")[2]))
+        names = _ASIDE_NAMES_IN_MAIN if self.main else _ASIDE_NAMES
+        beside = (tag in _ASIDE or tag == "header" and not self.main
+                  or tag not in _WHOLE and bool(names.search(label.partition(" ")[2])))
         self.aside = beside or parent is not None and parent.aside
 
     def tree(self) -> Tree:
@@ -152,6 +165,13 @@ def _align_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch[["host", "shape"]].assign(places=found)
 
 
+def page_copies(parsed: DataFrame) -> DataFrame:
+    """Rows whose blocks are those of an earlier row of the host: they don't tell a template from an article."""
+    page = ["host", "shape", "content"]
+    repeated = parsed.groupBy(page).agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return parsed.select("row", *page).join(repeated, page).where("row > first").select("row")
+
+
 def template_texts(parsed: DataFrame, constant_share: float, least_pages: int) -> DataFrame:
     """(host, shape, constant): hashes of the blocks that belong to a host's
     template, for each shape of its pages.
@@ -175,12 +195,13 @@ def template_texts(parsed: DataFrame, constant_share: float, least_pages: int) -
             .groupBy("host", "shape").agg(F.collect_set(F.xxhash64("block.slot", "text")).alias("constant")))
 
 
-def main_text(pages: DataFrame, constant_share: float = 0.9, least_pages: int = 20) -> DataFrame:
+def main_text(pages: DataFrame, constant_share: float = 0.9, least_pages: int = 2) -> DataFrame:
     """One row (page_id, url, text) for each row of ``pages`` (page_id, url, html).
 
     ``text`` holds the blocks of the article, or of the whole page if it marks
     none, one to a line and with single spaces, without what lies beside the
-    content and without the template of the page's host (see template_texts).
+    content and without the template of the page's host (see template_texts),
+    which is induced from ``least_pages`` differing pages on.
     Null and empty pages have an empty text; pages without a url form one
     host. Repeated rows are kept, and other columns are ignored.
     """
@@ -189,10 +210,14 @@ def main_text(pages: DataFrame, constant_share: float = 0.9, least_pages: int =
     parsed = pages.select("page_id", "url", "html").mapInPandas(
         _parse_pages, "page_id long, url string, tree string, slots array<int>, texts array<string>")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
-    parsed.withColumns({"host": host, "shape": F.xxhash64("tree")}).write.parquet(parsed_at)
+    parsed.withColumns({"host": host, "shape": F.xxhash64("tree"), "content": F.xxhash64("slots", "texts"),
+                        "row": F.monotonically_increasing_id()}).write.parquet(parsed_at)
     parsed = spark.read.parquet(parsed_at)
-    # Stored, so that Spark knows its size before it chooses the join.
-    template_texts(parsed, constant_share, least_pages).write.parquet(template_at)
+    # Both are stored, so that Spark knows their size before it chooses the join.
+    copies_at = shared_folder(spark, "page-copies")
+    page_copies(parsed).write.parquet(copies_at)
+    differing = parsed.join(spark.read.parquet(copies_at), "row", "left_anti")
+    template_texts(differing, constant_share, least_pages).write.parquet(template_at)
     blocks = F.filter(F.arrays_zip("slots", "texts"), lambda b: ~F.coalesce(
         F.array_contains("constant", F.xxhash64(b["slots"], F.xxhash64(b["texts"]))), F.lit(False)))
     return (parsed.select("page_id", "url", "host", "shape", "slots", "texts")

@@ -92,6 +92,22 @@ def test_main_text_leaves_out_what_lies_beside_it_and_the_template(spark):
     assert (found[100], found[101], found[102]) == ("", "", "only\ntext é")
 
 
+def test_names_of_the_whole_page_do_not_hide_its_article(spark):
+    page = ("<html class='search'><body class='has-sidebar social'><div class='sidebar'>beside</div><article class='comments-open comments'>"
+            "<div class='entry-header'><h1>Headline</h1></div><div class='header'><h2>Second</h2></div><p>Text</p><div class='comments'>reader</div>")
+    found = main_text.main_text(spark.createDataFrame([(1, "https://a.example.com/", page)], "page_id long, url string, html string"))
+    assert found.first().text == "Headline\nSecond\nText"
+
+
+def test_two_differing_pages_show_a_template(spark):
+    page = "<body><div><p>Follow us every day</p></div><div><h1>Title {0}</h1><p>Text {0}</p></div>"
+    rows = [(i, f"https://a.example.com/{i}", page.format(i)) for i in (1, 2)]
+    rows += [(i, "https://b.example.com/", page.format(3)) for i in (3, 4)]
+    found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    same = "Follow us every day\nTitle 3\nText 3"
+    assert found == {1: "Title 1\nText 1", 2: "Title 2\nText 2", 3: same, 4: same}
+
+
 def test_tree_matching_finds_the_most_common_nodes_in_order():
     leaf = lambda name: (name, ())
     left = ("body", (leaf("h1"), ("div", (leaf("p"), leaf("ul"))), leaf("hr")))
