@@ -1,4 +1,4 @@
-"""Secrets in texts, told from copied examples by how many owners share them."""
+"""Secrets in texts, told from copied examples by how many repositories and owners share them."""
 
 from __future__ import annotations
 
@@ -35,10 +35,10 @@ def _matches(text: Column, kind: str) -> Column:
 def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     """A row for each candidate with its place in the text."""
     every = F.concat(*(_matches(F.col("text"), kind) for kind in _ORDER))
-    found = docs.select("row", F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.explode(every).alias("m"))
+    found = docs.select("row", "content", F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.explode(every).alias("m"))
     so_far = Window.partitionBy("row", "m.kind").orderBy("m.i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("m.gap") + F.col("m.length")).over(so_far)
-    placed = found.select("row", "repository", "owner", "m.kind", (end - F.col("m.length")).alias("start"), end.alias("end"),
+    placed = found.select("row", "content", "repository", "owner", "m.kind", (end - F.col("m.length")).alias("start"), end.alias("end"),
                           "m.secret")
     least = F.element_at(F.array(*(F.lit((PATTERNS | {KEY: _KEY})[kind][2]) for kind in _ORDER)), F.col("kind") + 1)
     mixed = F.col("secret").rlike("[0-9]") & F.col("secret").rlike("[a-z]") & F.col("secret").rlike("[A-Z]")
@@ -47,29 +47,37 @@ def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
 
 
 def owner_counts(candidates: DataFrame) -> DataFrame:
-    """(secret, repositories, owners) for each secret's hash. Repeated uses are
-    reduced before each shuffle, so an example that is copied everywhere costs
-    one row for each task, repository and owner."""
+    """(secret, repositories, owners, origins) for each secret's hash; origins
+    are the owners when copies of one text count for a single owner. Repeated
+    uses are reduced before each shuffle, so an example that is copied
+    everywhere costs one row for each task, repository and owner."""
+    origins = (candidates.groupBy("secret", "content").agg(F.min("owner").alias("owner"))
+               .groupBy("secret", "owner").agg(F.lit(1).alias("one")).groupBy("secret").agg(F.count("*").alias("origins")))
     return (candidates.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
             .groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
-            .groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")))
+            .groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")).join(origins, "secret"))
 
 
-def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 1) -> DataFrame:
+def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 1,
+                 max_repositories: int = 10) -> DataFrame:
     """One row (doc_id, spans) for each row of ``docs``; spans are (start, kind,
     end, live, repositories, owners) in code points, end exclusive, by start and kind.
 
     Every candidate's hash is counted over the distinct repositories and
-    owners of the corpus. One that at most ``max_owners`` owners have is live;
-    others are examples that were copied around. Spans of PATTERNS always
+    owners of the corpus. One that at most ``max_repositories`` repositories
+    and ``max_owners`` owners have is live; others are examples that were
+    copied around. A whole text that was copied to other owners still counts
+    for one. Spans of PATTERNS always
     stay; a random-looking word outside them is added only if live. Null and
     empty texts have none; a null repository or owner counts as one of its own.
     Rows that repeat a doc_id are searched one by one; other columns are ignored.
     """
     columns = list(dict.fromkeys(["doc_id", repository, owner]))
-    numbered = docs.select(*columns, F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
+    numbered = docs.select(*columns, F.coalesce("text", F.lit("")).alias("text"),
+                           F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("row"))
     found = kept(_candidates(numbered, repository, owner))
-    judged = found.join(owner_counts(found), "secret").withColumn("live", F.col("owners") <= max_owners)
+    judged = found.join(owner_counts(found), "secret").withColumn(
+        "live", (F.col("origins") <= max_owners) & (F.col("repositories") <= max_repositories))
     by_place = Window.partitionBy("row").orderBy("start", "kind")
     pattern = F.col("kind") < len(PATTERNS)
     before = F.max(F.when(pattern, F.col("end"))).over(by_place.rowsBetween(Window.unboundedPreceding, -1))

@@ -90,6 +90,15 @@ def test_repeated_mentions_are_labelled_alike(docs_of):
     assert linked == ["5557209"]
 
 
+def test_live_secrets_by_repositories_and_owners(spark):
+    example, real = "Hw52mRe8XtBv30LsKd9P", "Jc74pNq1ZuFy69WgTa2E"
+    rows = [(i, f"example {i} has {example}", "en", "one", 0) for i in range(50)]
+    rows += [(100 + i, f"our own {real}", "en", owner, 0) for i, owner in enumerate(("one", "two"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: [(s.live, s.repositories, s.owners) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
+    assert found == {i: [] for i in range(50)} | {100: [(True, 2, 2)], 101: [(True, 2, 2)]}
+
+
 def test_secrets(docs_of, spark):
     own, shared = "Zk39dLq0PwXv72HbTn5R", "Qm81sKe4YtGu60JcVo7W"
     texts = [f'token = "0123456789abcdef0123" and {own}', f"API_KEY: {'x' * 12} {shared}", f"{shared} AKIA{'Q' * 14} café password=short",
