@@ -148,8 +148,8 @@ def _label(shape_weights: dict[str, float], model: LabelModel):
             for spans, starts, ends, keys, shapes, matched in zip(*(batch[c] for c in batch.columns[1:])):
                 spans = [dict(span) | {"matched": True} for span in spans]
                 matched = np.array(matched, bool)
-                if matched.any() and not matched.all():
-                    weights = np.where(matched, model.match_weight, [shape_weights.get(s, 0.0) for s in shapes])
+                weights = np.where(matched, model.match_weight, [shape_weights.get(s, 0.0) for s in shapes])
+                if not matched.all() and (weights > 0).any():  # without a positive weight no label can turn positive
                     odds = consistent_labels(weights, list(keys), model)
                     spans += [{"kind": LINKED, "start": starts[i], "end": ends[i], "matched": False}
                               for i in np.flatnonzero((odds > 0) & ~matched) if len(keys[i]) >= _TELLING]

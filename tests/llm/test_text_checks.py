@@ -90,6 +90,12 @@ def test_repeated_mentions_are_labelled_alike(docs_of):
     assert linked == ["5557209"]
 
 
+def test_an_address_is_labelled_where_no_pattern_matched(docs_of):
+    texts = ["write to info@müller.de today"] + [f"write to anna@firm{chr(97 + i)}.de today" for i in range(20)]
+    first = next(r for r in personal_data.personal_data(docs_of(texts)).collect() if r.doc_id == 1)
+    assert [(s.kind, texts[0][s.start:s.end]) for s in first.spans] == [(personal_data.LINKED, "info@müller.de")]
+
+
 def test_live_secrets_by_repositories_and_owners(spark):
     example, real = "Hw52mRe8XtBv30LsKd9P", "Jc74pNq1ZuFy69WgTa2E"
     rows = [(i, f"example {i} has {example}", "en", "one", 0) for i in range(50)]
