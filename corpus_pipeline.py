@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.common import read_table, shared_folder
@@ -12,26 +14,51 @@ from roadledger.llm.packing import packed_sequences
 from roadledger.llm.quality_rules import judged
 from roadledger.llm.simhash import near_duplicates
 
+ROW = "corpus_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs`` with a number of its own for each row, as ids may be missing or repeated."""
+    path = shared_folder(spark, "numbered-documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The documents with their row number as doc_id, so that decisions name rows."""
+    return numbered.withColumn("doc_id", F.col(ROW))
+
+
+def _chosen(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose row number is among ``rows``."""
+    return numbered.join(rows, ROW, "left_semi").drop(ROW)
+
 
-def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among ``decisions``; null counts as an id."""
-    ids = decisions.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(F.col("chosen_id")), "left_semi")
+def _one_of_each(numbered: DataFrame, groups: DataFrame, best: Callable[[Column], Column], *order: Column) -> DataFrame:
+    """The row number of the ``best`` document by ``order`` in each group of ``groups`` (doc_id, group);
+    equal ids are told apart by their row numbers."""
+    ranked = numbered.select(ROW, "doc_id").join(groups.withColumnRenamed("doc_id", ROW), ROW)
+    return ranked.groupBy("group").agg(best(F.struct(*order, ROW)).alias("best")).select(f"best.{ROW}")
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return _chosen(docs, judged(docs).where("kept"))
+    numbered = _numbered(spark, docs)
+    return _chosen(numbered, judged(_by_row(numbered)).where("kept").select(F.col("doc_id").alias(ROW)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _chosen(docs, exact_duplicates(docs).where("kept"))
+    """One document of each group of equal texts, that with the largest doc_id."""
+    numbered = _numbered(spark, docs)
+    groups = exact_duplicates(_by_row(numbered)).select("doc_id", F.col("keep_id").alias("group"))
+    return _chosen(numbered, _one_of_each(numbered, groups, F.max, F.col("doc_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest doc_id."""
-    return _chosen(docs, near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One document of each group of near-duplicates, that with the smallest doc_id; a missing id comes last."""
+    numbered = _numbered(spark, docs)
+    groups = near_duplicates(_by_row(numbered)).select("doc_id", F.col("component_id").alias("group"))
+    return _chosen(numbered, _one_of_each(numbered, groups, F.min, F.col("doc_id").isNull(), F.col("doc_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
