@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,3 +47,16 @@ def ascii_lower(texts: pd.Series) -> pd.Series:
 
 def utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark removes the shuffle files of each query when it
+    ends, so that steps which store their results don't add up on disk."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
