@@ -94,7 +94,7 @@ def _probes(block: int, buckets: int):
 def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(place, hits): the rolling blocks that equal an indexed block elsewhere.
     Rows come by bucket, those of the index first."""
-    bucket, index, every, recurring = None, [], None, None
+    bucket, index, every, uses = None, [], None, None
     for batch in batches:
         for at in range(batch.num_rows):
             now, kind = batch["bucket"][at].as_py(), batch["kind"][at].as_py()
@@ -105,9 +105,12 @@ def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 index.append(hashes)
                 continue
             if every is None:
-                every, n = np.unique(np.concatenate([*index, hashes[:0]]), return_counts=True)
-                recurring, index = every[n > 1], []
-            hit = np.isin(hashes, recurring if kind == ALIGNED else every)
+                every, uses = np.unique(np.concatenate(index or [hashes[:0]]), return_counts=True)
+                index = []
+            if not len(every):
+                continue
+            found = np.minimum(np.searchsorted(every, hashes), len(every) - 1)
+            hit = (every[found] == hashes) & (uses[found] > (kind == ALIGNED))
             if hit.any():
                 places, hashes = batch["places"][at].values.to_numpy()[hit], hashes[hit]
                 starts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
