@@ -126,19 +126,24 @@ def _windows(words: list[bytes], hits: np.ndarray, window: int) -> tuple[np.ndar
     count = max(0, len(words) - window + 1)
     reach = len(blocks) - count + 1
     starts = np.flatnonzero(seen[reach:reach + count] > seen[:count])
-    whole = _joined_hashes(hashes, window)[starts]
-    return starts, whole.view(np.int64), _short(_joined_hashes(hashes, window, seed=_SEEDS[1])[starts])
+    whole, check = (_joined_hashes(blocks, 2, window // 2, seed)[starts] for seed in _SEEDS)
+    return starts, whole.view(np.int64), _short(check)
 
 
 def _extended(window: int):
     """Rows (window, check, place) for every different window around the hits of a document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            windows, checks, places = [], [], []
             for place, text, hits in zip(batch["place"].to_pylist(), batch["text"], batch["hits"]):
                 _, whole, check = _windows(text.as_py().split(), hits.values.to_numpy(), window)
                 whole, first = np.unique(whole, return_index=True)
-                yield pa.record_batch({"window": pa.array(whole), "check": pa.array(check[first]),
-                                       "place": pa.array(np.full(len(whole), place, np.int64))})
+                windows.append(whole)
+                checks.append(check[first])
+                places.append(np.full(len(whole), place, np.int64))
+            if windows:
+                yield pa.record_batch({"window": pa.array(np.concatenate(windows)), "check": pa.array(np.concatenate(checks)),
+                                       "place": pa.array(np.concatenate(places))})
 
     return run
 
