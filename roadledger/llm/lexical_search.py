@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -226,13 +227,10 @@ def search(docs: DataFrame, signed: DataFrame, queries: DataFrame, top: int = 10
     numbered = queries.select("item_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     found_at = shared_folder(spark, "search-results")
     schema = f"item_id {queries.schema['item_id'].dataType.simpleString()}, rank int, doc_id long, score long"
-    blocks: dict[int, list] = defaultdict(list)
-    for i, row in enumerate(numbered.toLocalIterator()):
-        blocks[i // _BLOCK_QUERIES].append((i, row["item_id"], Counter(terms(row["text"]))))
-        if len(blocks[i // _BLOCK_QUERIES]) == _BLOCK_QUERIES:
-            _search_block(docs, signed, blocks.pop(i // _BLOCK_QUERIES), Corpus(*size), top, schema).write.mode("append").parquet(found_at)
-    for rest in blocks.values():
-        _search_block(docs, signed, rest, Corpus(*size), top, schema).write.mode("append").parquet(found_at)
+    spark.createDataFrame([], schema).write.parquet(found_at)
+    arriving = ((i, row["item_id"], Counter(terms(row["text"]))) for i, row in enumerate(numbered.toLocalIterator()))
+    while block := list(islice(arriving, _BLOCK_QUERIES)):
+        _search_block(docs, signed, block, Corpus(*size), top, schema).write.mode("append").parquet(found_at)
     return spark.read.schema(schema).parquet(found_at)
 
 
