@@ -40,6 +40,13 @@ def list_versions(spark: SparkSession, table_path: str, published_only: bool = T
     return sorted(out)
 
 
+def partitions(spark: SparkSession, path: str, column: str) -> set[int]:
+    """The values of an integer partition column below a written folder."""
+    fs, root, _ = _fs(spark, path)
+    names = (status.getPath().getName() for status in fs.listStatus(root))
+    return {int(name.split("=")[1]) for name in names if name.startswith(f"{column}=")}
+
+
 def version_path(table_path: str, version: int) -> str:
     return f"{table_path.rstrip('/')}/version={version:012d}"
 

@@ -1,168 +1,150 @@
 """Incremental loads of the shift feed with Structured Streaming.
 
-Landed feed files are read as a stream. A keyed stateful step keeps, per
-shift, the row that currently wins (latest load; a closed row wins a tie),
-so a late or replayed row that does not beat the stored one changes
-nothing, and a restart resumes from the checkpoint without loss or repeat.
-Accepted changes are written per micro-batch to a change log together with
-one audit row per changed field; each epoch writes only its own folder, so
-a replayed epoch rewrites the same files. The current table is the latest
-row per shift over the change log, equal to the batch result.
+Landed feed files are read as a stream. The shift table is stored in parts by
+a hash of the shift id; a batch reads and rewrites only the parts in which a
+shift really changes. A row that is older than the stored one, or equal to
+it, changes nothing, so files may land in any order and more than once. Each
+batch publishes the changed parts, their audit rows and the new prices
+together, so a batch that is repeated after a failure finds its work done.
+
+Prices depend on more than a shift's own row: a monthly fee is spread over
+the active days of its sector and billing period. A batch therefore also
+prices again the groups that its shifts have joined or left, and a run first
+prices the periods that have ended since the last one.
 """
 
 from __future__ import annotations
 
-import decimal
-import math
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ..plans.shifts import latest_shift_versions
 from ..functions import dates
+from ..operators.audit import AUDIT_COLUMNS, as_text
+from ..operators.ranking import latest_per_key
 from ..plans import settlement as S
+from ..plans.shifts import KEY, latest_shift_versions
+from ..sources.tableset import PART, Load, TableSet, part_of
 
 AUDITED_FIELDS = ("placa", "sector", "estacion", "hora_inicio", "hora_final", "km_final", "total_cobro",
                   "cobro_auxiliar", "cobro_sin_auxiliar", "total_turno")
+CURRENT, AUDIT, PRICED, PRICED_UNTIL = "turnos", "auditoria", "liquidados", "liquidado_hasta"
+# The load that priced a shift; the latest counts.
+LOAD = "carga"
+PARTS = 64
 
 
-def _clean(v):
-    """A pandas cell as a plain Python value (NaN/NaT as None, NumPy scalars unwrapped)."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (str, bytes, decimal.Decimal)):
-        v = v.item()
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
-
-
-def _desc_key(v):
-    """Sort key where NULL ranks below every value (descending order, NULLs last)."""
-    return (v is not None, v if v is not None else 0)
-
-
-def row_rank(row: dict) -> tuple:
-    """The latest-version order of a feed row as a tuple: greater wins (as in latest_shift_versions)."""
-    return (row["cargado_en"], row["hora_final"] is not None, _desc_key(row["hora_final"]))
-
-
-def _merge_function(columns: list[str], int_columns: set[str], out_columns: list[str]):
-    def merge(key, batches, state):
-        current = dict(zip(columns, state.get)) if state.exists else None
-        best = current
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                row = {c: _clean(rec.get(c)) for c in columns}
-                row.update({c: int(row[c]) for c in int_columns if row.get(c) is not None})
-                if best is None or row_rank(row) > row_rank(best):
-                    best = row
-        if best is None or (current is not None and row_rank(best) <= row_rank(current)):
-            return
-        state.update(tuple(best[c] for c in columns))
-        out = dict(best)
-        out["__had_previous"] = current is not None
-        for f in AUDITED_FIELDS:
-            out[f"__prev_{f}"] = current.get(f) if current is not None else None
-        frame = pd.DataFrame([out])[out_columns]
-        for c in int_columns:
-            if c in frame:
-                frame[c] = frame[c].astype("Int64")
-        yield frame
-    return merge
-
-
-def change_schema(schema: StructType) -> StructType:
-    fields = list(schema.fields) + [StructField("__had_previous", BooleanType())]
-    by_name = {f.name: f for f in schema.fields}
-    fields += [StructField(f"__prev_{f}", by_name[f].dataType) for f in AUDITED_FIELDS if f in by_name]
-    return StructType(fields)
-
-
-def accepted_changes(stream: DataFrame) -> DataFrame:
-    """Per shift, the rows that beat the stored current row, with the replaced values."""
-    schema = stream.schema
-    ints = {f.name for f in schema.fields if f.dataType.typeName() in ("integer", "long", "short", "byte")}
-    return stream.groupBy("operacion_id").applyInPandasWithState(
-        _merge_function([f.name for f in schema.fields], ints, change_schema(schema).names), change_schema(schema),
-        schema, "append",
-        GroupStateTimeout.NoTimeout)
+def _rank(row: str) -> Column:
+    """The order in which rows of a shift replace each other, as in latest_shift_versions."""
+    end = F.col(f"{row}.hora_final")
+    return F.struct(F.col(f"{row}.cargado_en"), end.isNotNull(), F.coalesce(end, F.lit(0)))
 
 
-def audit_rows(changes: DataFrame, actor: str = "etl", table: str = "operaciones") -> DataFrame:
-    """One audit row per changed field of each accepted change (inserts: each non-NULL field)."""
-    entries = []
-    for f in AUDITED_FIELDS:
-        new, old = F.col(f).cast("string"), F.col(f"__prev_{f}").cast("string")
-        keep = F.when(F.col("__had_previous"), ~new.eqNullSafe(old)).otherwise(new.isNotNull())
-        entries.append(F.when(keep, F.struct(F.lit(f).alias("campo_afectado"),
-                                             F.when(F.col("__had_previous"), old).alias("valor_anterior"),
-                                             new.alias("valor_nuevo"))))
-    return (changes.select(F.col("operacion_id").cast("string").alias("registro_id"),
-                           F.when(F.col("__had_previous"), F.lit("UPDATE")).otherwise(F.lit("INSERT")).alias("evento"),
-                           F.col("cargado_en").alias("fecha"), F.array_compact(F.array(*entries)).alias("__e"))
-            .select(F.lit(actor).alias("usuario"), "evento", F.lit(table).alias("tabla_afectada"), "registro_id",
-                    F.inline("__e"), "fecha"))
-
-
-def _epoch_sink(out_path: str, settle_cards: dict | None = None, as_of=None):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        changes = batch.persist()
-        try:
-            rows = changes.select(*[c for c in changes.columns if not c.startswith("__")])
-            rows.write.mode("overwrite").parquet(f"{out_path}/changes/epoch={epoch_id:09d}")
-            audit_rows(changes).write.mode("overwrite").parquet(f"{out_path}/audit/epoch={epoch_id:09d}")
-            if settle_cards is not None:
-                _settle_epoch(batch.sparkSession, out_path, rows, settle_cards, as_of, epoch_id)
-        finally:
-            changes.unpersist()
-    return write
-
-
-def _settle_epoch(spark, out_path, changed: DataFrame, cards: dict, as_of, epoch_id: int) -> None:
-    """Re-settle the changed shifts and every shift of a monthly period a change touches.
-
-    Only whole affected (sector, billing period) groups are re-read from the
-    current table, because a monthly share depends on the whole period.
-    """
-    current = current_table(spark, out_path)
-    touched = changed.select(F.col("sector").alias("__ts"), dates.period_start("fecha").alias("__tps")).distinct()
-    scope = (current.withColumn("__ps", dates.period_start("fecha"))
-             .join(touched, F.col("sector").eqNullSafe(F.col("__ts")) & (F.col("__ps") == F.col("__tps")),
-                   "left_semi").drop("__ps"))
-    priced = S.settle(scope, cards, as_of)
-    priced.write.mode("overwrite").parquet(f"{out_path}/priced/epoch={epoch_id:09d}")
+def accepted_changes(batch: DataFrame, load: Load) -> DataFrame:
+    """(parte, antes, despues): the shifts of a batch that beat their stored
+    row, with that row, or null for new shifts. Stored once and read by all that follows."""
+    arrived = latest_shift_versions(batch)
+    arrived = arrived.select(part_of([KEY], PARTS).alias(PART), F.struct(*arrived.columns).alias("despues")).checkpoint()
+    touched = [row[0] for row in arrived.select(PART).distinct().collect()]
+    stored = load.read(CURRENT, batch.schema, touched)
+    both = arrived.join(stored.select(F.struct(*stored.columns).alias("antes")),
+                        F.col(f"antes.{KEY}") == F.col(f"despues.{KEY}"), "left")
+    return both.where(F.col("antes").isNull() | (_rank("despues") > _rank("antes"))).checkpoint()
 
 
-def start_shift_stream(spark: SparkSession, landing_path: str, out_path: str, checkpoint_path: str, schema,
-                       files_per_batch: int = 1, settle_cards: dict | None = None, as_of=None):
+def audit_rows(changes: DataFrame, actor: str = "etl", table: str = "operaciones") -> DataFrame:
+    """One audit row per changed field of each accepted change, and per non-null field of a new shift."""
+    types = {f.name: f.dataType.simpleString() for f in changes.schema["despues"].dataType}
+    entries = []
+    for name in AUDITED_FIELDS:
+        old, new = (as_text(F.col(f"{row}.{name}"), types[name]) for row in ("antes", "despues"))
+        entries.append(F.when(~new.eqNullSafe(old), F.struct(
+            F.lit(name).alias("campo_afectado"), old.alias("valor_anterior"), new.alias("valor_nuevo"))))
+    return changes.select(
+        F.lit(actor).alias("usuario"), F.when(F.col("antes").isNull(), "INSERT").otherwise("UPDATE").alias("evento"),
+        F.lit(table).alias("tabla_afectada"), F.col(f"despues.{KEY}").cast("string").alias("registro_id"),
+        F.inline(F.array_compact(F.array(*entries))), F.col("despues.cargado_en").alias("fecha"))
+
+
+def _merge(changes: DataFrame, load: Load, schema: StructType) -> None:
+    """Rewrite the parts of the shift table that hold changed shifts."""
+    parts = [row[0] for row in changes.select(PART).distinct().collect()]
+    new = changes.select(PART, "despues.*")
+    same = load.read(CURRENT, schema, parts).join(new.select(KEY), KEY, "left_anti")
+    load.replace(CURRENT, same.withColumn(PART, part_of([KEY], PARTS)).unionByName(new), parts)
+    load.add(AUDIT, audit_rows(changes))
+
+
+def _groups(rows: DataFrame, pay_methods: DataFrame) -> DataFrame:
+    """The monthly-fee groups (sector, periodo) of ``rows`` (sector, fecha)."""
+    monthly = pay_methods.where(F.col("metodo_pago") == S.DEFAULT.method_monthly).select("sector").distinct()
+    return rows.select("sector", dates.period_start("fecha").alias("periodo")).distinct().join(monthly, "sector", "left_semi")
+
+
+def _price(load: Load, schema: StructType, groups: DataFrame, changed: DataFrame, cards: dict, as_of) -> None:
+    """Price all shifts of the given monthly groups and the ``changed`` ones (operacion_id)."""
+    shifts = load.read(CURRENT, schema).withColumn("periodo", dates.period_start("fecha"))
+    scope = (shifts.join(groups.withColumn("en_grupo", F.lit(True)), ["sector", "periodo"], "left")
+             .join(changed.withColumn("cambiado", F.lit(True)), KEY, "left")
+             .where(F.col("en_grupo") | F.col("cambiado")).select(*schema.names))
+    load.add(PRICED, S.settle(scope, cards, as_of).withColumn(LOAD, F.lit(load.version + 1).cast("long")))
+
+
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, cards: dict | None = None, as_of=None) -> None:
+    """Merge a batch of feed rows into the stored tables; with ``cards``, price what it changes."""
+    load = TableSet(spark, table_path).begin()
+    changes = accepted_changes(batch, load)
+    if changes.isEmpty():
+        return
+    _merge(changes, load, batch.schema)
+    if cards is not None:
+        left = changes.where("antes IS NOT NULL").select("antes.sector", "antes.fecha")
+        joined = changes.select("despues.sector", "despues.fecha")
+        _price(load, batch.schema, _groups(left.union(joined), cards["pay_methods"]), changes.select(f"despues.{KEY}"), cards, as_of)
+    load.publish()
+
+
+def price_ended_periods(spark: SparkSession, table_path: str, schema: StructType, cards: dict, as_of) -> None:
+    """Price the monthly groups whose billing period has ended since the last
+    call, whether or not new rows have arrived, and note the date."""
+    load = TableSet(spark, table_path).begin()
+    until = load.read(PRICED_UNTIL, "fecha date").agg(F.max("fecha")).first()[0]
+    as_of = S.as_of_date(as_of)
+    if until is not None and until >= as_of:
+        return
+    if until is not None:
+        end = dates.period_end("fecha")
+        ended = load.read(CURRENT, schema).where((end >= F.lit(until)) & (end < F.lit(as_of)))
+        _price(load, schema, _groups(ended, cards["pay_methods"]), ended.select(KEY).limit(0), cards, as_of)
+    load.replace_all(PRICED_UNTIL, spark.createDataFrame([(as_of,)], "fecha date"))
+    load.publish()
+
+
+def start_shift_stream(spark: SparkSession, landing_path: str, table_path: str, checkpoint_path: str, schema: StructType,
+                       files_per_batch: int = 1000, cards: dict | None = None, as_of=None):
     """Start the merge stream over the landed feed files and return the query.
 
-    The stream processes what has landed (``availableNow``) and stops; run
-    it again after more files land, or restart it after a failure, with the
-    same checkpoint folder.
+    The stream processes what has landed and stops; run it again after more
+    files land, or after a failure, with the same folders.
     """
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_path))
-    return (accepted_changes(stream).writeStream
-            .foreachBatch(_epoch_sink(out_path, settle_cards, as_of))
-            .option("checkpointLocation", checkpoint_path)
-            .trigger(availableNow=True)
-            .start())
+    if cards is not None:
+        price_ended_periods(spark, table_path, schema, cards, as_of)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_path)
+    return (stream.writeStream.foreachBatch(lambda batch, _: merge_batch(batch.sparkSession, table_path, batch, cards, as_of))
+            .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+
+
+def current_table(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The merged shift table, one row per shift."""
+    return TableSet(spark, table_path).read(CURRENT, schema)
 
 
-def current_table(spark: SparkSession, out_path: str) -> DataFrame:
-    """The merged shift table: latest accepted row per shift over the change log."""
-    return latest_shift_versions(spark.read.parquet(f"{out_path}/changes").drop("epoch"))
+def current_priced(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The settled shift table: each shift as it was priced last."""
+    priced = TableSet(spark, table_path).read(PRICED, StructType([*schema.fields, StructField(LOAD, LongType())]))
+    return latest_per_key(priced, KEY, [F.col(LOAD).desc()]).drop(LOAD)
 
 
-def current_priced(spark: SparkSession, out_path: str) -> DataFrame:
-    """The settled shift table: per shift, its row from the latest epoch that priced it."""
-    priced = spark.read.parquet(f"{out_path}/priced")
-    from ..operators.ranking import latest_per_key
-    return latest_per_key(priced, "operacion_id", [F.col("epoch").desc()]).drop("epoch")
+def audit_log(spark: SparkSession, table_path: str) -> DataFrame:
+    """The changed fields of all loads."""
+    return TableSet(spark, table_path).read(AUDIT, ", ".join(f"{c} string" for c in AUDIT_COLUMNS) + ", fecha timestamp_ntz")

@@ -20,6 +20,10 @@ COMPANY_PARAMS = "company_params"
 MANIFESTS = "manifests"
 VEHICLE_FEED = "vehicle_feed"
 FLEET_DOCS = "fleet_docs"
+REGISTRY = "registry"
+DIMENSIONS = "dimensions"
+OFFICE_FORMS = "office_forms"
+API_PAGES = "api_pages"
 
 RATE_CARDS = (HOURLY_RATES, PIECE_RATES, PAY_METHODS, FREIGHT_RATES,
               PRODUCTIVITY_BANDS, DELIVERY_RATES, MONTHLY_RATES, COMPANY_PARAMS)
