@@ -50,7 +50,7 @@ def audit_field_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]
     """
     types = dict(after.dtypes)
     a = after.select(*keys, *[as_text(F.col(c), types[c]).alias(f"__a_{c}") for c in cols],
-                     record_id(keys, types).alias("registro_id"))
+                     record_id(keys, types).alias("__id"))
     b = before.select(*[F.col(k).alias(f"__bk_{k}") for k in keys],
                       *[as_text(F.col(c), dict(before.dtypes)[c]).alias(f"__b_{c}") for c in cols],
                       F.lit(True).alias("__seen"))
@@ -73,7 +73,7 @@ def audit_field_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]
         entries.append(F.when(keep, F.struct(F.lit(c).alias("campo_afectado"),
                                               F.when(~is_new, old).alias("valor_anterior"),
                                               new.alias("valor_nuevo"))))
-    return (j.select("registro_id", F.when(is_new, F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("evento"),
+    return (j.select(F.col("__id").alias("registro_id"), F.when(is_new, F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("evento"),
                      F.array_compact(F.array(*entries)).alias("__e"))
             .select(F.lit(actor_name(actor)).alias("usuario"), "evento", F.lit(table).alias("tabla_afectada"),
                     "registro_id", F.inline("__e"))
