@@ -31,12 +31,16 @@ def _docs(spark, tables_dir):
     return T.read_table(spark, tables_dir, T.FLEET_DOCS)
 
 
+def _registry(spark, tables_dir):
+    return T.read_table(spark, tables_dir, T.REGISTRY)
+
+
 def vehicle_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provider type per plate: loyal-fleet plates keep their provider, then the
-    own fleet (API documents), third-party feed plates and motorcycles."""
-    ops = _ops(spark, tables_dir)
-    return R.vehicle_roster(R.loyal_fleet_plates(ops), _docs(spark, tables_dir).select(F.col("code").alias("placa")),
-                            FL.feed_plates(_feed(spark, tables_dir)), R.motorcycle_plates(ops))
+    """Provider type per plate: special vehicles keep their provider, then the
+    own fleet (API documents), third-party feed plates and third-party motorcycles."""
+    registry = _registry(spark, tables_dir)
+    return R.vehicle_roster(registry.filter("fuente = 'especial'"), _docs(spark, tables_dir).select(F.col("code").alias("placa")),
+                            FL.feed_plates(_feed(spark, tables_dir)), registry.filter("fuente = 'moto'"))
 
 
 def vehicle_classes(spark: SparkSession, tables_dir: str, unsynced_class: int = FL.UNSPECIFIED_CLASS) -> DataFrame:
@@ -49,15 +53,15 @@ def vehicle_classes(spark: SparkSession, tables_dir: str, unsynced_class: int =
 
 
 def driver_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per driver id; the tables carry the third-party vehicle drivers
-    (people and driver links as the feed sync derives them)."""
-    feed = _feed(spark, tables_dir)
-    return R.driver_roster(third_party=R.feed_drivers(FL.feed_people_status(feed), FL.feed_driver_links(feed)))
+    """One row per driver id: own staff, drivers of third-party vehicles, of the
+    transport system and of motorcycles."""
+    feed = FL.vehicle_people(_feed(spark, tables_dir)).filter((F.col("estado_persona") == R.ENABLED) & F.col("placa").isNotNull())
+    return R.driver_roster(third_party=feed, **R.registered_drivers(_registry(spark, tables_dir)))
 
 
 def hourly_charge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.hourly_charge_report(_ops(spark, tables_dir), T.read_table(spark, tables_dir, T.HOURLY_RATES),
-                                  driver_roster(spark, tables_dir), T.read_table(spark, tables_dir, T.PAY_METHODS))
+    return R.hourly_charge_report(_ops(spark, tables_dir), T.read_table(spark, tables_dir, T.DIMENSIONS),
+                                  T.read_table(spark, tables_dir, T.HOURLY_RATES), driver_roster(spark, tables_dir))
 
 
 def all_operations(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -72,21 +76,13 @@ def all_operations(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 _USABLE_FEED = (f"{strip('placa')} <> '' AND lower({strip('placa')}) <> 'nan' AND "
                 f"(nombre_conductor IS NULL OR upper({strip('nombre_conductor')}) <> 'PRUEBA')")
 
-VEHICLE_ROSTER_SQL = f"""WITH {LATEST_SHIFTS_CTE},
-sp AS (SELECT placa, proveedor AS tipo_proveedor FROM (
-         SELECT upper({strip('placa')}) AS placa, proveedor,
-           row_number() OVER (PARTITION BY upper({strip('placa')}) ORDER BY fecha DESC, operacion_id DESC) AS rn
-         FROM latest WHERE proveedor IN ('FDZ1', 'FDZ2') AND {strip('placa')} <> '') WHERE rn = 1),
-own AS (SELECT DISTINCT upper({strip('code')}) AS placa FROM fleet_docs WHERE {strip('code')} <> ''),
-third AS (SELECT DISTINCT upper({strip('placa')}) AS placa FROM vehicle_feed WHERE {_USABLE_FEED}),
-moto AS (SELECT DISTINCT upper({strip('placa')}) AS placa FROM latest
-         WHERE {VEHICLE_NORM} = 'MOTO' AND proveedor <> 'PYP' AND {strip('placa')} <> ''),
-todos AS (SELECT placa, tipo_proveedor, 1 AS prioridad FROM sp
-          UNION ALL SELECT placa, 'PYP', 2 FROM own
-          UNION ALL SELECT placa, 'TCR', 3 FROM third
-          UNION ALL SELECT placa, 'TCR', 4 FROM moto)
+VEHICLE_ROSTER_SQL = f"""WITH todos AS (
+  SELECT upper({strip('placa')}) AS placa, tipo_proveedor, 1 AS prioridad FROM registry WHERE fuente = 'especial'
+  UNION ALL SELECT upper({strip('code')}), 'PYP', 2 FROM fleet_docs
+  UNION ALL SELECT upper({strip('placa')}), 'TCR', 3 FROM vehicle_feed WHERE {_USABLE_FEED}
+  UNION ALL SELECT upper({strip('placa')}), 'TCR', 4 FROM registry WHERE fuente = 'moto')
 SELECT placa, tipo_proveedor FROM (
-  SELECT *, row_number() OVER (PARTITION BY placa ORDER BY prioridad, tipo_proveedor) AS rn FROM todos)
+  SELECT *, row_number() OVER (PARTITION BY placa ORDER BY prioridad, tipo_proveedor NULLS LAST) AS rn FROM todos WHERE placa <> '')
 WHERE rn = 1"""
 
 
@@ -116,12 +112,25 @@ SELECT t.placa, n.nombre, 'Tercero' FROM third t LEFT JOIN names n ON t.id = n.i
 WHERE t.placa NOT IN (SELECT placa FROM own)"""
 
 _ROSTER_CTE = f"""
-f AS (SELECT *, {strip('cc_conductor')} AS cc FROM vehicle_feed
-      WHERE (nombre_conductor IS NULL OR upper({strip('nombre_conductor')}) <> 'PRUEBA') AND {strip('cc_conductor')} <> ''),
-roster AS (SELECT cc AS identificacion, MAX({strip('nombre_conductor')}) AS nombre, 'Tercero Vehículo' AS tipo_conductor
-           FROM f GROUP BY cc
-           HAVING bool_or(lower({strip('estado_vehiculo')}) = 'habilitado')
-              AND bool_or({strip('placa')} <> '' AND lower({strip('placa')}) <> 'nan'))"""
+f AS (SELECT *, {strip('cc_conductor')} AS cc, lower({strip('cc_conductor')}) AS cc_l, lower({strip('nombre_conductor')}) AS nombre_l
+      FROM vehicle_feed WHERE nombre_conductor IS NULL OR upper({strip('nombre_conductor')}) <> 'PRUEBA'),
+fuentes AS (
+  SELECT {strip('identificacion')} AS identificacion, 1 AS prioridad, 'Directo' AS tipo_conductor,
+    concat_ws(' ', primer_nombre, segundo_nombre, primer_apellido, segundo_apellido) AS nombre
+  FROM registry WHERE fuente = 'empleado' AND estado = 'Activo' AND cargo IN (15, 16, 17, 21, 24, 39, 51) AND sede IS NOT NULL
+  UNION ALL
+  SELECT cc, 2, 'Tercero Vehículo', MAX({strip('nombre_conductor')}) FROM f
+  WHERE cc_l NOT IN ('', 'nan', 'none', 'null') AND nombre_l NOT IN ('', 'nan', 'none', 'null') GROUP BY cc
+  HAVING bool_or(lower({strip('estado_vehiculo')}) = 'habilitado')
+     AND bool_or(lower({strip('placa')}) NOT IN ('', 'nan', 'none', 'null'))
+  UNION ALL
+  SELECT {strip('identificacion')}, 3, 'Tercero TMS', nombre FROM registry WHERE fuente = 'tms' AND estado = 'Activo'
+  UNION ALL
+  SELECT {strip('identificacion')}, 4, 'Tercero Moto', nombre FROM registry
+  WHERE fuente = 'moto' AND rol = 'Conductor' AND estado = 'Habilitado'),
+roster AS (SELECT identificacion, nombre, tipo_conductor FROM (
+  SELECT *, row_number() OVER (PARTITION BY identificacion ORDER BY prioridad, nombre DESC NULLS LAST) AS rn
+  FROM fuentes WHERE identificacion <> '') WHERE rn = 1)"""
 
 DRIVER_ROSTER_SQL = f"""WITH {_ROSTER_CTE}
 SELECT identificacion, nombre, tipo_conductor FROM roster"""
@@ -130,12 +139,18 @@ _HOURS_1 = ("CAST(ROUND(CAST(CAST(CAST(trunc((hora_final - hora_inicio) / 60) AS
             " AS DECIMAL(24,12)) - horas_no_operativas, 1) AS DECIMAL(12,1))")
 
 HOURLY_CHARGE_REPORT_SQL = f"""WITH {LATEST_SHIFTS_CTE}, {_ROSTER_CTE},
+d AS (SELECT *, row_number() OVER (PARTITION BY lista, CASE lista WHEN 'base' THEN base_id WHEN 'servicio' THEN servicio_id
+        ELSE driver_id END ORDER BY dimension_id) AS rn FROM dimensions),
 rates AS (SELECT DISTINCT base, tonelaje, auxiliar, valor FROM hourly_rates WHERE valor > 0),
-x AS (SELECT l.*, CAST({HELPERS} AS INTEGER) AS aux_, r.nombre AS nombre_conductor, {_HOURS_1} AS horas_
-      FROM latest l JOIN roster r ON l.cc_conductor = r.identificacion
-      WHERE l.hora_final IS NOT NULL AND l.proveedor = 'PYP' AND l.km_final <> 0
-        AND l.sector IN (SELECT sector FROM pay_methods WHERE metodo_pago = 'HORA'))
-SELECT operacion_id, fecha, estacion, sector, placa, x.tonelaje, aux_ AS numero_auxiliares, cc_conductor,
-  nombre_conductor, horas_ AS horas_totales, rates.valor AS tarifa_por_hora,
-  CAST(ROUND(horas_ * rates.valor, 2) AS DECIMAL(14,2)) AS total_cobro
-FROM x LEFT JOIN rates ON x.ciudad_poblacion = rates.base AND x.tonelaje = rates.tonelaje AND x.aux_ = rates.auxiliar"""
+x AS (SELECT l.*, s.nombre AS servicio_excel, b.nombre AS estacion_excel, b.ciudad AS ciudad_base,
+        CAST({HELPERS} AS INTEGER) AS aux_, {_HOURS_1} AS horas_
+      FROM latest l JOIN d s ON s.rn = 1 AND s.lista = 'servicio' AND s.servicio_id = l.servicio
+        JOIN d v ON v.rn = 1 AND v.lista = 'driver' AND v.driver_id = l.driver
+        JOIN d b ON b.rn = 1 AND b.lista = 'base' AND b.base_id = l.estacion
+      WHERE hora_final IS NOT NULL AND proveedor = 'PYP' AND km_final <> 0
+        AND (contains(lower(v.nombre), 'hora') OR lower(v.nombre) = 'pxh')
+        AND {strip('cc_conductor')} IN (SELECT identificacion FROM roster))
+SELECT operacion_id, fecha, servicio_excel, estacion_excel, placa, cc_conductor, aux_ AS numero_auxiliares,
+  CAST(horas_ AS DECIMAL(10,1)) AS horas_totales, rates.valor AS tarifa_por_hora,
+  CAST(ROUND(horas_ * rates.valor, 2) AS DECIMAL(18,2)) AS total_cobro
+FROM x LEFT JOIN rates ON x.ciudad_base = rates.base AND x.tonelaje = rates.tonelaje AND x.aux_ = rates.auxiliar"""

@@ -18,8 +18,6 @@ from . import fleet as FL
 
 OWN_FLEET = "PYP"
 THIRD_PARTY = "TCR"
-LOYAL_FLEET = ("FDZ1", "FDZ2")
-MOTORCYCLE = "MOTO"
 ENABLED = "Habilitado"
 DRIVER_ROLE = "Conductor"
 
@@ -30,7 +28,9 @@ CLASS_NAMES = {**{v: k for k, v in FL.VEHICLE_CLASS_BY_TYPE.items()},
 
 # Driver sources in priority order with the label each one carries.
 DRIVER_SOURCES = (("own", "Directo"), ("third_party", "Tercero Vehículo"),
-                  ("long_haul", "Tercero Nacional"), ("riders", "Tercero Moto"))
+                  ("tms", "Tercero TMS"), ("riders", "Tercero Moto"))
+# Role ids of staff who drive.
+DRIVER_ROLES = (15, 16, 17, 21, 24, 39, 51)
 
 # Columns of the operations report, in order.
 REPORT_COLUMNS = (
@@ -51,21 +51,6 @@ def _plates(df: DataFrame, col: str = "placa") -> DataFrame:
 
 # ----------------------------------------------------------------------------- vehicles
 
-def loyal_fleet_plates(ops: DataFrame, providers=LOYAL_FLEET) -> DataFrame:
-    """Plates run by the loyal fleet, with the provider of each plate's latest shift."""
-    rows = ops.filter(F.col("proveedor").isin(list(providers))).select(
-        FL.plate_key("placa").alias("placa"), "proveedor", "fecha", "operacion_id")
-    rows = rows.filter(F.col("placa").isNotNull() & (F.col("placa") != ""))
-    latest = latest_per_key(rows, "placa", [F.col("fecha").desc(), F.col("operacion_id").desc()])
-    return latest.select("placa", F.col("proveedor").alias("tipo_proveedor"))
-
-
-def motorcycle_plates(ops: DataFrame) -> DataFrame:
-    """Plates seen on third-party motorcycle shifts."""
-    moto = (text.normalize_key_text("vehiculo") == MOTORCYCLE) & (F.col("proveedor") != OWN_FLEET)
-    return _plates(ops.filter(moto))
-
-
 def vehicle_roster(special: DataFrame | None, own: DataFrame, third_party: DataFrame,
                    motorcycles: DataFrame) -> DataFrame:
     """One provider type per plate: special vehicles keep their own type, then
@@ -79,7 +64,8 @@ def vehicle_roster(special: DataFrame | None, own: DataFrame, third_party: DataF
                                       F.lit(1).alias("prioridad")))
     for rank, df, kind in ((2, own, OWN_FLEET), (3, third_party, THIRD_PARTY), (4, motorcycles, THIRD_PARTY)):
         sources.append(_plates(df).select("placa", F.lit(kind).alias("tipo_proveedor"), F.lit(rank).alias("prioridad")))
-    return priority_dedup(sources, "placa").select("placa", "tipo_proveedor")
+    named = [s.filter(F.col("placa") != "") for s in sources]
+    return priority_dedup(named, "placa").select("placa", "tipo_proveedor")
 
 
 def class_names(spark, names: dict = CLASS_NAMES) -> DataFrame:
@@ -106,17 +92,21 @@ def vehicle_classes(own: DataFrame, third_party: DataFrame, classes: DataFrame)
 
 # ----------------------------------------------------------------------------- drivers
 
-def feed_drivers(people: DataFrame, links: DataFrame) -> DataFrame:
-    """Enabled third-party people who are linked to a vehicle as its driver."""
-    drivers = links.filter(F.col("rol") == DRIVER_ROLE).select("identificacion").distinct()
-    return (people.filter(F.col("estado") == ENABLED).join(drivers, "identificacion", "left_semi")
-            .select("identificacion", "nombre"))
+def registered_drivers(registry: DataFrame) -> dict[str, DataFrame]:
+    """The driver sources of the registry lists: staff in driver roles with a
+    depot, active drivers of the transport system, and enabled motorcycle riders."""
+    full_name = F.concat_ws(" ", "primer_nombre", "segundo_nombre", "primer_apellido", "segundo_apellido")
+    staff = registry.filter((F.col("fuente") == "empleado") & (F.col("estado") == "Activo") & F.col("cargo").isin(*DRIVER_ROLES)
+                            & F.col("sede").isNotNull())
+    return {"own": staff.withColumn("nombre", full_name),
+            "tms": registry.filter("fuente = 'tms' AND estado = 'Activo'"),
+            "riders": registry.filter((F.col("fuente") == "moto") & (F.col("rol") == DRIVER_ROLE) & (F.col("estado") == ENABLED))}
 
 
 def driver_roster(**sources: DataFrame | None) -> DataFrame:
     """One row per driver id from up to four sources, by priority: own staff in
-    driver roles, enabled third-party vehicle drivers, active long-haul
-    drivers and enabled motorcycle riders.
+    driver roles, enabled third-party vehicle drivers, active drivers of the
+    transport system and enabled motorcycle riders.
 
     Each source has (identificacion, nombre); a source may be left out.
     Within a source the greatest name wins, so the result is deterministic.
@@ -125,13 +115,13 @@ def driver_roster(**sources: DataFrame | None) -> DataFrame:
     for rank, (name, label) in enumerate(DRIVER_SOURCES, start=1):
         df = sources.get(name)
         if df is not None:
-            parts.append(df.select(text.strip_ws("identificacion").alias("identificacion"), "nombre",
-                                   F.lit(label).alias("tipo_conductor"), F.lit(rank).alias("prioridad")))
+            people = df.groupBy(text.strip_ws("identificacion").alias("identificacion")).agg(F.max("nombre").alias("nombre"))
+            parts.append(people.filter(F.col("identificacion") != "").withColumns(
+                {"tipo_conductor": F.lit(label), "prioridad": F.lit(rank)}))
     unknown = set(sources) - {n for n, _ in DRIVER_SOURCES}
     if unknown or not parts:
         raise ValueError(f"driver sources must be among {[n for n, _ in DRIVER_SOURCES]}, got {sorted(sources)}")
-    ranked = priority_dedup(parts, "identificacion")
-    return ranked.filter(F.col("identificacion").isNotNull()).select("identificacion", "nombre", "tipo_conductor")
+    return priority_dedup(parts, "identificacion").select("identificacion", "nombre", "tipo_conductor")
 
 
 # ----------------------------------------------------------------------------- shift reports
@@ -150,38 +140,39 @@ def short_vehicle_code(c: str = "vehiculo") -> Column:
             .when(k.contains("MOTO"), F.lit("MT")).otherwise(F.col(c)))
 
 
-def hourly_sectors(pay_methods: DataFrame, method: str = "HORA") -> DataFrame:
-    return pay_methods.filter(F.col("metodo_pago") == method).select("sector").distinct()
+def dimension(dimensions: DataFrame, name: str, key: str, *columns: str) -> DataFrame:
+    """One row per ``key`` of a dimension list; of repeated keys the entry with the least id counts."""
+    rows = dimensions.filter((F.col("lista") == name) & F.col(key).isNotNull())
+    return rows.groupBy(key).agg(F.min_by(F.struct(*columns), "dimension_id").alias("entry")).select(key, "entry.*")
 
 
-def hourly_charge_report(ops: DataFrame, hourly: DataFrame, drivers: DataFrame, pay_methods: DataFrame,
-                         own_only: bool = True, overnight: bool = False) -> DataFrame:
-    """Closed shifts of hourly sectors whose driver is on the roster, with the
-    hourly charge ``round(round(hours - idle, 1) * rate, 2)``.
+def hourly_charge_report(ops: DataFrame, dimensions: DataFrame, hourly: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Closed own-fleet shifts that are billed by the hour, with the hourly
+    charge ``round(round(hours - idle, 1) * rate, 2)``.
 
-    One row per distinct positive card rate on (city, tonnage, helpers), or
-    one row with a NULL rate when no card matches. ``own_only`` keeps own-fleet
-    shifts with a non-zero end odometer, the billing report; without it every
-    closed shift with a rate is listed.
+    The billing line's name tells that it is billed by the hour. One row per
+    distinct positive card rate on (the depot's city, tonnage, helpers), or one
+    row with a NULL rate when no card matches. Shifts of unknown services,
+    lines or depots, and of drivers who are not on the roster, are left out.
     """
-    x = ops.filter(F.col("hora_final").isNotNull())
-    if own_only:
-        x = x.filter((F.col("proveedor") == OWN_FLEET) & (F.col("km_final") != 0))
-    x = x.join(hourly_sectors(pay_methods), "sector", "left_semi")
-    roster = drivers.select(F.col("identificacion").alias("cc_conductor"), F.col("nombre").alias("nombre_conductor"))
-    x = x.join(roster, "cc_conductor")
+    x = ops.filter(F.col("hora_final").isNotNull() & (F.col("proveedor") == OWN_FLEET) & (F.col("km_final") != 0))
+    services = dimension(dimensions, "servicio", "servicio_id", F.col("nombre").alias("servicio_excel"))
+    lines = dimension(dimensions, "driver", "driver_id", "nombre").filter(
+        F.lower("nombre").contains("hora") | (F.lower("nombre") == "pxh")).drop("nombre")
+    depots = dimension(dimensions, "base", "base_id", F.col("nombre").alias("estacion_excel"), F.col("ciudad").alias("__city"))
+    x = (x.join(services, F.col("servicio") == F.col("servicio_id")).join(lines, F.col("driver") == F.col("driver_id"), "left_semi")
+         .join(depots, F.col("estacion") == F.col("base_id")))
+    x = x.join(drivers.select("identificacion"), text.strip_ws("cc_conductor") == F.col("identificacion"), "left_semi")
     rates = (hourly.filter(F.col("valor") > 0)
              .select(F.col("base").alias("__b"), F.col("tonelaje").alias("__t"), F.col("auxiliar").alias("__a"),
                      F.col("valor").alias("tarifa_por_hora")).distinct())
     x = x.withColumn("numero_auxiliares", shift.helper_count())
-    how = "left" if own_only else "inner"
-    x = x.join(rates, (x["ciudad_poblacion"] == rates["__b"]) & (x["tonelaje"] == rates["__t"])
-               & (x["numero_auxiliares"] == rates["__a"]), how)
-    hours = F.round(shift.minutes_as_hours(report_minutes(overnight)) - F.col("horas_no_operativas"), 1)
+    x = x.join(rates, (x["__city"] == rates["__b"]) & (x["tonelaje"] == rates["__t"]) & (x["numero_auxiliares"] == rates["__a"]), "left")
+    hours = F.round(shift.minutes_as_hours(report_minutes(False)) - F.col("horas_no_operativas"), 1)
     return x.select(
-        "operacion_id", "fecha", "estacion", "sector", "placa", "tonelaje", "numero_auxiliares", "cc_conductor",
-        "nombre_conductor", hours.cast("decimal(12,1)").alias("horas_totales"), "tarifa_por_hora",
-        F.round(hours * F.col("tarifa_por_hora"), 2).cast("decimal(14,2)").alias("total_cobro"))
+        "operacion_id", "fecha", "servicio_excel", "estacion_excel", "placa", "cc_conductor", "numero_auxiliares",
+        hours.cast("decimal(10,1)").alias("horas_totales"), "tarifa_por_hora",
+        F.round(hours * F.col("tarifa_por_hora"), 2).cast("decimal(18,2)").alias("total_cobro"))
 
 
 def _one_per_id(df: DataFrame, id_col: str, name_col: str, alias_id: str, alias_name: str) -> DataFrame:
@@ -192,7 +183,7 @@ def all_operations(ops: DataFrame, drivers: DataFrame, monthly: DataFrame, helpe
                    services: DataFrame | None = None, billing_drivers: DataFrame | None = None,
                    depots: DataFrame | None = None, history: DataFrame | None = None,
                    keep_unmatched: bool = False, overnight: bool = False) -> DataFrame:
-    """The operations report: live shifts (and optional history rows) with
+    """The operations report: settled shifts (and optional finished report rows) with
     billing month, hours, metrics and crew names, in ``REPORT_COLUMNS`` order.
 
     Live shifts need a rostered driver (unless ``keep_unmatched``); shifts of

@@ -13,7 +13,7 @@ import pytest
 from roadledger.session import build_session
 
 TABLES = ("shifts", "hourly_rates", "piece_rates", "pay_methods", "freight_rates", "productivity_bands",
-          "delivery_rates", "monthly_rates", "company_params", "manifests", "vehicle_feed", "fleet_docs",
+          "delivery_rates", "monthly_rates", "company_params", "manifests", "vehicle_feed", "fleet_docs", "registry", "dimensions", "office_forms", "api_pages",
           "orders", "customer", "lineitem", "nation", "region", "part", "supplier")
 
 
