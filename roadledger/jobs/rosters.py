@@ -1,9 +1,8 @@
 """Roster and operations-report jobs over the shift table and the fleet sources.
 
-The vehicle roster and classes come from the own-fleet documents, the
-third-party feed and the plates seen on shifts; the driver roster from the
-people and driver links that the feed sync produces. The reports price
-nothing themselves: the operations report reads the settled shift table.
+The rosters come from the own-fleet documents, the third-party feed and the
+lists of people and vehicles in the registry. The operations report reads the
+closed billing periods and settles only the shifts that are still live.
 """
 
 from __future__ import annotations
@@ -12,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables as T
+from ..functions import text
 from ..plans import fleet as FL
 from ..plans import rosters as R
-from ..plans import settlement as S
 from ..plans.shifts import latest_shift_versions
+from ..session import shared_path
+from . import closing
 from .settlement import AS_OF
 from .sqlparts import HELPERS, LATEST_SHIFTS_CTE, VEHICLE_NORM, strip
 
@@ -64,11 +65,22 @@ def hourly_charge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   T.read_table(spark, tables_dir, T.HOURLY_RATES), driver_roster(spark, tables_dir))
 
 
-def all_operations(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The operations report over the settled shift table."""
-    settled = S.settle(_ops(spark, tables_dir), T.rate_cards(spark, tables_dir), as_of)
-    return R.all_operations(settled, driver_roster(spark, tables_dir),
-                            T.read_table(spark, tables_dir, T.MONTHLY_RATES))
+def all_operations(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, table_path: str | None = None) -> DataFrame:
+    """The operations report over the closed billing periods and the live shifts.
+
+    Periods that have ended are first added to the history at ``table_path``,
+    by default a new one in the shared checkpoint folder; only live shifts are
+    settled again. Names come from the dimensions and the staff list."""
+    table_path = table_path or shared_path(spark, "closed-periods")
+    shifts, cards = T.read_table(spark, tables_dir, T.SHIFTS), T.rate_cards(spark, tables_dir)
+    closing.close_periods(spark, shifts, cards, table_path, as_of)
+    names = T.read_table(spark, tables_dir, T.DIMENSIONS)
+    staff = _registry(spark, tables_dir).filter("fuente = 'empleado'").select(
+        text.strip_ws("identificacion").alias("identificacion"), R.staff_name().alias("nombre"))
+    return R.all_operations(
+        closing.operations(spark, shifts, cards, table_path, as_of), driver_roster(spark, tables_dir), cards[T.MONTHLY_RATES],
+        helpers=staff, services=names.filter("lista = 'servicio'"), billing_drivers=names.filter("lista = 'driver'"),
+        depots=names.filter("lista = 'base'").withColumnRenamed("nombre", "bases"))
 
 
 # ----------------------------------------------------------------------------- reference SQL

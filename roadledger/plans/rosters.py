@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates, shift, text
-from ..operators.ranking import latest_per_key, priority_dedup
+from ..operators.ranking import priority_dedup
 from . import fleet as FL
 
 OWN_FLEET = "PYP"
@@ -92,13 +92,16 @@ def vehicle_classes(own: DataFrame, third_party: DataFrame, classes: DataFrame)
 
 # ----------------------------------------------------------------------------- drivers
 
+def staff_name() -> Column:
+    return F.concat_ws(" ", "primer_nombre", "segundo_nombre", "primer_apellido", "segundo_apellido")
+
+
 def registered_drivers(registry: DataFrame) -> dict[str, DataFrame]:
     """The driver sources of the registry lists: staff in driver roles with a
     depot, active drivers of the transport system, and enabled motorcycle riders."""
-    full_name = F.concat_ws(" ", "primer_nombre", "segundo_nombre", "primer_apellido", "segundo_apellido")
     staff = registry.filter((F.col("fuente") == "empleado") & (F.col("estado") == "Activo") & F.col("cargo").isin(*DRIVER_ROLES)
                             & F.col("sede").isNotNull())
-    return {"own": staff.withColumn("nombre", full_name),
+    return {"own": staff.withColumn("nombre", staff_name()),
             "tms": registry.filter("fuente = 'tms' AND estado = 'Activo'"),
             "riders": registry.filter((F.col("fuente") == "moto") & (F.col("rol") == DRIVER_ROLE) & (F.col("estado") == ENABLED))}
 

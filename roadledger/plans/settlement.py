@@ -378,7 +378,8 @@ def pay_per_delivery(ops: DataFrame, pay_methods: DataFrame, delivery: DataFrame
 
 # --------------------------------------------------------------------------- the job
 
-def settle(ops: DataFrame, cards: dict[str, DataFrame], as_of, cfg: SettlementConfig = DEFAULT) -> DataFrame:
+def settle(ops: DataFrame, cards: dict[str, DataFrame], as_of, cfg: SettlementConfig = DEFAULT,
+           days: DataFrame | None = None) -> DataFrame:
     """All nine steps in order; each only fills what the earlier ones left unset.
 
     ``cards`` holds the rate tables by name (hourly_rates, piece_rates,
@@ -386,11 +387,13 @@ def settle(ops: DataFrame, cards: dict[str, DataFrame], as_of, cfg: SettlementCo
     monthly_rates, company_params). Every card is joined once; the steps are
     then successive column updates in one stage, and only the active-days
     count aggregates the shift table. The result is one lazy plan with the
-    input's rows and columns.
+    input's rows and columns. Where ``ops`` are only some of the shifts, give
+    the ``active_days`` of all.
     """
+    days = active_days(ops, cfg.cutoff_day) if days is None else days
     x = _derive(ops, cfg)
     x = attach_hourly_rates(x, cards["hourly_rates"], cfg)
-    x = attach_monthly_cards(x, cards["pay_methods"], cards["monthly_rates"], active_days(ops, cfg.cutoff_day), cfg)
+    x = attach_monthly_cards(x, cards["pay_methods"], cards["monthly_rates"], days, cfg)
     x = attach_piece_cards(x, cards["piece_rates"])
     x = attach_delivery_cards(x, cards["pay_methods"], cards["delivery_rates"], cfg)
     x = attach_helper_rate(x, cards["company_params"], cfg)
