@@ -11,6 +11,9 @@ from .. import tables as T
 from ..functions import codes, dates, shift, text
 from ..operators.ranking import top_k
 from ..plans import shifts as P
+from ..session import shared_path
+from ..sources.tableset import TableSet
+from ..streaming import shifts as stream
 from .sqlparts import HELPERS, LATEST_SHIFTS_CTE, MINUTES, PERIOD_START, VEHICLE_CODE, VEHICLE_NORM, nonblank, strip
 
 # Loads before this instant form the "existing" table in the incremental-load jobs.
@@ -89,9 +92,31 @@ def distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _shifts(spark, tables_dir).select("sector", "estacion", "ciudad_poblacion").distinct()
 
 
-def load_shift_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Work orders of the current shifts as child rows keyed to the shift."""
-    return P.work_order_items(_latest(spark, tables_dir))
+WORK_ORDERS, WORK_ORDER_SCHEMA = "ordenes_trabajo", "operacion_id long, posicion int, numero_ot string"
+
+
+def load_shifts(spark: SparkSession, batch: DataFrame, table_path: str) -> dict[str, int]:
+    """Load feed rows into the shift table and their work orders into a child
+    table; both are published together. Work orders that are stored for a
+    shift already are skipped. Returns how many rows were added or changed."""
+    load = TableSet(spark, table_path).begin()
+    accepted = stream.accepted_changes(batch, load)
+    orders = P.work_order_items(accepted.select("despues.*")).join(
+        load.read(WORK_ORDERS, WORK_ORDER_SCHEMA), ["operacion_id", "posicion"], "left_anti").checkpoint()
+    counts = {"turnos": accepted.count(), "ordenes": orders.count()}
+    if counts["turnos"]:
+        stream.rewrite_parts(accepted, load, batch.schema)
+        load.add(WORK_ORDERS, orders)
+        load.publish()
+    return counts
+
+
+def load_shift_batch(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Load the shift feed into the tables at ``table_path``, by default new ones
+    in the shared checkpoint folder, and return the stored work orders."""
+    table_path = table_path or shared_path(spark, "shift-tables")
+    load_shifts(spark, _shifts(spark, tables_dir), table_path)
+    return TableSet(spark, table_path).read(WORK_ORDERS, WORK_ORDER_SCHEMA)
 
 
 def composite_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import dates
+from ..sources.tableset import TableSet
+
+LOG, ARCHIVE = "log", "archivo"
 
 AUDIT_COLUMNS = ("usuario", "evento", "tabla_afectada", "registro_id", "campo_afectado", "valor_anterior",
                  "valor_nuevo")
@@ -125,17 +128,17 @@ def retention_split(log: DataFrame, time_col: str, as_of, days: int = 30) -> tup
     return archive, kept
 
 
-def apply_retention(log_path: str, archive_path: str, spark, time_col: str, as_of, days: int = 30,
-                    staging_path: str | None = None) -> dict:
-    """Archive old log rows and rewrite the log without them.
-
-    The archive rows are appended first; the remaining log is written to a
-    new folder (``staging_path``) and only then becomes the log, so the
-    folder being read is never overwritten. Returns the paths written.
-    """
-    log = spark.read.parquet(log_path)
-    archive, kept = retention_split(log, time_col, as_of, days)
-    archive.write.mode("append").parquet(archive_path)
-    target = staging_path or (log_path.rstrip("/") + "_next")
-    kept.write.mode("overwrite").parquet(target)
-    return {"archive": archive_path, "log": target}
+def apply_retention(spark: SparkSession, table_path: str, schema, time_col: str, as_of, days: int = 30) -> int:
+    """Move rows older than ``days`` before ``as_of`` from the log to the
+    archive, two tables below ``table_path``, and return how many were moved.
+
+    The archive's new rows and the log without them are published together,
+    so a row is always in exactly one of them, also after a failure or a rerun."""
+    load = TableSet(spark, table_path).begin()
+    archive, kept = retention_split(load.read(LOG, schema), time_col, as_of, days)
+    moved = archive.count()
+    if moved:
+        load.add(ARCHIVE, archive)
+        load.replace_all(LOG, kept)
+        load.publish()
+    return moved

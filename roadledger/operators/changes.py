@@ -14,9 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .audit import actor_name, as_text, record_id
 from .ranking import latest_per_key
 
 ACTION = "action"
+# The changed fields of a merged row: (campo_afectado, valor_anterior, valor_nuevo).
+CHANGES = "cambios"
 
 
 def _neutral(dtype: str) -> Column:
@@ -59,7 +62,7 @@ def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def merge_changes(target: DataFrame, batch: DataFrame, keys: Sequence[str], compare_cols: Sequence[str] | None = None,
-                  compare: str = "null_safe") -> DataFrame:
+                  compare: str = "null_safe", audited: Sequence[str] = ()) -> DataFrame:
     """Upsert ``batch`` into ``target`` by key; nothing is deleted.
 
     Each output row carries ``action``: ``insert`` (key only in the batch),
@@ -67,6 +70,10 @@ def merge_changes(target: DataFrame, batch: DataFrame, keys: Sequence[str], comp
     ``same`` (key in both, all equal; target values kept) or ``kept`` (key
     only in the target). Keys match null-safely. Both inputs must have one
     row per key. Re-merging the same batch yields no insert or update.
+
+    With ``audited`` columns, inserted and updated rows list their changed
+    values among these in ``cambios``. So the next table, the counts by action
+    and the audit rows all come from one join, whose result can be stored.
     """
     cols = [c for c in target.columns]
     compare_cols = [c for c in (compare_cols or cols) if c not in keys]
@@ -87,14 +94,26 @@ def merge_changes(target: DataFrame, batch: DataFrame, keys: Sequence[str], comp
               .when(in_b, F.lit("insert"))
               .otherwise(F.lit("kept")))
     take_batch = F.col(ACTION).isin("insert", "update")
+    changed = []
+    for c in audited:
+        old, new = as_text(F.col(f"__t_{c}"), types[c]), as_text(F.col(f"__b_{c}"), types[c])
+        changed.append(F.when(take_batch & ~new.eqNullSafe(old), F.struct(
+            F.lit(c).alias("campo_afectado"), old.alias("valor_anterior"), new.alias("valor_nuevo"))))
     return (j.withColumn(ACTION, action)
             .select(*[F.when(take_batch, F.col(f"__b_{c}")).otherwise(F.col(f"__t_{c}")).alias(c) for c in cols],
-                    ACTION))
+                    ACTION, *([F.array_compact(F.array(*changed)).alias(CHANGES)] if audited else [])))
+
+
+def action_counts(merged: DataFrame) -> dict[str, int]:
+    """How many rows of a merge were inserted, updated, the same, or only in the target."""
+    return {"insert": 0, "update": 0, "same": 0, "kept": 0} | dict(merged.groupBy(ACTION).count().collect())
 
 
-def action_counts(merged: DataFrame) -> DataFrame:
-    """Rows per action (a tiny aggregate to report insert and update counts)."""
-    return merged.groupBy(ACTION).count()
+def merge_audit(merged: DataFrame, keys: Sequence[str], table: str, actor: str) -> DataFrame:
+    """One audit row per changed field of a merge with ``audited`` columns."""
+    event = F.when(F.col(ACTION) == "insert", "INSERT").otherwise("UPDATE")
+    return merged.select(F.lit(actor_name(actor)).alias("usuario"), event.alias("evento"), F.lit(table).alias("tabla_afectada"),
+                         record_id(keys, dict(merged.dtypes)).alias("registro_id"), F.inline(CHANGES))
 
 
 def apply_patches(target: DataFrame, patches: DataFrame, key: str, fields: Sequence[str], order_col: str,

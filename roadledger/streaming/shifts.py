@@ -66,7 +66,7 @@ def audit_rows(changes: DataFrame, actor: str = "etl", table: str = "operaciones
         F.inline(F.array_compact(F.array(*entries))), F.col("despues.cargado_en").alias("fecha"))
 
 
-def _merge(changes: DataFrame, load: Load, schema: StructType) -> None:
+def rewrite_parts(changes: DataFrame, load: Load, schema: StructType) -> None:
     """Rewrite the parts of the shift table that hold changed shifts."""
     parts = [row[0] for row in changes.select(PART).distinct().collect()]
     new = changes.select(PART, "despues.*")
@@ -96,7 +96,7 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, cards: d
     changes = accepted_changes(batch, load)
     if changes.isEmpty():
         return
-    _merge(changes, load, batch.schema)
+    rewrite_parts(changes, load, batch.schema)
     if cards is not None:
         left = changes.where("antes IS NOT NULL").select("antes.sector", "antes.fecha")
         joined = changes.select("despues.sector", "despues.fecha")
