@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables as T
+from ..operators import quality
 from ..plans import fleet as FL
+from ..plans import running_costs as RC
 from ..plans.shifts import latest_shift_versions
+from ..session import shared_path
+from ..sources.tableset import TableSet
 from .sqlparts import LATEST_SHIFTS_CTE, WS_CLASS, strip
 
 SYNC_DATE = "2025-01-01"
@@ -54,6 +58,29 @@ def unlisted_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.unlisted_plates(ops, _feed(spark, tables_dir), _docs(spark, tables_dir))
 
 
+def load_api_pages(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Load the landed API pages into typed records and return them.
+
+    Malformed pages and items that are no records go to the error table; records and
+    errors are published together at ``table_path``, by default in a new folder."""
+    parsed = RC.parsed_pages(T.read_table(spark, tables_dir, T.API_PAGES))
+    items = RC.page_items(parsed)
+    records = RC.latest_records(items)
+    load = TableSet(spark, table_path or shared_path(spark, "api-records")).begin()
+    bad_pages = quality.error_records(parsed.where("items IS NULL"), "load_api_pages", F.lit("página ilegible"), ["endpoint", "pagina_id"])
+    bad_items = quality.error_records(items.where("number IS NULL"), "load_api_pages", F.lit("registro sin número"),
+                                      ["endpoint", "pagina_id", "posicion"])
+    load.replace_all("registros", records)
+    load.replace_all("errores", bad_pages.unionByName(bad_items))
+    load.publish()
+    return load.read("registros", records.schema)
+
+
+def fleet_running_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = T.read_table(spark, tables_dir, T.API_PAGES)
+    return RC.fleet_running_costs(RC.latest_records(RC.page_items(RC.parsed_pages(pages))))
+
+
 def vehicle_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.vehicle_people(_feed(spark, tables_dir))
 
