@@ -73,9 +73,9 @@ def delete_with_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     ops = P.latest_shift_versions(_shifts(spark, tables_dir))
     doomed = quality.validate(ops, shift_rules()).filter(~F.col("valid")).select("operacion_id")
     orders = P.work_order_items(ops)
-    _, after, _ = changes.delete_rows(ops, doomed, "operacion_id",
-                                      {"work_orders": (orders, "operacion_id", "cascade")})
-    return after["work_orders"]
+    after, _ = changes.delete_rows({"shifts": ops, "orders": orders}, {"shifts": "operacion_id", "orders": "operacion_id"},
+                                   [changes.Relation("shifts", "orders", "operacion_id", "cascade")], "shifts", doomed)
+    return after["orders"]
 
 
 def shift_rejects(checked: DataFrame) -> DataFrame:

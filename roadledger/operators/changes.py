@@ -10,6 +10,7 @@ handling splits a hot key's partition when one key holds many rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -194,39 +195,58 @@ def upsert_by_id(target: DataFrame, rows: DataFrame, id_col: str, update_cols: S
     return merged.unionByName(inserts.select(*target.columns, "status"))
 
 
-def delete_rows(parent: DataFrame, deletions: DataFrame, key: str, children: dict | None = None):
-    """Delete parent rows by key and apply each child's rule.
+@dataclass(frozen=True)
+class Relation:
+    """Rows of ``child`` name a row of ``parent`` in ``column``. When that row
+    is deleted, ``rule`` says what becomes of them: ``cascade`` deletes them,
+    ``set_null`` empties the column, and ``restrict`` keeps the row they name."""
 
-    ``children`` maps a name to ``(child_df, fk_col, rule)`` with rule
-    ``cascade`` (child rows of deleted parents go), ``set_null`` (their
-    foreign key becomes NULL) or ``restrict`` (a parent with children is not
-    deleted). Returns ``(parent_after, {name: child_after}, blocked)`` where
-    ``blocked`` lists the keys kept back by a restrict rule.
+    parent: str
+    child: str
+    column: str
+    rule: str
+
+
+def delete_rows(tables: dict[str, DataFrame], keys: dict[str, str], relations: Sequence[Relation], table: str,
+                deletions: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete rows of ``table`` and follow the relations over as many levels as there are.
+
+    ``keys`` names each table's key column, and ``deletions`` has that of
+    ``table``. A deletion that would reach a row that others ``restrict``, at any
+    level, is not carried out at all. Returns the tables afterwards and the
+    deletions (by key) that were blocked. Relations may form a circle: the
+    search ends when a level reaches no new rows.
     """
-    children = children or {}
-    doomed = deletions.select(key).distinct()
-    blocked = None
-    for child, fk, rule in children.values():
-        if rule == "restrict":
-            refs = child.select(F.col(fk).alias(key)).distinct()
-            hit = doomed.join(refs, key, "left_semi")
-            blocked = hit if blocked is None else blocked.unionByName(hit).distinct()
-    if blocked is not None:
-        doomed = doomed.join(blocked, key, "left_anti")
-    parent_after = parent.join(doomed, key, "left_anti")
-    after = {}
-    for name, (child, fk, rule) in children.items():
-        gone = doomed.withColumnRenamed(key, fk)
-        if rule == "cascade":
-            after[name] = child.join(gone, fk, "left_anti")
-        elif rule == "set_null":
-            flag = gone.withColumn("__gone", F.lit(True))
-            after[name] = (child.join(flag, fk, "left")
-                           .withColumn(fk, F.when(F.col("__gone").isNull(), F.col(fk)))
-                           .drop("__gone").select(*child.columns))
-        elif rule == "restrict":
-            after[name] = child
-        else:
-            raise ValueError(f"unknown delete rule {rule!r}")
-    empty = deletions.select(key).limit(0)
-    return parent_after, after, blocked if blocked is not None else empty
+    if unknown := {r.rule for r in relations} - {"cascade", "set_null", "restrict"}:
+        raise ValueError(f"unknown delete rules {sorted(unknown)}")
+    start = deletions.select(F.col(keys[table]).alias("__root"), F.col(keys[table]).alias("__key")).where("__key IS NOT NULL").distinct()
+    reached, level = {table: start}, [(table, start)]
+    blocked = start.select("__root").limit(0)
+    while level:
+        found = []
+        for parent, gone in level:
+            for relation in (r for r in relations if r.parent == parent):
+                child = tables[relation.child]
+                hit = child.join(gone, child[relation.column] == gone["__key"]).select("__root", child[keys[relation.child]].alias("__key"))
+                if relation.rule == "restrict":
+                    blocked = blocked.union(hit.select("__root"))
+                elif relation.rule == "cascade":
+                    new = hit.distinct()
+                    if relation.child in reached:
+                        new = new.join(reached[relation.child], ["__root", "__key"], "left_anti")
+                    new = new.checkpoint()
+                    if not new.isEmpty():
+                        reached[relation.child] = reached[relation.child].union(new) if relation.child in reached else new
+                        found.append((relation.child, new))
+        level = found
+    blocked = blocked.distinct().checkpoint()
+    gone = {name: rows.join(blocked, "__root", "left_anti").select("__key").distinct() for name, rows in reached.items()}
+    after = {name: rows.join(gone[name], rows[keys[name]] == gone[name]["__key"], "left_anti") if name in gone else rows
+             for name, rows in tables.items()}
+    for relation in relations:
+        if relation.rule == "set_null" and relation.parent in gone:
+            rows, lost = after[relation.child], gone[relation.parent].withColumnRenamed("__key", "__lost")
+            emptied = rows.join(lost, F.col(relation.column) == F.col("__lost"), "left").withColumn(
+                relation.column, F.when(F.col("__lost").isNull(), F.col(relation.column)))
+            after[relation.child] = emptied.select(*rows.columns)
+    return after, blocked.withColumnRenamed("__root", keys[table])
