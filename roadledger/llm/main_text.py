@@ -11,11 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table, shared_folder
+from .common import read_table, shared_folder, shuffles_removed
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|select|button|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea)\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z][^>]*>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -24,6 +24,8 @@ _BLOCKS = frozenset("""html head title body main article section div p h1 h2 h3
     thead tbody tfoot tr td th blockquote pre figure figcaption address details summary nav header footer aside form
     fieldset legend menu dialog hr br""".split())
 _EMPTY = frozenset(("br", "hr"))
+# Elements within a line whose content is no text of the page, each with what finds its next start or end tag.
+_HIDDEN = {tag: re.compile(rf"<(/?){tag}\b", re.I) for tag in ("noscript", "template", "svg", "select", "button", "iframe")}
 # A start tag that ends an open element of these kinds.
 _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"},
          "th": {"td", "th", "p"}}
@@ -45,6 +47,8 @@ _MAIN = ("article", "main")
 # Their names tell of the page as a whole.
 _WHOLE = frozenset(("html", "body", *_MAIN))
 _DEEPEST = 100
+# Pages that hardly share a text by chance when nearly all of a host's pages have it.
+_SHARED_PAGES = 10
 
 Tree = tuple  # (label, children)
 
@@ -70,9 +74,12 @@ def parse(page: str) -> tuple[Tree, list[tuple[int, bool, str]]]:
     Like siblings in a row are one node, so that a list or an article has the
     same tree whatever its length; a slot is a node's place in that tree.
     Text beside the content (menus, forms, adverts and the like) is left out.
+    A button or another hidden element hides nothing if the next one begins
+    before it is closed, and no more than the rest of the block it began in.
     """
     root = _Node("", "", None, 0)
     stack, line, blocks, at, slots = [root], [], [], 0, 1
+    hidden, outside = "", 0  # the hidden element that is open, and the blocks that were open before it
 
     def end_block() -> None:
         if line:
@@ -82,12 +89,32 @@ def parse(page: str) -> tuple[Tree, list[tuple[int, bool, str]]]:
                 blocks.append((stack[-1].slot, stack[-1].main, text))
 
     for match in _MARKUP.finditer(page):
-        if match.start() > at:
+        if match.start() > at and not hidden:
             line.append(page[at:match.start()])
         at = match.end()
         tag = (match[3] or "").lower()
+        if tag in _HIDDEN:
+            if match[2] and tag == hidden:
+                del stack[outside:]
+                hidden = ""
+            elif not match[2] and not hidden and not match[4].endswith("/"):
+                edge = _HIDDEN[tag].search(page, at)
+                if edge and edge[1]:
+                    hidden, outside = tag, len(stack)
+            continue
         if tag not in _BLOCKS:
             continue
+        if hidden:
+            if not match[2]:
+                if tag not in _EMPTY:
+                    stack.append(_Node(tag, tag, stack[-1], stack[-1].slot))
+                continue
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
+            if depth == 0 or depth >= outside:  # a block within the hidden element
+                del stack[depth or len(stack):]
+                continue
+            del stack[outside:]
+            hidden = ""
         end_block()
         if tag in _EMPTY:
             continue
@@ -106,7 +133,10 @@ def parse(page: str) -> tuple[Tree, list[tuple[int, bool, str]]]:
             parent.children.append(_Node(label, tag, parent, slots))
             slots += 1
         stack.append(parent.children[-1])
-    line.append(page[at:])
+    if hidden:
+        del stack[outside:]
+    else:
+        line.append(page[at:])
     end_block()
     return root.tree(), blocks
 
@@ -156,7 +186,7 @@ def _parse_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if any(main for _, main, _ in blocks):
                 blocks = [block for block in blocks if block[1]]
             rows.append((page_id, url, json.dumps(tree), [slot for slot, _, _ in blocks], [text for _, _, text in blocks]))
-        yield pd.DataFrame(rows, columns=["page_id", "url", "tree", "slots", "texts"]).astype({"page_id": "Int64"})
+        yield pd.DataFrame(rows, columns=["page_id", "url", "tree", "slots", "texts"])
 
 
 def _align_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,8 +208,10 @@ def template_texts(parsed: DataFrame, constant_share: float, least_pages: int) -
 
     The trees of a host are aligned with its most frequent one. A text that
     fills the same slot on ``constant_share`` of the host's pages, and on
-    ``least_pages`` at least, is constant. Pages are counted before they are
-    shuffled, so the size of a host doesn't matter."""
+    ``least_pages`` at least, is constant, and a slot that holds nothing else is
+    template. Among other text it is template only if _SHARED_PAGES pages have
+    it, as two articles may well share a sentence. Pages are counted before they
+    are shuffled, so the size of a host doesn't matter."""
     shapes = parsed.groupBy("host", "shape").agg(F.count("*").alias("pages"), F.min("tree").alias("tree"))
     hosts = shapes.groupBy("host").agg(F.sum("pages").alias("host_pages"), F.max_by("tree", F.struct("pages", "shape")).alias("reference"))
     hosts = hosts.where(F.col("host_pages") >= least_pages)
@@ -189,8 +221,11 @@ def template_texts(parsed: DataFrame, constant_share: float, least_pages: int) -
         b["slots"].alias("slot"), F.xxhash64(b["texts"]).alias("text"))))).alias("block")
     counted = parsed.select("host", "shape", block).groupBy("host", "shape", "block").agg(F.count("*").alias("n"))
     placed = counted.join(places, ["host", "shape"]).select("host", "shape", "block", "n", F.get("places", F.col("block.slot")).alias("place"))
-    often = (placed.groupBy("host", "place", F.col("block.text").alias("text")).agg(F.sum("n").alias("n")).join(hosts, "host")
-             .where((F.col("n") >= constant_share * F.col("host_pages")) & (F.col("n") >= least_pages)).select("host", "place", "text"))
+    texts = (placed.groupBy("host", "place", F.col("block.text").alias("text")).agg(F.sum("n").alias("n")).join(hosts, "host")
+             .withColumn("fixed", (F.col("n") >= constant_share * F.col("host_pages")) & (F.col("n") >= least_pages)))
+    varying = texts.groupBy("host", "place").agg(F.sum(F.when(F.col("fixed"), 0).otherwise(F.col("n"))).alias("others"))
+    often = (texts.where("fixed").join(varying, ["host", "place"])
+             .where((F.col("others") <= (1 - constant_share) * F.col("host_pages")) | (F.col("n") >= _SHARED_PAGES)).select("host", "place", "text"))
     return (placed.withColumn("text", F.col("block.text")).join(often, ["host", "place", "text"])
             .groupBy("host", "shape").agg(F.collect_set(F.xxhash64("block.slot", "text")).alias("constant")))
 
@@ -207,17 +242,20 @@ def main_text(pages: DataFrame, constant_share: float = 0.9, least_pages: int =
     """
     spark = pages.sparkSession
     parsed_at, template_at = shared_folder(spark, "parsed-pages"), shared_folder(spark, "page-templates")
-    parsed = pages.select("page_id", "url", "html").mapInPandas(
-        _parse_pages, "page_id long, url string, tree string, slots array<int>, texts array<string>")
+    # Ids travel as text, since pandas would round large ones beside a null.
+    parsed = pages.select(F.col("page_id").cast("string"), "url", "html").mapInPandas(
+        _parse_pages, "page_id string, url string, tree string, slots array<int>, texts array<string>").withColumn(
+        "page_id", F.col("page_id").cast("long"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
     parsed.withColumns({"host": host, "shape": F.xxhash64("tree"), "content": F.xxhash64("slots", "texts"),
                         "row": F.monotonically_increasing_id()}).write.parquet(parsed_at)
     parsed = spark.read.parquet(parsed_at)
     # Both are stored, so that Spark knows their size before it chooses the join.
     copies_at = shared_folder(spark, "page-copies")
-    page_copies(parsed).write.parquet(copies_at)
-    differing = parsed.join(spark.read.parquet(copies_at), "row", "left_anti")
-    template_texts(differing, constant_share, least_pages).write.parquet(template_at)
+    with shuffles_removed(spark):
+        page_copies(parsed).write.parquet(copies_at)
+        differing = parsed.join(spark.read.parquet(copies_at), "row", "left_anti")
+        template_texts(differing, constant_share, least_pages).write.parquet(template_at)
     blocks = F.filter(F.arrays_zip("slots", "texts"), lambda b: ~F.coalesce(
         F.array_contains("constant", F.xxhash64(b["slots"], F.xxhash64(b["texts"]))), F.lit(False)))
     return (parsed.select("page_id", "url", "host", "shape", "slots", "texts")

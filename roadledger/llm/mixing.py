@@ -32,13 +32,13 @@ class MixPlan:
     seed: int = 20
 
 
-def source_targets(sizes: dict[str | None, int], plan: MixPlan) -> dict[str | None, float]:
-    """Words to take of each source. What a source can't fill is shared again
+def source_targets(sizes: dict[str | None, int], total: int, plan: MixPlan) -> dict[str | None, float]:
+    """Words to take of each source, of ``total`` words in all documents. What a source can't fill is shared again
     by weight among those below their limit."""
     names = sorted(sizes, key=lambda name: (name is None, name or ""))
     weight = {name: plan.weights[i % len(plan.weights)] for i, name in enumerate(names)}
     targets: dict[str | None, float] = {}
-    rest, open_ = plan.share * sum(sizes.values()), set(names)
+    rest, open_ = plan.share * total, set(names)
     while open_:
         unit = rest / sum(weight[name] for name in open_)
         full = {name for name in open_ if unit * weight[name] > plan.repeats * sizes[name]}
@@ -211,14 +211,14 @@ def mixed(docs: DataFrame, sources: Column, plan: MixPlan = MixPlan()) -> DataFr
     chosen by size to close the gap. mix_source_size and mix_target belong to
     the document's first source. Null and blank texts have no words; a null
     source is a source of its own, and an empty or null array one with null.
-    Rows that repeat a doc_id are drawn together. The same input and seed give
+    Rows that repeat a doc_id are drawn together, rows without one by their text. The same input and seed give
     the same mix; no rows give none.
     """
     spark = docs.sparkSession
     sources = F.when(F.size(F.coalesce(sources, F.array())) > 0, F.sort_array(sources, asc=True)).otherwise(F.array(F.lit(None).cast("string")))
     # Null sources are kept in the pattern's text.
     pattern = F.to_json(F.struct(sources.alias("in")), {"ignoreNullFields": "false"})
-    draw = F.xxhash64(F.lit(plan.seed), "doc_id")
+    draw = F.xxhash64(F.lit(plan.seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     marked = docs.withColumns({"mix_pattern": pattern, "mix_size": F.size(words(F.col("text"))).cast("long"), "mix_draw": draw})
     members = kept(marked.select(F.col("mix_pattern").alias("pattern"), F.col("mix_size").alias("size"), F.col("mix_draw").alias("draw")))
     totals = members.groupBy("pattern").agg(F.sum("size").alias("size"), F.avg("size").alias("mean")).collect()
@@ -227,17 +227,17 @@ def mixed(docs: DataFrame, sources: Column, plan: MixPlan = MixPlan()) -> DataFr
     for size, names in patterns.values():
         for name in names:
             sizes[name] = sizes.get(name, 0) + size
-    targets = source_targets(sizes, plan)
+    targets = source_targets(sizes, sum(size for size, _ in patterns.values()), plan)
     flows = pattern_flows(patterns, targets, plan.repeats)
     uses = {p: divmod(flows[p], size) if size else (1, 0) for p, (size, _) in patterns.items()}
     # The words of the last few documents are left to a choice by size.
     last = {row["pattern"]: min(uses[row["pattern"]][1], round(_LAST * row["mean"])) for row in totals}
     steps, closing = _chosen(members, {p: uses[p][1] for p in uses}, last)
     rows = [(p, sizes[names[0]], float(targets[names[0]]), uses[p][0], steps[p], closing[p]) for p, (_, names) in patterns.items()]
-    table = _small(spark, rows, f"mix_pattern string, mix_source_size long, mix_target double, uses int, steps {_STEPS}, closing array<long>")
-    once_more = _taken("mix_draw", "mix_size", F.col("steps")) | F.array_contains("closing", F.col("mix_draw"))
-    return (marked.join(table, "mix_pattern").withColumn("mix_copies", F.col("uses") + once_more.cast("int"))
-            .drop("uses", "steps", "closing", "mix_draw"))
+    table = _small(spark, rows, f"mix_pattern string, mix_source_size long, mix_target double, mix_uses int, mix_steps {_STEPS}, mix_closing array<long>")
+    once_more = _taken("mix_draw", "mix_size", F.col("mix_steps")) | F.array_contains("mix_closing", F.col("mix_draw"))
+    return (marked.join(table, "mix_pattern").withColumn("mix_copies", F.col("mix_uses") + once_more.cast("int"))
+            .drop("mix_uses", "mix_steps", "mix_closing", "mix_draw"))
 
 
 def repeated(docs: DataFrame, sources: Column, plan: MixPlan = MixPlan()) -> DataFrame:

@@ -79,7 +79,7 @@ def _pack_groups(plan: PackPlan):
         places, capacity = cheapest_pack(pieces["piece_tokens"].tolist(), plan)
         bins = [b for b, _ in places]
         return pd.DataFrame({
-            "doc_id": pieces["doc_id"].astype("Int64"), "piece_start": pieces["piece_start"], "n_tokens": pieces["piece_tokens"],
+            "doc_id": pieces["doc_id"], "piece_start": pieces["piece_start"], "n_tokens": pieces["piece_tokens"],
             "group_id": group, "bin_id": bins, "bin_offset": [o for _, o in places], "bin_length": [capacity[b] for b in bins]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,12 +121,14 @@ def packed_sequences(docs: DataFrame, plan: PackPlan = PackPlan(), tokenizer: st
     spark = docs.sparkSession
     folder = shared_folder(spark, "token-counts")
     counts = _token_counts(tokenizer_file(tokenizer))(F.col("text"))
-    docs.select("doc_id", counts.alias("n_tokens"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    # Ids travel as text, since pandas would round large ones beside a null.
+    docs.select(F.col("doc_id").cast("string"), counts.alias("n_tokens"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
     rows = spark.read.parquet(folder)
     groups = max(1, -(-rows.count() // plan.group_rows))
     dealt = rows.withColumn("group_id", F.pmod(F.xxhash64("row"), F.lit(groups)))
-    schema = ("doc_id long, piece_start long, n_tokens long, group_id long, bin_id long, bin_offset long, bin_length long")
-    return dealt.repartition("group_id").sortWithinPartitions("group_id", "row").mapInPandas(_pack_groups(plan), schema)
+    schema = ("doc_id string, piece_start long, n_tokens long, group_id long, bin_id long, bin_offset long, bin_length long")
+    packed = dealt.repartition("group_id").sortWithinPartitions("group_id", "row").mapInPandas(_pack_groups(plan), schema)
+    return packed.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 words = _candidates(text, spans)
             columns = list(map(list, zip(*words))) or [[]] * 5
             rows.append((doc_id, [dict(zip(("kind", "start", "end"), s)) for s in spans], *columns))
-        yield pd.DataFrame(rows, columns=["doc_id", "spans", "starts", "ends", "keys", "shapes", "matched"]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(rows, columns=["doc_id", "spans", "starts", "ends", "keys", "shapes", "matched"])
 
 
 def consistent_labels(weights: np.ndarray, keys: list[str], model: LabelModel) -> np.ndarray:
@@ -154,7 +154,7 @@ def _label(shape_weights: dict[str, float], model: LabelModel):
                     spans += [{"kind": LINKED, "start": starts[i], "end": ends[i], "matched": False}
                               for i in np.flatnonzero((odds > 0) & ~matched) if len(keys[i]) >= _TELLING]
                 labelled.append(spans)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "spans": labelled})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": labelled})
 
     return run
 
@@ -172,14 +172,16 @@ def personal_data(docs: DataFrame, model: LabelModel = LabelModel()) -> DataFram
     a doc_id are labelled one by one, and other columns are ignored.
     """
     span = "struct<kind:string,start:int,end:int{}>"
-    found = kept(docs.select("doc_id", "text").mapInPandas(
-        _extract, f"doc_id long, spans array<{span.format('')}>, starts array<int>, ends array<int>, keys array<string>, "
+    # Ids travel as text, since pandas would round large ones beside a null.
+    found = kept(docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        _extract, f"doc_id string, spans array<{span.format('')}>, starts array<int>, ends array<int>, keys array<string>, "
                   "shapes array<string>, matched array<boolean>"))
     seen = found.select(F.explode(F.arrays_zip("shapes", "matched")).alias("word")).groupBy("word.shapes").agg(
         F.sum(F.col("word.matched").cast("long")).alias("hits"), F.count("*").alias("n"))
     # A shape has at most four runs of four kinds and seven lengths, so their number is bounded.
     weights = {row["shapes"]: float(np.log((row["hits"] + 0.5) / (row["n"] - row["hits"] + 0.5))) for row in seen.collect()}
-    return found.mapInPandas(_label(weights, model), f"doc_id long, spans array<{span.format(',matched:boolean')}>")
+    labelled = found.mapInPandas(_label(weights, model), f"doc_id string, spans array<{span.format(',matched:boolean')}>")
+    return labelled.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,10 +32,17 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), F.filter(rows, lambda m: m["secret"].isNotNull())).otherwise(F.array())
 
 
-def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    """A row for each candidate with its place in the text."""
+def _searched(docs: DataFrame, repository: str, owner: str) -> DataFrame:
+    """Every document with a number of its own and all matches in its text."""
     every = F.concat(*(_matches(F.col("text"), kind) for kind in _ORDER))
-    found = docs.select("row", "content", F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.explode(every).alias("m"))
+    return (docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.coalesce("text", F.lit("")).alias("text"))
+            .select("doc_id", "repository", "owner", F.xxhash64("text").alias("content"), every.alias("matches"),
+                    F.monotonically_increasing_id().alias("row")))
+
+
+def _candidates(searched: DataFrame) -> DataFrame:
+    """A row for each candidate with its place in the text."""
+    found = searched.select("row", "content", "repository", "owner", F.explode("matches").alias("m"))
     so_far = Window.partitionBy("row", "m.kind").orderBy("m.i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("m.gap") + F.col("m.length")).over(so_far)
     placed = found.select("row", "content", "repository", "owner", "m.kind", (end - F.col("m.length")).alias("start"), end.alias("end"),
@@ -53,9 +60,9 @@ def owner_counts(candidates: DataFrame) -> DataFrame:
     everywhere costs one row for each task, repository and owner."""
     origins = (candidates.groupBy("secret", "content").agg(F.min("owner").alias("owner"))
                .groupBy("secret", "owner").agg(F.lit(1).alias("one")).groupBy("secret").agg(F.count("*").alias("origins")))
-    return (candidates.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
-            .groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
-            .groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")).join(origins, "secret"))
+    different = lambda column, name: (candidates.groupBy("secret", column).agg(F.lit(1).alias("one"))
+                                      .groupBy("secret").agg(F.count("*").alias(name)))
+    return different("repository", "repositories").join(different("owner", "owners"), "secret").join(origins, "secret")
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 1,
@@ -72,10 +79,9 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     empty texts have none; a null repository or owner counts as one of its own.
     Rows that repeat a doc_id are searched one by one; other columns are ignored.
     """
-    columns = list(dict.fromkeys(["doc_id", repository, owner]))
-    numbered = docs.select(*columns, F.coalesce("text", F.lit("")).alias("text"),
-                           F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("row"))
-    found = kept(_candidates(numbered, repository, owner))
+    # Stored, since a row that is computed again may get another number.
+    searched = kept(_searched(docs, repository, owner))
+    found = kept(_candidates(searched))
     judged = found.join(owner_counts(found), "secret").withColumn(
         "live", (F.col("origins") <= max_owners) & (F.col("repositories") <= max_repositories))
     by_place = Window.partitionBy("row").orderBy("start", "kind")
@@ -87,7 +93,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     spans = shown.groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct("start", "kind", "end", "live", "repositories", "owners"))).alias("spans"))
     named = F.transform("spans", lambda s: s.withField("kind", F.element_at(F.array(*map(F.lit, _ORDER)), s["kind"] + 1)))
-    return (numbered.select("doc_id", "row").join(spans, "row", "left")
+    return (searched.select("doc_id", "row").join(spans, "row", "left")
             .select("doc_id", F.coalesce(named, F.array()).alias("spans")))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -12,8 +11,6 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Words whose ids an encoder remembers before it starts anew.
 _REMEMBERED = 200_000
-# Letters whose lower case depends on their place in a word or is longer than one character.
-_CASE_BY_PLACE = re.compile("[\u03a3\u0130]")
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -31,7 +28,8 @@ class _KnownWords(dict):
         self.tokenizer, self.model, self.dtype = tokenizer, tokenizer.model, dtype
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+        # Beyond Latin-1, a letter may turn into several characters, the last of which is none.
+        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha() and word[-2] < "\u0100":
             found = self[word[:-1]] + self[word[-1]]
         else:
             if word.isascii() and word.isalpha() and word.islower():  # nothing to normalise or split
@@ -62,11 +60,10 @@ class WordEncoder:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         text = text or ""
-        if text.isascii() or not _CASE_BY_PLACE.search(text):
-            lowered = text.lower()
-            # A special token counts only as it is written.
-            if not any(token in lowered for token in self.special):
-                text = lowered
+        # Only A-Z, as the case of other letters can depend on their place. A special token counts only as it is written.
+        lowered = text.encode().lower().decode()
+        if not any(token in lowered for token in self.special):
+            text = lowered
         return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
 

@@ -11,7 +11,7 @@ from roadledger.llm import main_text, mixing, packing, token_files, tokens
 
 
 def test_targets_share_again_what_full_sources_leave():
-    targets = mixing.source_targets({"b": 1000, "a": 10, None: 500}, mixing.MixPlan())
+    targets = mixing.source_targets({"b": 1000, "a": 10, None: 500}, 1510, mixing.MixPlan())
     assert list(targets) == ["a", None, "b"] or set(targets) == {"a", "b", None}
     assert targets["a"] == 20 and targets[None] == 1000 and abs(sum(targets.values()) - 1.5 * 1510) < 1e-6
 
