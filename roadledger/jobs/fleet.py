@@ -26,8 +26,14 @@ def _docs(spark, tables_dir):
     return T.read_table(spark, tables_dir, T.FLEET_DOCS)
 
 
-def ingest_fleet_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FL.ingest_fleet_docs(_docs(spark, tables_dir))
+def ingest_fleet_docs(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Store one typed row per plate as the fleet table at ``table_path``, by
+    default in a new folder, and return it from there."""
+    vehicles = FL.ingest_fleet_docs(_docs(spark, tables_dir))
+    load = TableSet(spark, table_path or shared_path(spark, "fleet")).begin()
+    load.replace_all("vehiculos", vehicles)
+    load.publish()
+    return load.read("vehiculos", vehicles.schema)
 
 
 def classify_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,10 +49,21 @@ def clean_feed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "estado_vehiculo", "nombre_conductor", "cc_conductor")
 
 
-def drop_test_records(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Feed rows without test records; pass an Observation to read the removed count."""
-    kept = FL.drop_test_records(_feed(spark, tables_dir), "nombre_conductor", FL.TEST_MARKER, observation)
-    return kept.select("archivo", "fila", "placa", "nombre_conductor")
+FEED, LOADS = "terceros", "cargas"
+
+
+def drop_test_records(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Store the feed rows that are no test records, together with the number of
+    removed ones (table ``cargas``), at ``table_path``, by default in a new
+    folder, and return the rows from there. One pass stores and counts."""
+    removed = Observation()
+    kept = FL.drop_test_records(_feed(spark, tables_dir), "nombre_conductor", FL.TEST_MARKER, removed).select(
+        "archivo", "fila", "placa", "nombre_conductor")
+    load = TableSet(spark, table_path or shared_path(spark, "vehicle-feed")).begin()
+    load.replace_all(FEED, kept)
+    load.add(LOADS, spark.createDataFrame([("drop_test_records", removed.get["removed"])], "operacion string, eliminadas long"))
+    load.publish()
+    return load.read(FEED, kept.schema)
 
 
 def collapse_vehicle_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

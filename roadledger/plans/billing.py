@@ -27,9 +27,10 @@ def valid_cell(c) -> Column:
     return text.is_valid_text(c, ("nan",))
 
 
-def _distinct_with_nulls(c: str) -> Column:
-    """Number of distinct values, a missing value counting as one more."""
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+def _varies(c: str) -> Column:
+    """Whether a column takes more than one value, a missing value counting as one."""
+    filled = F.count(F.col(c))
+    return F.coalesce(F.min(c) != F.max(c), F.lit(False)) | ((filled > 0) & (filled < F.count(F.lit(1))))
 
 
 def preinvoice_batch(rows: DataFrame, batch: str = "batch", row_idx: str = "row_idx", remesa: str = "remesa",
@@ -50,8 +51,7 @@ def preinvoice_batch(rows: DataFrame, batch: str = "batch", row_idx: str = "row_
         "__amt": money.parse_money(amount),
     })
     header_aggs = [F.min_by(F.struct("__o", "__d", "__a"), F.col(row_idx)).alias("__h"),
-                   ((_distinct_with_nulls("__o") > 1) | (_distinct_with_nulls("__d") > 1)
-                    | (_distinct_with_nulls("__a") > 1)).alias("varia")]
+                   (_varies("__o") | _varies("__d") | _varies("__a")).alias("varia")]
     header = valid.groupBy(batch).agg(*header_aggs)
     if notes:
         distinct_notes = (valid.filter(valid_cell(notes)).select(batch, text.strip_ws(notes).alias("__n")).distinct())

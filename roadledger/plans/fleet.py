@@ -105,9 +105,7 @@ def drop_test_records(df: DataFrame, col: str = "nombre_conductor", marker: str
     rows stream through (no second pass); read it after the first action.
     Without the column nothing is removed.
     """
-    if col not in df.columns:
-        return df
-    flag = test_row(col, marker)
+    flag = test_row(col, marker) if col in df.columns else F.lit(False)
     if observation is not None:
         df = df.observe(observation, F.count_if(flag).alias("removed"))
     return df.filter(~flag)

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from ..session import ensure_checkpoint_dir
 
 
 def landed_files(spark: SparkSession, path: str, suffixes=None) -> DataFrame:
@@ -38,13 +41,29 @@ def latest_file(files: DataFrame) -> DataFrame:
     return files.groupBy("carpeta").agg(best.alias("__b")).select("carpeta", "__b.*")
 
 
-def read_json_records(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Landed API pages under ``path``: each file holds one JSON document, an
-    array of records or a single record, and every record becomes a row.
+_BROKEN = "__broken_page"
+
+
+def read_json_pages(spark: SparkSession, path: str, schema) -> tuple[DataFrame, DataFrame]:
+    """Landed API pages under ``path`` as (records, malformed pages).
 
-    An explicit ``schema`` avoids a pass to infer one and gives absent
-    fields as NULL. Files are split across tasks; a document is parsed whole
-    (multi-line JSON), so page files should be of page size.
+    Each file holds one JSON document, an array of records or a single record,
+    and every record becomes a row. An explicit ``schema`` avoids a pass to
+    infer one and gives absent fields as NULL. A page that is cut off, is no
+    JSON or doesn't fit the schema is set aside whole, as (ruta, contenido).
+    Files are split across tasks, but a document is parsed whole, so page files
+    should be of page size. They are parsed once and kept in the shared
+    checkpoint folder, so both results tell of the same reading.
     """
-    return (spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", "true")
-            .json(path))
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    ensure_checkpoint_dir(spark)
+    pages = (spark.read.schema(StructType([*fields, StructField(_BROKEN, StringType())])).option("multiLine", True)
+             .option("columnNameOfCorruptRecord", _BROKEN).option("recursiveFileLookup", "true").json(path)
+             .select("*", F.col("_metadata.file_path").alias("__path")).checkpoint())
+    broken = pages.where(F.col(_BROKEN).isNotNull()).groupBy(F.col("__path").alias("ruta"))
+    return pages.where(F.col(_BROKEN).isNull()).select(*fields.names), broken.agg(F.first(_BROKEN).alias("contenido"))
+
+
+def read_json_records(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The records of ``read_json_pages`` alone."""
+    return read_json_pages(spark, path, schema)[0]

@@ -1,9 +1,9 @@
 """Fleet jobs against their reference SQL on the sample and odd tables."""
 
 import pytest
-from pyspark.sql import Observation
 
 from roadledger.jobs import fleet as J
+from roadledger.sources.tableset import TableSet
 
 from .conftest import assert_same, duck
 
@@ -23,11 +23,26 @@ def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql, which):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
-def test_drop_test_records_reports_removed_rows(spark, small_dir):
-    obs = Observation("test_rows")
-    kept = J.drop_test_records(spark, small_dir, obs).count()
+def test_drop_test_records_reports_removed_rows(spark, small_dir, tmp_path):
+    kept = J.drop_test_records(spark, small_dir, str(tmp_path / "feed")).count()
     total = duck(small_dir).execute("SELECT COUNT(*) FROM vehicle_feed").fetchone()[0]
-    assert kept + obs.get["removed"] == total
+    removed = TableSet(spark, str(tmp_path / "feed")).read(J.LOADS, "operacion string, eliminadas long").collect()
+    assert [tuple(r) for r in removed] == [("drop_test_records", total - kept)] and total > kept
+
+
+def test_a_feed_without_the_marker_column_keeps_all_rows(spark):
+    from pyspark.sql import Observation
+
+    from roadledger.plans import fleet as FL
+    removed = Observation()
+    assert FL.drop_test_records(spark.range(3).toDF("fila"), observation=removed).count() == 3 and removed.get == {"removed": 0}
+
+
+def test_a_second_load_replaces_the_fleet_table(spark, small_dir, tmp_path):
+    path = str(tmp_path / "fleet")
+    first = J.ingest_fleet_docs(spark, small_dir, path)
+    assert J.ingest_fleet_docs(spark, small_dir, path).exceptAll(first).isEmpty()
+    assert TableSet(spark, path).read("vehiculos", first.schema).count() == first.count() > 0
 
 
 def test_cleaning_twice_equals_cleaning_once(spark, odd_dir):

@@ -128,6 +128,48 @@ def test_workbook_cells_keep_their_row_and_column(spark):
     assert parsed == [(1, "datos", [(0, ["Remesa", "Valor"]), (1, ["RM-1", None, "12.5"]), (3, [None, "TRUE"])])]
 
 
+def test_workbook_dates_are_told_by_their_format():
+    import io
+    import zipfile
+
+    from roadledger.sources import workbooks
+
+    # A made-up workbook: style 1 is a built-in date, 2 a date of its own, 3 a duration, 4 money with a text in quotes.
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    cells = [(0, "45000"), (1, "45000"), (2, "45000.75"), (3, "1.5"), (4, "45000"), (1, "0.3125"), (1, "59"), (1, "61"), (1, "-1")]
+
+    def workbook(properties: str) -> list:
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}">{properties}<sheets>'
+                        '<sheet name="datos" sheetId="1" r:id="rId1"/></sheets></workbook>')
+            zf.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/'
+                        '2006/relationships"><Relationship Id="rId1" Target="worksheets/a.xml"/></Relationships>')
+            zf.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><numFmts><numFmt numFmtId="164" formatCode="[$-240A]d/mm/yyyy\\ hh:mm"/>'
+                        '<numFmt numFmtId="165" formatCode="[h]:mm"/><numFmt numFmtId="166" formatCode="#,##0&quot; pesos y dias&quot;;[Red]-#,##0"/>'
+                        '</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="166"/>'
+                        '</cellXfs></styleSheet>')
+            zf.writestr("xl/worksheets/a.xml", f'<worksheet xmlns="{main}"><sheetData><row r="1">'
+                        + "".join(f'<c s="{style}"><v>{value}</v></c>' for style, value in cells) + "</row></sheetData></worksheet>")
+        return workbooks.parse_workbook(buf.getvalue())[0][2][0][1]
+
+    assert workbook("") == ["45000", "2023-03-15 00:00:00", "2023-03-15 18:00:00", "1.5", "45000", "07:30:00", "1900-02-28 00:00:00",
+                            "1900-03-01 00:00:00", "-1"]
+    assert workbook('<workbookPr date1904="1"/>')[1] == "2027-03-16 00:00:00"
+
+
+def test_malformed_json_pages_are_set_aside(spark, tmp_path):
+    # Made-up pages: an array, a single record, an array that is cut off, an error page, an empty array and an empty file.
+    pages = {"a": '[{"n": 1, "v": "x"},\n {"n": 2}]', "b": '{"n": 3, "v": null}', "c": '[{"n": 4}, {"n": 5', "d": "<html>502</html>",
+             "e": "[]", "f": ""}
+    for name, body in pages.items():
+        (tmp_path / f"{name}.json").write_text(body)
+    records, malformed = files.read_json_pages(spark, str(tmp_path), "n long, v string")
+    assert sorted(tuple(r) for r in records.collect()) == [(1, "x"), (2, None), (3, None)]
+    assert {r.ruta[-6:]: r.contenido for r in malformed.collect()} == {"c.json": pages["c"], "d.json": pages["d"]}
+
+
 def test_header_cleaning_keeps_repeated_names(spark):
     df = spark.createDataFrame([(1, 2, 3, 4)], [" Placa ", "Placa", "Fecha Llegada", "Valor"])
     out = html.normalize_headers(df, {"Valor": "valor"})

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from roadledger import tables as T
-from roadledger.jobs import manifests, shifts
+from roadledger.jobs import billing, manifests, shifts
 from roadledger.operators import audit
 from roadledger.plans import manifests as M
 from roadledger.sources.tableset import TableSet
@@ -60,3 +60,23 @@ def test_retention_moves_each_row_once(spark, tmp_path):
     assert moved[0] > 0 == moved[1] and archived.count() == sum(moved)
     assert rows_of_spark(kept.select("operacion_id").union(archived.select("operacion_id"))) == rows_of_spark(log.select("operacion_id"))
     assert kept.where("hora < '2024-08-02'").isEmpty()
+
+
+def test_special_services_log_rows_without_an_amount(spark, tmp_path):
+    sheet = spark.createDataFrame([(1, "R1", "2.5"), (2, "R2", " "), (3, None, "7"), (4, "nan", ""), (5, "R5", None), (6, "R6", "x")],
+                                  "id long, remesa string, amount_text string")
+    path = str(tmp_path / "services")
+    rows = billing.load_special_services(spark, sheet, "id", path).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, "R1", 2, "ok"), (2, "R2", None, "error"), (5, "R5", None, "error"), (6, "R6", None, "ok")]
+    errors = TableSet(spark, path).read(billing.ERRORS, "operacion string, datos_fallidos string").orderBy("datos_fallidos").collect()
+    assert [tuple(r) for r in errors] == [("special_service_charges", "2|R2"), ("special_service_charges", "5|R5")]
+
+
+def test_preinvoice_header_tells_where_values_vary(spark):
+    from roadledger.plans.billing import preinvoice_batch
+
+    rows = [("same", 0, "R1", "A", "B", None), ("same", 1, "R2", "A", "B", None), ("two", 0, "R1", "A", "B", "C"), ("two", 1, "R2", "A", "D", "C"),
+            ("gap", 0, "R1", "A", "B", "C"), ("gap", 1, "R2", None, "B", "C")]
+    sheet = spark.createDataFrame([(*r, "10") for r in rows], "batch string, row_idx int, remesa string, origen string, destino string, "
+                                                              "agencia string, amount_text string")
+    assert {(r.batch, r.varia) for r in preinvoice_batch(sheet).collect()} == {("same", False), ("two", True), ("gap", True)}
