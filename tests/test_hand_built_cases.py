@@ -1,6 +1,7 @@
 """Hand-built inputs with expected results for readers, ids, rosters and settlements."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -85,3 +86,32 @@ def test_uniqueness_ignores_missing_values(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, None), (5, "b")], "id int, v string")
     got = {r.id: r.reasons for r in quality.validate(rows, [quality.unique("v")]).collect()}
     assert got == {1: ["unique:v"], 2: ["unique:v"], 3: [], 4: [], 5: []}
+
+
+def test_amounts_round_half_to_even_at_any_length(spark):
+    import decimal
+
+    from roadledger.functions import money
+
+    texts = ["2.5", "3.5", "-2.5", "-3.5", "-0.4", "+7", "007", " 1,234.50 ", "2.50000000000000000000000001", "0.4999999999999999999999999",
+             "123456789012345678901234567.5", "99999999999999999999999999999999999999", "1.2.3", ".5", "5.", "abc", "", None]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in frame.orderBy("i").select(money.coerce_amount("t")).collect()]
+
+    def plain(t):
+        s = (t or "").replace(",", "").strip()
+        if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s):
+            return t
+        with decimal.localcontext(prec=80):
+            return str(int(decimal.Decimal(s).quantize(decimal.Decimal(1), decimal.ROUND_HALF_EVEN)))
+
+    assert got == [plain(t) for t in texts]
+
+
+def test_decimals_convert_only_exactly(spark):
+    from roadledger.functions import money
+
+    texts = ["1234.567", "1234.56", "1234.5", "1234.5600", "1234", "1234.", "-7.10", "1,5"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [None if r[0] is None else str(r[0]) for r in frame.orderBy("i").select(money.plain_decimal("t")).collect()]
+    assert got == [None, "1234.56", "1234.50", "1234.56", "1234.00", None, "-7.10", None]
