@@ -9,7 +9,7 @@ handling splits a hot key's partition when one key holds many rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -118,33 +118,50 @@ def merge_audit(merged: DataFrame, keys: Sequence[str], table: str, actor: str)
 
 
 def apply_patches(target: DataFrame, patches: DataFrame, key: str, fields: Sequence[str], order_col: str,
-                  mode: str = "coalesce") -> DataFrame:
+                  mode: str = "coalesce", clear: Mapping[str, str] | None = None, closed_by: str | None = None) -> DataFrame:
     """Apply field patches to a keyed table.
 
     ``coalesce``: per key and field, the last patch (by ``order_col``) with a
-    non-NULL value wins; NULL keeps the old value. ``replace``: the last
-    patch overwrites every listed field, NULLs included.
+    non-NULL value wins; NULL keeps the old value. ``clear`` names, for some
+    fields, a boolean column of the patches; where it is true, the patch empties
+    the field, whatever value it also gives. ``replace``: the last patch
+    overwrites every listed field, NULLs included. ``once``: as ``coalesce``,
+    but a row whose field ``closed_by`` is filled takes no more patches, so the
+    first patch that fills it is the last one applied.
+
     One row per patched key with ``status``: ``not_found`` (key absent from
-    the target; fields NULL), ``updated`` (some field changed) or
-    ``unchanged``. The per-key reduction is an aggregation with a map-side
-    partial step, so a key with many patches never becomes one large group.
+    the target; fields NULL), ``rejected`` (closed before the first patch),
+    ``updated`` (some field changed) or ``unchanged``. The per-key reductions
+    are aggregations with a map-side partial step, so a key with many patches
+    never becomes one large group.
     """
-    if mode == "coalesce":
-        aggs = [F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.struct(order_col, f))).alias(f"__p_{f}")
-                for f in fields]
-    elif mode == "replace":
-        aggs = [F.max_by(F.col(f), F.struct(order_col, *fields)).alias(f"__p_{f}") for f in fields]
-    else:
+    if mode not in ("coalesce", "replace", "once"):
         raise ValueError(f"unknown patch mode {mode!r}")
+    if (mode == "once") != (closed_by is not None) or (closed_by and closed_by not in fields):
+        raise ValueError("mode 'once', and no other, needs closed_by to name one of the fields")
+    clear = clear or {}
+    if mode == "replace" and clear:
+        raise ValueError("mode 'replace' empties fields by NULL and takes no clear flags")
+    if closed_by:
+        closes = F.col(closed_by).isNotNull() & ~(F.coalesce(F.col(clear[closed_by]), F.lit(False)) if closed_by in clear else F.lit(False))
+        closing = patches.where(closes).groupBy(F.col(key).alias("__k")).agg(F.min(order_col).alias("__closing"))
+        patches = patches.join(closing, F.col(key) == F.col("__k"), "left").where(
+            F.col("__closing").isNull() | (F.col(order_col) <= F.col("__closing")))
+    aggs = []
+    for f in fields:
+        cleared = F.coalesce(F.col(clear[f]), F.lit(False)) if f in clear else F.lit(False)
+        given = F.struct(F.when(~cleared, F.col(f)).alias("v"))
+        order = F.struct(order_col, *fields) if mode == "replace" else F.when(cleared | F.col(f).isNotNull(), F.struct(order_col, cleared, f))
+        aggs.append(F.max_by(given, order).alias(f"__p_{f}"))
     last = patches.groupBy(key).agg(*aggs)
     t = target.select(key, *[F.col(f).alias(f"__o_{f}") for f in fields], F.lit(True).alias("__found"))
     j = last.join(t, key, "left")
-    new = {f: (F.coalesce(F.col(f"__p_{f}"), F.col(f"__o_{f}")) if mode == "coalesce" else F.col(f"__p_{f}"))
-           for f in fields}
+    shut = F.col(f"__o_{closed_by}").isNotNull() if closed_by else F.lit(False)
+    new = {f: F.when(F.col(f"__p_{f}").isNotNull() & ~shut, F.col(f"__p_{f}.v")).otherwise(F.col(f"__o_{f}")) for f in fields}
     changed = F.lit(False)
     for f in fields:
         changed = changed | ~new[f].eqNullSafe(F.col(f"__o_{f}"))
-    status = (F.when(F.col("__found").isNull(), F.lit("not_found"))
+    status = (F.when(F.col("__found").isNull(), F.lit("not_found")).when(shut, F.lit("rejected"))
               .when(changed, F.lit("updated")).otherwise(F.lit("unchanged")))
     return j.select(key, status.alias("status"),
                     *[F.when(F.col("__found").isNotNull(), new[f]).alias(f) for f in fields])
