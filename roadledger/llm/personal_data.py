@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from .common import kept, read_table
 
 KINDS = ("email", "ip", "card", "phone")
-LINKED = "linked"  # spans that only the model finds
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -83,10 +82,11 @@ def _shape(token: str) -> str:
 
 
 def _candidates(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
-    """(start, end, key, shape, matched) of every word with a digit or @. Words
-    with the same key are mentions of the same thing."""
-    ordered, at, found = sorted((start, end) for _, start, end in spans), 0, []
-    reach = 0  # end of the spans that began before the word ends
+    """(start, end, key, shape, label) of every word with a digit or @. The label
+    is one more than the place in KINDS of the pattern that matched there, or 0.
+    Words with the same key are mentions of the same thing."""
+    ordered, at, found = sorted((start, end, KINDS.index(kind) + 1) for kind, start, end in spans), 0, []
+    reach, label = 0, 0  # the span that reaches farthest of those that began before the word ends
     for match in _TOKEN.finditer(text):
         if not _MARKED.search(match[0]):
             continue
@@ -96,9 +96,11 @@ def _candidates(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
         start = match.start() + match[0].index(token)
         end = start + len(token)
         while at < len(ordered) and ordered[at][0] < end:
-            reach, at = max(reach, ordered[at][1]), at + 1
+            if ordered[at][1] > reach:
+                _, reach, label = ordered[at]
+            at += 1
         key = "".join(c for c in token.lower() if c.isalnum())
-        found.append((start, end, key, _shape(token), reach > start))
+        found.append((start, end, key, _shape(token), label if reach > start else 0))
     return found
 
 
@@ -112,14 +114,17 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 words = _candidates(text, spans)
             columns = list(map(list, zip(*words))) or [[]] * 5
             rows.append((doc_id, [dict(zip(("kind", "start", "end"), s)) for s in spans], *columns))
-        yield pd.DataFrame(rows, columns=["doc_id", "spans", "starts", "ends", "keys", "shapes", "matched"])
+        yield pd.DataFrame(rows, columns=["doc_id", "spans", "starts", "ends", "keys", "shapes", "labels"])
 
 
 def consistent_labels(weights: np.ndarray, keys: list[str], model: LabelModel) -> np.ndarray:
-    """Log-odds that each candidate is personal data, after loopy message
-    passing over a chain of neighbours and ties between equal keys. Equal keys
-    are tied in order of appearance, so ties grow with the words, not their pairs."""
-    n, last, pairs, ties = len(weights), {}, [], []
+    """Log-odds of each label against the first for each candidate, after loopy
+    message passing over a chain of neighbours and ties between equal keys.
+
+    ``weights`` has a row for each candidate and a column for each label. A tie
+    favours equal labels at its ends. Equal keys are tied in order of
+    appearance, so ties grow with the words, not their pairs."""
+    last, pairs, ties = {}, [], []
     for i, key in enumerate(keys):
         if i:
             pairs.append((i - 1, i))
@@ -131,28 +136,39 @@ def consistent_labels(weights: np.ndarray, keys: list[str], model: LabelModel) -
     if not pairs:
         return weights
     a, b = np.array(pairs).T
-    source, target, tie = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(ties, 2)
+    source, target = np.concatenate([a, b]), np.concatenate([b, a])
+    gain = np.expm1(np.tile(ties, 2))[:, None]
     back = np.roll(np.arange(2 * len(a)), len(a))
-    messages = np.zeros(2 * len(a))
+    messages = np.zeros((2 * len(a), weights.shape[1]))
+    # The messages to a candidate lie together in this order, and each candidate gets some.
+    order = np.argsort(target, kind="stable")
+    starts = np.searchsorted(target[order], np.arange(len(weights)))
     for _ in range(model.rounds):
-        belief = weights + np.bincount(target, messages, n)
-        sent = belief[source] - messages[back]
-        messages = (messages + np.logaddexp(tie + sent, 0) - np.logaddexp(sent, tie)) / 2
-    return weights + np.bincount(target, messages, n)
+        sent = (weights + np.add.reduceat(messages[order], starts))[source] - messages[back]
+        likely = np.exp(sent - sent.max(axis=1, keepdims=True))
+        passed = np.log(likely.sum(axis=1, keepdims=True) + gain * likely)
+        messages = (messages + passed - passed[:, :1]) / 2
+    return weights + np.add.reduceat(messages[order], starts)
+
 
+def _label(shape_weights: dict[str, np.ndarray], model: LabelModel):
+    unknown = np.zeros(len(KINDS) + 1)
+    certain = model.match_weight * (2 * np.eye(len(KINDS) + 1) - 1)  # by the label of the pattern that matched
+    certain -= certain[:, :1]
 
-def _label(shape_weights: dict[str, float], model: LabelModel):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             labelled = []
-            for spans, starts, ends, keys, shapes, matched in zip(*(batch[c] for c in batch.columns[1:])):
+            for spans, starts, ends, keys, shapes, labels in zip(*(batch[c] for c in batch.columns[1:])):
                 spans = [dict(span) | {"matched": True} for span in spans]
-                matched = np.array(matched, bool)
-                weights = np.where(matched, model.match_weight, [shape_weights.get(s, 0.0) for s in shapes])
-                if not matched.all() and (weights > 0).any():  # without a positive weight no label can turn positive
-                    odds = consistent_labels(weights, list(keys), model)
-                    spans += [{"kind": LINKED, "start": starts[i], "end": ends[i], "matched": False}
-                              for i in np.flatnonzero((odds > 0) & ~matched) if len(keys[i]) >= _TELLING]
+                labels = np.array(labels, int)
+                if not labels.all():
+                    weights = np.array([certain[label] if label else shape_weights.get(s, unknown) for label, s in zip(labels, shapes)])
+                    if (weights > 0).any():  # without a positive weight no label can turn positive
+                        best = consistent_labels(weights, list(keys), model).argmax(axis=1)
+                        spans += [{"kind": KINDS[best[i] - 1], "start": starts[i], "end": ends[i], "matched": False}
+                                  for i in np.flatnonzero((best > 0) & (labels == 0)) if len(keys[i]) >= _TELLING]
+                        spans.sort(key=lambda span: (KINDS.index(span["kind"]), span["start"]))
                 labelled.append(spans)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": labelled})
 
@@ -164,22 +180,23 @@ def personal_data(docs: DataFrame, model: LabelModel = LabelModel()) -> DataFram
     end, matched) in code points, end exclusive, by kind and then start.
 
     Patterns find the spans of KINDS. Then every word with a digit or @ is a
-    node of a skip-chain conditional random field: its own weight is the
-    log-odds, over all documents, that words of its shape are part of a match;
-    neighbours and repeated words share potentials. Words that the model
-    labels although no pattern matched them become spans of kind "linked", and
-    pattern spans always stay. Null and empty texts have none, rows that repeat
+    node of a skip-chain conditional random field, whose labels are the kinds
+    and "none": its own weights are the log-odds, over all documents, that words
+    of its shape are part of a match of each kind; neighbours and repeated words
+    share potentials. Words that the model labels although no pattern matched
+    them become spans of that kind that are not ``matched``, and pattern spans
+    always stay. Null and empty texts have none, rows that repeat
     a doc_id are labelled one by one, and other columns are ignored.
     """
     span = "struct<kind:string,start:int,end:int{}>"
     # Ids travel as text, since pandas would round large ones beside a null.
     found = kept(docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
         _extract, f"doc_id string, spans array<{span.format('')}>, starts array<int>, ends array<int>, keys array<string>, "
-                  "shapes array<string>, matched array<boolean>"))
-    seen = found.select(F.explode(F.arrays_zip("shapes", "matched")).alias("word")).groupBy("word.shapes").agg(
-        F.sum(F.col("word.matched").cast("long")).alias("hits"), F.count("*").alias("n"))
+                  "shapes array<string>, labels array<int>"))
+    hits = [F.count_if(F.col("word.labels") == label) for label in range(len(KINDS) + 1)]
+    seen = found.select(F.explode(F.arrays_zip("shapes", "labels")).alias("word")).groupBy("word.shapes").agg(F.array(*hits).alias("hits"))
     # A shape has at most four runs of four kinds and seven lengths, so their number is bounded.
-    weights = {row["shapes"]: float(np.log((row["hits"] + 0.5) / (row["n"] - row["hits"] + 0.5))) for row in seen.collect()}
+    weights = {row["shapes"]: np.log((np.array(row["hits"]) + 0.5) / (row["hits"][0] + 0.5)) for row in seen.collect()}
     labelled = found.mapInPandas(_label(weights, model), f"doc_id string, spans array<{span.format(',matched:boolean')}>")
     return labelled.withColumn("doc_id", F.col("doc_id").cast("long"))
 
@@ -188,7 +205,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of personal data in the documents table with counts and a digest of the pattern spans."""
     found = personal_data(read_table(spark, tables_dir, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["matched"] & (s["kind"] == kind))).cast("long")
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS),
                         F.sha2(listed(F.filter("spans", lambda s: s["matched"])), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Quality rules, personal data, secrets and quality scores against plain versions."""
 
+import itertools
 import re
 from collections import Counter
 
@@ -86,14 +87,28 @@ def test_pattern_spans(docs_of):
 def test_repeated_mentions_are_labelled_alike(docs_of):
     texts = ["call +1 487 5557209 today and later ask 5557209 or room 12"] + [f"ring +1 487 555{i}209 now" for i in range(1000, 1040)]
     first = next(r for r in personal_data.personal_data(docs_of(texts)).collect() if r.doc_id == 1)
-    linked = [texts[0][s.start:s.end] for s in first.spans if s.kind == personal_data.LINKED]
-    assert linked == ["5557209"]
+    linked = [(s.kind, texts[0][s.start:s.end]) for s in first.spans if not s.matched]
+    assert linked == [("phone", "5557209")]
 
 
 def test_an_address_is_labelled_where_no_pattern_matched(docs_of):
     texts = ["write to info@müller.de today"] + [f"write to anna@firm{chr(97 + i)}.de today" for i in range(20)]
     first = next(r for r in personal_data.personal_data(docs_of(texts)).collect() if r.doc_id == 1)
-    assert [(s.kind, texts[0][s.start:s.end]) for s in first.spans] == [(personal_data.LINKED, "info@müller.de")]
+    assert [(s.kind, texts[0][s.start:s.end], s.matched) for s in first.spans] == [("email", "info@müller.de", False)]
+
+
+def test_messages_on_a_chain_give_exact_odds():
+    # On a chain without repeats, message passing is exact, so the odds equal those over all labellings.
+    model = personal_data.LabelModel(neighbour_tie=0.7, rounds=60)
+    weights = np.random.default_rng(2).normal(size=(4, 3))
+    weights -= weights[:, :1]
+    mass = np.zeros((4, 3))
+    for labels in itertools.product(range(3), repeat=4):
+        score = sum(weights[i, y] for i, y in enumerate(labels)) + 0.7 * sum(a == b for a, b in zip(labels, labels[1:]))
+        for i, y in enumerate(labels):
+            mass[i, y] += np.exp(score)
+    odds = personal_data.consistent_labels(weights, list("abcd"), model)
+    assert np.allclose(odds - odds[:, :1], np.log(mass / mass[:, :1]))
 
 
 def test_live_secrets_by_repositories_and_owners(spark):
