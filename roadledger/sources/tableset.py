@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from . import store
 
 PART = "parte"
+# Rows are written once and read by many loads, so the smaller files are worth their compression time.
+_FILES = {"compression": "zstd"}
 _PIECES = f"tabla string, {PART} int, carpeta string"
 
 
@@ -61,13 +63,15 @@ class Load(TableSet):
     def add(self, table: str, rows: DataFrame) -> None:
         """Append rows to a table."""
         folder = self._new_folder(table)
-        rows.write.parquet(folder)
+        rows.write.options(**_FILES).parquet(folder)
         self.pieces.append(Piece(table, None, folder))
 
-    def replace(self, table: str, rows: DataFrame, parts: Iterable[int]) -> None:
-        """Put ``rows``, which name their part in the column ``parte``, in the place of the given parts."""
+    def replace(self, table: str, rows: DataFrame, parts: Iterable[int], dealt: bool = False) -> None:
+        """Put ``rows``, which name their part in the column ``parte``, in the place of the given parts.
+
+        Rows that are already ``dealt`` out by part aren't shuffled again."""
         folder, gone = self._new_folder(table), set(parts)
-        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        (rows if dealt else rows.hint("rebalance", PART)).write.options(**_FILES).partitionBy(PART).parquet(folder)
         self.pieces = [p for p in self.pieces if p.table != table or p.part not in gone]
         self.pieces += [Piece(table, part, f"{folder}/{PART}={part}") for part in sorted(gone & store.partitions(self.spark, folder, PART))]
 

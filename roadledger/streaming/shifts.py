@@ -15,7 +15,7 @@ prices the periods that have ended since the last one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,56 +23,79 @@ from ..functions import dates
 from ..operators.audit import AUDIT_COLUMNS, as_text
 from ..operators.ranking import latest_per_key
 from ..plans import settlement as S
-from ..plans.shifts import KEY, latest_shift_versions
+from ..plans.shifts import KEY
 from ..sources.tableset import PART, Load, TableSet, part_of
 
 AUDITED_FIELDS = ("placa", "sector", "estacion", "hora_inicio", "hora_final", "km_final", "total_cobro",
                   "cobro_auxiliar", "cobro_sin_auxiliar", "total_turno")
 CURRENT, AUDIT, PRICED, PRICED_UNTIL = "turnos", "auditoria", "liquidados", "liquidado_hasta"
-# The load that priced a shift; the latest counts.
+# The load that changed or priced a shift; of prices the latest counts.
 LOAD = "carga"
+# The audited values and the monthly-fee group of a shift before that change.
+BEFORE = "antes"
 PARTS = 64
+# Each part is merged in so many slices, so that no task has to sort a whole part of a large table.
+SLICES = 8
 
 
-def _rank(row: str) -> Column:
+def _rank() -> Column:
     """The order in which rows of a shift replace each other, as in latest_shift_versions."""
-    end = F.col(f"{row}.hora_final")
-    return F.struct(F.col(f"{row}.cargado_en"), end.isNotNull(), F.coalesce(end, F.lit(0)))
-
-
-def accepted_changes(batch: DataFrame, load: Load) -> DataFrame:
-    """(parte, antes, despues): the shifts of a batch that beat their stored
-    row, with that row, or null for new shifts. Stored once and read by all that follows."""
-    arrived = latest_shift_versions(batch)
-    arrived = arrived.select(part_of([KEY], PARTS).alias(PART), F.struct(*arrived.columns).alias("despues")).checkpoint()
-    touched = [row[0] for row in arrived.select(PART).distinct().collect()]
-    stored = load.read(CURRENT, batch.schema, touched)
-    both = arrived.join(stored.select(F.struct(*stored.columns).alias("antes")),
-                        F.col(f"antes.{KEY}") == F.col(f"despues.{KEY}"), "left")
-    return both.where(F.col("antes").isNull() | (_rank("despues") > _rank("antes"))).checkpoint()
+    end = F.col("hora_final")
+    return F.struct("cargado_en", end.isNotNull().alias("cerrado"), F.coalesce(end, F.lit(0)).alias("fin"))
+
+
+def _stored_schema(schema: StructType) -> StructType:
+    """The columns of the stored shifts: the feed's, the load that last changed the shift and what it replaced."""
+    before = StructType([f for f in schema if f.name in {*AUDITED_FIELDS, "sector", "fecha"}])
+    return StructType([*schema.fields, StructField(LOAD, LongType()), StructField(BEFORE, before)])
+
+
+def changed_parts(batch: DataFrame, load: Load) -> list[int]:
+    """The parts of the shift table in which a row of the batch beats the stored
+    one or is new. Only the columns that decide this are compared."""
+    part = part_of([KEY], PARTS).alias(PART)
+    arrived = [row[0] for row in batch.select(part).distinct().collect()]
+    filled = {piece.part for piece in load.pieces if piece.table == CURRENT}
+    again = [p for p in arrived if p in filled]
+    if again:
+        ranks = batch.select(part, KEY, _rank().alias("nuevo"), F.lit(None).alias("previo")).where(F.col(PART).isin(again)).unionByName(
+            load.read(CURRENT, batch.schema, again).select(part, KEY, F.lit(None).alias("nuevo"), _rank().alias("previo")))
+        best = ranks.groupBy(PART, KEY).agg(F.max("nuevo").alias("nuevo"), F.max("previo").alias("previo"))
+        again = [row[0] for row in best.where("nuevo > previo OR (nuevo IS NOT NULL AND previo IS NULL)").select(PART).distinct().collect()]
+    return sorted([p for p in arrived if p not in filled] + again)
+
+
+def merged_shifts(batch: DataFrame, load: Load, parts: list[int]) -> DataFrame:
+    """The new content of the given parts: of each shift the stored row, or the
+    batch's row that beats it, with the load's number and the replaced values.
+
+    Batch and stored rows are dealt once, by slices of the parts, so that the
+    same shuffle serves the comparison and the writing of the parts."""
+    schema = _stored_schema(batch.schema)
+    rows = (batch.withColumn("__stored", F.lit(False)).unionByName(load.read(CURRENT, batch.schema, parts).withColumn("__stored", F.lit(True)))
+            .withColumns({PART: part_of([KEY], PARTS), "__slice": part_of([KEY], PARTS * SLICES)}))
+    shift = Window.partitionBy(PART, "__slice", KEY).orderBy(_rank().desc(), F.col("__stored").desc())
+    before = F.when(F.col("__stored"), F.struct(*schema[BEFORE].dataType.names))
+    ranked = rows.where(F.col(PART).isin(parts)).repartition("__slice").withColumns({
+        "__place": F.row_number().over(shift),
+        BEFORE: F.first(before, ignorenulls=True).over(shift.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
+    changed = ~F.col("__stored")
+    return ranked.where("__place = 1").select(
+        PART, *batch.columns, F.when(changed, F.lit(load.version + 1)).cast("long").alias(LOAD), F.when(changed, F.col(BEFORE)).alias(BEFORE))
 
 
 def audit_rows(changes: DataFrame, actor: str = "etl", table: str = "operaciones") -> DataFrame:
-    """One audit row per changed field of each accepted change, and per non-null field of a new shift."""
-    types = {f.name: f.dataType.simpleString() for f in changes.schema["despues"].dataType}
+    """One audit row per changed field of each changed shift, and per non-null field of a new one."""
+    types = dict(changes.dtypes)
     entries = []
     for name in AUDITED_FIELDS:
-        old, new = (as_text(F.col(f"{row}.{name}"), types[name]) for row in ("antes", "despues"))
+        old, new = (as_text(F.col(c), types[name]) for c in (f"{BEFORE}.{name}", name))
         entries.append(F.when(~new.eqNullSafe(old), F.struct(
             F.lit(name).alias("campo_afectado"), old.alias("valor_anterior"), new.alias("valor_nuevo"))))
     return changes.select(
-        F.lit(actor).alias("usuario"), F.when(F.col("antes").isNull(), "INSERT").otherwise("UPDATE").alias("evento"),
-        F.lit(table).alias("tabla_afectada"), F.col(f"despues.{KEY}").cast("string").alias("registro_id"),
-        F.inline(F.array_compact(F.array(*entries))), F.col("despues.cargado_en").alias("fecha"))
-
-
-def rewrite_parts(changes: DataFrame, load: Load, schema: StructType) -> None:
-    """Rewrite the parts of the shift table that hold changed shifts."""
-    parts = [row[0] for row in changes.select(PART).distinct().collect()]
-    new = changes.select(PART, "despues.*")
-    same = load.read(CURRENT, schema, parts).join(new.select(KEY), KEY, "left_anti")
-    load.replace(CURRENT, same.withColumn(PART, part_of([KEY], PARTS)).unionByName(new), parts)
-    load.add(AUDIT, audit_rows(changes))
+        F.lit(actor).alias("usuario"), F.when(F.col(BEFORE).isNull(), "INSERT").otherwise("UPDATE").alias("evento"),
+        F.lit(table).alias("tabla_afectada"), F.col(KEY).cast("string").alias("registro_id"),
+        F.inline(F.array_compact(F.array(*entries))), F.col("cargado_en").alias("fecha"))
 
 
 def _groups(rows: DataFrame, pay_methods: DataFrame) -> DataFrame:
@@ -81,26 +104,29 @@ def _groups(rows: DataFrame, pay_methods: DataFrame) -> DataFrame:
     return rows.select("sector", dates.period_start("fecha").alias("periodo")).distinct().join(monthly, "sector", "left_semi")
 
 
-def _price(load: Load, schema: StructType, groups: DataFrame, changed: DataFrame, cards: dict, as_of) -> None:
-    """Price all shifts of the given monthly groups and the ``changed`` ones (operacion_id)."""
-    shifts = load.read(CURRENT, schema).withColumn("periodo", dates.period_start("fecha"))
-    scope = (shifts.join(groups.withColumn("en_grupo", F.lit(True)), ["sector", "periodo"], "left")
-             .join(changed.withColumn("cambiado", F.lit(True)), KEY, "left")
-             .where(F.col("en_grupo") | F.col("cambiado")).select(*schema.names))
+def _price(load: Load, schema: StructType, groups: DataFrame, cards: dict, as_of) -> None:
+    """Price all shifts of the given monthly groups and those that this load has changed.
+
+    The groups are few, a row per sector and period, so the shifts aren't shuffled to find theirs."""
+    shifts = load.read(CURRENT, _stored_schema(schema)).withColumn("periodo", dates.period_start("fecha"))
+    groups = F.broadcast(groups.withColumn("en_grupo", F.lit(True)))
+    scope = (shifts.join(groups, ["sector", "periodo"], "left")
+             .where(F.col("en_grupo") | (F.col(LOAD) == load.version + 1)).select(*schema.names))
     load.add(PRICED, S.settle(scope, cards, as_of).withColumn(LOAD, F.lit(load.version + 1).cast("long")))
 
 
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, cards: dict | None = None, as_of=None) -> None:
     """Merge a batch of feed rows into the stored tables; with ``cards``, price what it changes."""
     load = TableSet(spark, table_path).begin()
-    changes = accepted_changes(batch, load)
-    if changes.isEmpty():
+    parts = changed_parts(batch, load)
+    if not parts:
         return
-    rewrite_parts(changes, load, batch.schema)
+    load.replace(CURRENT, merged_shifts(batch, load, parts), parts, dealt=True)
+    changes = load.read(CURRENT, _stored_schema(batch.schema), parts).where(F.col(LOAD) == load.version + 1)
+    load.add(AUDIT, audit_rows(changes))
     if cards is not None:
-        left = changes.where("antes IS NOT NULL").select("antes.sector", "antes.fecha")
-        joined = changes.select("despues.sector", "despues.fecha")
-        _price(load, batch.schema, _groups(left.union(joined), cards["pay_methods"]), changes.select(f"despues.{KEY}"), cards, as_of)
+        left = changes.where(F.col(BEFORE).isNotNull()).select(f"{BEFORE}.sector", f"{BEFORE}.fecha")
+        _price(load, batch.schema, _groups(left.union(changes.select("sector", "fecha")), cards["pay_methods"]), cards, as_of)
     load.publish()
 
 
@@ -115,7 +141,7 @@ def price_ended_periods(spark: SparkSession, table_path: str, schema: StructType
     if until is not None:
         end = dates.period_end("fecha")
         ended = load.read(CURRENT, schema).where((end >= F.lit(until)) & (end < F.lit(as_of)))
-        _price(load, schema, _groups(ended, cards["pay_methods"]), ended.select(KEY).limit(0), cards, as_of)
+        _price(load, schema, _groups(ended, cards["pay_methods"]), cards, as_of)
     load.replace_all(PRICED_UNTIL, spark.createDataFrame([(as_of,)], "fecha date"))
     load.publish()
 

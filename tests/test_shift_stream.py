@@ -75,3 +75,14 @@ def test_a_replay_changes_nothing_and_a_batch_rewrites_only_its_parts(spark, tmp
     load.add(stream.AUDIT, stream.audit_log(spark, path))
     assert TableSet(spark, path).pieces == second.pieces
     assert store.list_versions(spark, second.listing) == [1, 2]
+
+
+def test_a_merge_moves_the_rows_once(spark, tmp_path, feed):
+    rows, path = feed[0], str(tmp_path / "tables")
+    stream.merge_batch(spark, path, rows)
+    load = TableSet(spark, path).begin()
+    later = rows.withColumn("cargado_en", F.col("cargado_en") + F.expr("INTERVAL 1 YEAR"))
+    parts = stream.changed_parts(later, load)
+    assert parts == sorted({piece.part for piece in load.pieces if piece.table == stream.CURRENT})
+    plan = stream.merged_shifts(later, load, parts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
