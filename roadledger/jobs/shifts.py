@@ -100,12 +100,11 @@ def load_shifts(spark: SparkSession, batch: DataFrame, table_path: str) -> dict[
     table; both are published together. Work orders that are stored for a
     shift already are skipped. Returns how many rows were added or changed."""
     load = TableSet(spark, table_path).begin()
-    accepted = stream.accepted_changes(batch, load)
-    orders = P.work_order_items(accepted.select("despues.*")).join(
+    changes = stream.merge_rows(batch, load)
+    orders = P.work_order_items(changes.select(*batch.columns)).join(
         load.read(WORK_ORDERS, WORK_ORDER_SCHEMA), ["operacion_id", "posicion"], "left_anti").checkpoint()
-    counts = {"turnos": accepted.count(), "ordenes": orders.count()}
+    counts = {"turnos": changes.count(), "ordenes": orders.count()}
     if counts["turnos"]:
-        stream.rewrite_parts(accepted, load, batch.schema)
         load.add(WORK_ORDERS, orders)
         load.publish()
     return counts

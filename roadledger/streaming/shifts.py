@@ -115,15 +115,23 @@ def _price(load: Load, schema: StructType, groups: DataFrame, cards: dict, as_of
     load.add(PRICED, S.settle(scope, cards, as_of).withColumn(LOAD, F.lit(load.version + 1).cast("long")))
 
 
+def merge_rows(batch: DataFrame, load: Load) -> DataFrame:
+    """Merge a batch into the shift table and the audit log of a load; return the changed shifts with what they replaced."""
+    parts = changed_parts(batch, load)
+    if parts:
+        load.replace(CURRENT, merged_shifts(batch, load, parts), parts, dealt=True)
+    changes = load.read(CURRENT, _stored_schema(batch.schema), parts).where(F.col(LOAD) == load.version + 1)
+    if parts:
+        load.add(AUDIT, audit_rows(changes))
+    return changes
+
+
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, cards: dict | None = None, as_of=None) -> None:
     """Merge a batch of feed rows into the stored tables; with ``cards``, price what it changes."""
     load = TableSet(spark, table_path).begin()
-    parts = changed_parts(batch, load)
-    if not parts:
+    changes = merge_rows(batch, load)
+    if changes.isEmpty():
         return
-    load.replace(CURRENT, merged_shifts(batch, load, parts), parts, dealt=True)
-    changes = load.read(CURRENT, _stored_schema(batch.schema), parts).where(F.col(LOAD) == load.version + 1)
-    load.add(AUDIT, audit_rows(changes))
     if cards is not None:
         left = changes.where(F.col(BEFORE).isNotNull()).select(f"{BEFORE}.sector", f"{BEFORE}.fecha")
         _price(load, batch.schema, _groups(left.union(changes.select("sector", "fecha")), cards["pay_methods"]), cards, as_of)
