@@ -9,7 +9,8 @@ Plan shape: every rate card is first reduced to one row per join key (so a
 join can never multiply shift rows), then joined to the shift table without
 hints. The cards are small, fixed-size tables; Spark broadcasts them because
 their measured size is below ``spark.sql.autoBroadcastJoinThreshold`` and
-falls back to a shuffle join if a card ever grows past it. The only work
+falls back to a shuffle join if a card ever grows past it. Only the active
+days are always broadcast, as their size isn't known beforehand. The only work
 that aggregates the shift table itself is the count of active days for
 monthly fees, a partial aggregation down to (sector, period, date).
 """
@@ -118,11 +119,13 @@ def attach_monthly_cards(x: DataFrame, pay_methods: DataFrame, monthly: DataFram
                          cfg: SettlementConfig = DEFAULT) -> DataFrame:
     """Monthly-fee data per shift: whether its sector has a fee card (which
     excludes it from hourly pricing), whether its pay method is monthly, the
-    fee, and the active days of its period."""
+    fee, and the active days of its period. The days have a row per sector and
+    period, however many shifts there are; they are broadcast, so that no
+    shuffle join moves the shifts."""
     fee = _prefixed(_lowest_id(monthly, ["sector"], "id").select("sector", "valor_cobro"), "_s_f_")
     method = (pay_methods.filter(F.col("metodo_pago") == cfg.method_monthly)
               .select(F.col("sector").alias("_s_ms")).distinct())
-    d = _prefixed(days.select("sector", "period_start", "dias"), "_s_d_")
+    d = F.broadcast(_prefixed(days.select("sector", "period_start", "dias"), "_s_d_"))
     x = x.join(fee, x["sector"] == fee["_s_f_sector"], "left")
     x = x.join(method, x["sector"] == method["_s_ms"], "left")
     return x.join(d, (x["sector"] == d["_s_d_sector"]) & (x["_s_ps"] == d["_s_d_period_start"]), "left")

@@ -86,3 +86,11 @@ def test_a_merge_moves_the_rows_once(spark, tmp_path, feed):
     assert parts == sorted({piece.part for piece in load.pieces if piece.table == stream.CURRENT})
     plan = stream.merged_shifts(later, load, parts)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_pricing_does_not_shuffle_the_shifts(spark, tmp_path, feed):
+    rows, cards, _ = feed
+    path = str(tmp_path / "tables")
+    stream.merge_batch(spark, path, rows)
+    priced = S.settle(stream.current_table(spark, path, rows.schema), cards, "2025-01-01")
+    assert "SortMergeJoin" not in priced._jdf.queryExecution().executedPlan().toString()
