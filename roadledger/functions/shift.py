@@ -44,8 +44,12 @@ def lunch_adjusted_minutes(minutes) -> Column:
 
 
 def helper_count(aux1="cc_aux_1", aux2="cc_aux_2") -> Column:
-    """Number of helper ids that are present and not blank (0 to 2)."""
-    return ((~is_blank(aux1)).cast("int") + (~is_blank(aux2)).cast("int")).cast("int")
+    """Number of helper ids that are present and not blank (0 to 2).
+
+    Spark evaluates a projection that filters an array apart from the joins
+    around it. With them, the reports and the settlement would become methods
+    too long for the JVM to compile."""
+    return F.size(F.filter(F.array(_col(aux1), _col(aux2)), lambda helper: ~is_blank(helper)))
 
 
 def deliveries(sent="cantidad_envios", returned="cantidad_devoluciones") -> Column:

@@ -10,7 +10,7 @@ from .. import tables as T
 from ..functions import dates
 from ..operators.ranking import latest_per_key
 from ..plans import settlement as S
-from ..plans.shifts import KEY, latest_shift_versions
+from ..plans.shifts import KEY, latest_order, latest_shift_versions
 from ..session import shared_path
 from ..sources.tableset import TableSet
 from .settlement import AS_OF
@@ -26,11 +26,12 @@ def rows_at_closing(shifts: DataFrame) -> DataFrame:
     with the closing day: the day after the period's end.
 
     A row is current from its loading until the shift's next row is loaded. So
-    all periods are found in one pass, each with what was known at its closing."""
-    loads = latest_per_key(shifts, [KEY, "cargado_en"], [F.col("hora_final").isNull(), F.col("hora_final").desc()])
+    all periods are found in one pass, each with what was known at its closing.
+    Of rows loaded at the same time only the preferred one is followed by a later
+    loading; the others are followed at once and never current."""
     closes = F.to_timestamp_ntz(F.concat_ws(" ", F.col(CLOSING_DAY).cast("string"), F.lit(CLOSING_TIME)))
-    following = F.lead("cargado_en").over(Window.partitionBy(KEY).orderBy("cargado_en"))
-    return (loads.withColumns({CLOSING_DAY: F.date_add(dates.period_end("fecha"), 1), "__next": following})
+    following = F.lag("cargado_en").over(Window.partitionBy(KEY).orderBy(*latest_order()))
+    return (shifts.withColumns({CLOSING_DAY: F.date_add(dates.period_end("fecha"), 1), "__next": following})
             .where((F.col("cargado_en") < closes) & (F.col("__next").isNull() | (F.col("__next") >= closes))).drop("__next"))
 
 
@@ -49,12 +50,13 @@ def close_periods(spark: SparkSession, shifts: DataFrame, cards: dict[str, DataF
     if until is not None:
         due = due.where(F.col(CLOSING_DAY) >= F.lit(until))
     schema = history_schema(shifts.schema)
-    settled = S.settle(due, cards, F.col(CLOSING_DAY)).join(load.read(HISTORY, schema).select(KEY), KEY, "left_anti")
-    first = latest_per_key(settled, KEY, [F.col(CLOSING_DAY)]).select(*schema.names).checkpoint()
-    load.add(HISTORY, first)
+    stored = load.read(HISTORY, schema)
+    first = latest_per_key(due.join(stored.select(KEY), KEY, "left_anti"), KEY, [F.col(CLOSING_DAY)])
+    settled = S.settle(first, cards, F.col(CLOSING_DAY), days=S.active_days(due))
+    load.add(HISTORY, settled.select(*schema.names))
     load.replace_all(CLOSED_UNTIL, spark.createDataFrame([(as_of,)], "fecha date"))
     load.publish()
-    return first.count()
+    return load.read(HISTORY, schema).count() - stored.count()
 
 
 def history_schema(shifts: StructType) -> StructType:

@@ -74,8 +74,17 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
-def _write_if(target: str, eligible: Column, value: Column) -> Column:
-    return F.when(eligible, value.cast(MONEY)).otherwise(F.col(target))
+@dataclass(frozen=True)
+class Price:
+    """What a pricing rule would write to its target column, and for which shifts."""
+
+    target: str
+    applies: Column
+    value: Column
+
+    def written(self) -> Column:
+        """The target, with the price where the rule applies and nothing is set yet (NULL or 0)."""
+        return F.when(self.applies & unset(self.target), self.value.cast(MONEY)).otherwise(F.col(self.target))
 
 
 # --------------------------------------------------------------------------- lookups
@@ -86,16 +95,13 @@ def _write_if(target: str, eligible: Column, value: Column) -> Column:
 # joins every card once however many steps read it.
 
 def _derive(ops: DataFrame, cfg: SettlementConfig) -> DataFrame:
-    """Per-shift inputs every rule shares: helpers, minutes, vehicle code, pieces, tier, period."""
+    """The derived values by which shifts find their cards: helpers, vehicle code, tier, period."""
     pieces = shift.pieces()
     tier_name = F.lit(cfg.top_tier)
     for bound, name in reversed(cfg.tiers):
         tier_name = F.when(pieces <= bound, F.lit(name)).otherwise(tier_name)
-    return ops.withColumns({
-        "_s_aux": shift.helper_count(), "_s_min": shift.worked_minutes(), "_s_code": text.vehicle_code("vehiculo"),
-        "_s_pieces": pieces, "_s_tier": tier_name,
-        "_s_ps": dates.period_start("fecha", cfg.cutoff_day), "_s_pe": dates.period_end("fecha", cfg.cutoff_day),
-    })
+    return ops.withColumns({"_s_aux": shift.helper_count(), "_s_code": text.vehicle_code("vehiculo"), "_s_tier": tier_name,
+                            "_s_ps": dates.period_start("fecha", cfg.cutoff_day)})
 
 
 def attach_hourly_rates(x: DataFrame, hourly: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
@@ -115,19 +121,29 @@ def attach_hourly_rates(x: DataFrame, hourly: DataFrame, cfg: SettlementConfig =
                   & (x["estacion"] == cfg.main_depot) & (x["ciudad_poblacion"] != cfg.capital_city), "left")
 
 
-def attach_monthly_cards(x: DataFrame, pay_methods: DataFrame, monthly: DataFrame, days: DataFrame,
-                         cfg: SettlementConfig = DEFAULT) -> DataFrame:
+def attach_pay_methods(x: DataFrame, pay_methods: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
+    """The pay methods of the shift's sector: that with the lowest id
+    (``_s_m_``), the delivery method with the lowest id (``_s_dm_``), and
+    whether a monthly fee is among them."""
+    name = F.col("metodo_pago")
+    delivery = F.when(name == cfg.method_delivery, F.col("id_metodo"))
+    methods = pay_methods.groupBy(F.col("sector").alias("_s_sector")).agg(
+        F.min_by(F.struct("metodo_pago", "modelo"), "id_metodo").alias("first"),
+        F.min_by("modelo", delivery).alias("_s_dm_modelo"), F.min(delivery).alias("_s_dm_id_metodo"),
+        F.coalesce(F.bool_or(name == cfg.method_monthly), F.lit(False)).alias("_s_monthly"))
+    methods = methods.select("_s_sector", F.col("first.metodo_pago").alias("_s_m_metodo_pago"),
+                             F.col("first.modelo").alias("_s_m_modelo"), "_s_dm_modelo", "_s_dm_id_metodo", "_s_monthly")
+    return x.join(methods, x["sector"] == methods["_s_sector"], "left")
+
+
+def attach_monthly_cards(x: DataFrame, monthly: DataFrame, days: DataFrame) -> DataFrame:
     """Monthly-fee data per shift: whether its sector has a fee card (which
-    excludes it from hourly pricing), whether its pay method is monthly, the
-    fee, and the active days of its period. The days have a row per sector and
+    excludes it from hourly pricing), the fee, and the active days of its period. The days have a row per sector and
     period, however many shifts there are; they are broadcast, so that no
     shuffle join moves the shifts."""
     fee = _prefixed(_lowest_id(monthly, ["sector"], "id").select("sector", "valor_cobro"), "_s_f_")
-    method = (pay_methods.filter(F.col("metodo_pago") == cfg.method_monthly)
-              .select(F.col("sector").alias("_s_ms")).distinct())
     d = F.broadcast(_prefixed(days.select("sector", "period_start", "dias"), "_s_d_"))
     x = x.join(fee, x["sector"] == fee["_s_f_sector"], "left")
-    x = x.join(method, x["sector"] == method["_s_ms"], "left")
     return x.join(d, (x["sector"] == d["_s_d_sector"]) & (x["_s_ps"] == d["_s_d_period_start"]), "left")
 
 
@@ -141,13 +157,9 @@ def attach_piece_cards(x: DataFrame, piece_rates: DataFrame) -> DataFrame:
                   "left")
 
 
-def attach_delivery_cards(x: DataFrame, pay_methods: DataFrame, delivery: DataFrame,
-                          cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """The sector's delivery method row and the depot's delivery card (both lowest id)."""
-    method = _prefixed(_lowest_id(pay_methods.filter(F.col("metodo_pago") == cfg.method_delivery),
-                                  ["sector"], "id_metodo").select("sector", "modelo", "id_metodo"), "_s_dm_")
+def attach_delivery_cards(x: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The depot's delivery card for the sector's delivery method (lowest id)."""
     card = _prefixed(_lowest_id(delivery, ["vehiculo_tipo", "modelo", "estacion", "ciudad_poblacion"], "id"), "_s_dc_")
-    x = x.join(method, x["sector"] == method["_s_dm_sector"], "left")
     return x.join(card, (x["_s_code"] == card["_s_dc_vehiculo_tipo"]) & (x["_s_dm_modelo"] == card["_s_dc_modelo"])
                   & (x["estacion"] == card["_s_dc_estacion"])
                   & (x["ciudad_poblacion"] == card["_s_dc_ciudad_poblacion"]), "left")
@@ -172,10 +184,9 @@ def band_vehicle_type(vehicle: str, model: str) -> Column:
     return F.concat(prefix, F.lit(" "), F.right(F.col(model), F.lit(3)))
 
 
-def attach_freight_cards(x: DataFrame, pay_methods: DataFrame, freight: DataFrame, bands: DataFrame,
+def attach_freight_cards(x: DataFrame, freight: DataFrame, bands: DataFrame,
                          cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    """Carrier pay lookups: the sector's pay method, the freight card, the
-    short-base card, the productivity tier card and the productivity band.
+    """Carrier pay lookups by the sector's pay method: the freight card, the short-base card, the productivity tier card and the productivity band.
 
     The band is a range lookup: bands are grouped per (type, tonnage) into
     a list ordered by band id (the band card has a fixed size, so each list
@@ -184,8 +195,6 @@ def attach_freight_cards(x: DataFrame, pay_methods: DataFrame, freight: DataFram
     the lowest id wins. No window over the shift table is needed, so the
     lookup adds no shuffle of the shifts whatever their partitioning.
     """
-    method = _prefixed(_lowest_id(pay_methods, ["sector"], "id_metodo")
-                       .select("sector", "metodo_pago", "modelo", "id_metodo"), "_s_m_")
     card = _prefixed(_lowest_id(freight, ["proveedor", "tonelaje", "ciudad_poblacion", "metodo_pago"], "id_flete")
                      .select("proveedor", "tonelaje", "ciudad_poblacion", "metodo_pago", "valor", "hora_extra", "turno"),
                      "_s_c_")
@@ -199,7 +208,6 @@ def attach_freight_cards(x: DataFrame, pay_methods: DataFrame, freight: DataFram
     band = (bands.groupBy(F.col("vehiculo_tipo").alias("_s_pb_vehiculo_tipo"), F.col("tonelaje").alias("_s_pb_tonelaje"))
             .agg(F.array_sort(F.collect_list(F.struct("id", "piezas_ini", "piezas_fin", "horas_a_pagar")))
                  .alias("_s_pb_list")))
-    x = x.join(method, x["sector"] == method["_s_m_sector"], "left")
     x = x.withColumn("_s_btype", band_vehicle_type("vehiculo", "_s_m_modelo"))
     x = x.join(card, (x["proveedor"] == card["_s_c_proveedor"]) & (x["tonelaje"] == card["_s_c_tonelaje"])
                & (x["ciudad_poblacion"] == card["_s_c_ciudad_poblacion"])
@@ -210,83 +218,85 @@ def attach_freight_cards(x: DataFrame, pay_methods: DataFrame, freight: DataFram
                & (x["ciudad_poblacion"] == tier["_s_t_ciudad_poblacion"]) & (x["_s_tier"] == tier["_s_t_sub_tipo"])
                & (x["_s_m_metodo_pago"] == cfg.method_productivity)
                & (x["ciudad_poblacion"] == cfg.tier_city), "left")
-    x = x.join(band, (x["_s_btype"] == band["_s_pb_vehiculo_tipo"]) & (x["tonelaje"] == band["_s_pb_tonelaje"])
+    return x.join(band, (x["_s_btype"] == band["_s_pb_vehiculo_tipo"]) & (x["tonelaje"] == band["_s_pb_tonelaje"])
                & (x["_s_m_metodo_pago"] == cfg.method_productivity), "left")
-    pieces = F.col("_s_pieces")
+
+def band_hours() -> Column:
+    """The paid hours of the first productivity band that holds the shift's pieces."""
+    pieces = shift.pieces()
     holding = F.filter("_s_pb_list", lambda b: (pieces >= b["piezas_ini"]) & (pieces <= b["piezas_fin"]))
-    first = F.try_element_at(holding, F.lit(1))
-    return x.withColumns({"_s_pb_id": first["id"], "_s_pb_horas_a_pagar": first["horas_a_pagar"]})
+    return F.try_element_at(holding, F.lit(1))["horas_a_pagar"]
 
 
 # --------------------------------------------------------------------------- pricing rules
 #
-# Each rule returns the new value of its target column; it writes only where
-# the target is still unset (NULL or 0).
+# Each rule gives the price it would write to its target column; it is written
+# only where the target is still unset (NULL or 0).
 
-def hourly_charge(cfg: SettlementConfig = DEFAULT) -> Column:
+def hourly_charge(cfg: SettlementConfig = DEFAULT) -> Price:
     """L1: round(round(hours - idle, 4) x best rate, 0) for closed, non-per-piece
     shifts outside monthly-fee sectors; a NULL result is not written."""
     rate = F.greatest(F.col("_s_a_valor"), F.col("_s_b_valor"))
-    hours = F.round(shift.minutes_as_hours("_s_min") - F.col("horas_no_operativas"), 4)
+    hours = F.round(shift.minutes_as_hours(shift.worked_minutes()) - F.col("horas_no_operativas"), 4)
     new = F.round(hours * rate, 0)
     eligible = (F.col("hora_final").isNotNull() & (F.col("servicio") != cfg.per_piece_service)
-                & F.col("_s_f_sector").isNull() & unset("total_cobro") & new.isNotNull())
-    return _write_if("total_cobro", eligible, new)
+                & F.col("_s_f_sector").isNull() & new.isNotNull())
+    return Price("total_cobro", eligible, new)
 
 
-def piece_charge(cfg: SettlementConfig = DEFAULT) -> Column:
+def piece_charge(cfg: SettlementConfig = DEFAULT) -> Price:
     """L2: deliveries and pickups at the per-piece card; no card, no write."""
     new = F.round(shift.deliveries() * F.col("_s_p_entrega") + shift.pickups() * F.col("_s_p_recoleccion"), 2)
-    eligible = (F.col("servicio") == cfg.per_piece_service) & unset("total_cobro") & F.col("_s_p_tipo").isNotNull()
-    return _write_if("total_cobro", eligible, new)
+    eligible = (F.col("servicio") == cfg.per_piece_service) & F.col("_s_p_tipo").isNotNull()
+    return Price("total_cobro", eligible, new)
 
 
-def delivery_charge(cfg: SettlementConfig = DEFAULT) -> Column:
+def delivery_charge(cfg: SettlementConfig = DEFAULT) -> Price:
     """L3: deliveries and pickups at the depot's delivery charge card."""
     new = shift.deliveries() * F.col("_s_dc_cobro_entrega") + shift.pickups() * F.col("_s_dc_cobro_recoleccion")
-    eligible = F.col("_s_dm_id_metodo").isNotNull() & F.col("_s_dc_id").isNotNull() & unset("total_cobro")
-    return _write_if("total_cobro", eligible, new)
+    eligible = F.col("_s_dm_id_metodo").isNotNull() & F.col("_s_dc_id").isNotNull()
+    return Price("total_cobro", eligible, new)
 
 
-def monthly_charge(as_of, cfg: SettlementConfig = DEFAULT) -> Column:
+def monthly_charge(as_of, cfg: SettlementConfig = DEFAULT) -> Price:
     """L4: the sector's fee over the period's active days, once the period has
     ended; every shift gets a full day's share. Zero or NULL is not written."""
     new = F.round(F.try_divide(F.col("_s_f_valor_cobro"), F.col("_s_d_dias")), 2)
-    eligible = (F.col("hora_final").isNotNull() & F.col("_s_ms").isNotNull()
-                & (F.col("_s_pe") < dates.as_date_lit(as_of)) & unset("total_cobro")
+    eligible = (F.col("hora_final").isNotNull() & F.col("_s_monthly")
+                & (dates.period_end("fecha", cfg.cutoff_day) < dates.as_date_lit(as_of))
                 & new.isNotNull() & (new != 0))
-    return _write_if("total_cobro", eligible, new)
+    return Price("total_cobro", eligible, new)
 
 
-def helper_charge(cfg: SettlementConfig = DEFAULT) -> Column:
+def helper_charge(cfg: SettlementConfig = DEFAULT) -> Price:
     """L5: lunch-adjusted gross hours x helpers x the helper rate, computed on
     minutes and divided once so the half-up rounding to cents is exact."""
-    paid_minutes = shift.lunch_adjusted_minutes("_s_min").cast("decimal(10,0)")
+    paid_minutes = shift.lunch_adjusted_minutes(shift.worked_minutes()).cast("decimal(10,0)")
     new = F.round(paid_minutes * F.col("_s_aux") * F.col("_s_rate") / F.lit(60).cast("decimal(2,0)"), 2)
-    eligible = F.col("hora_final").isNotNull() & unset("cobro_auxiliar") & F.col("_s_pname").isNotNull()
-    return _write_if("cobro_auxiliar", eligible, new)
+    eligible = F.col("hora_final").isNotNull() & F.col("_s_pname").isNotNull()
+    return Price("cobro_auxiliar", eligible, new)
 
 
-def net_charge(cfg: SettlementConfig = DEFAULT) -> Column:
+def net_charge(cfg: SettlementConfig = DEFAULT) -> Price:
     """L6: charge minus helper charge, NULLs as 0; may be zero or negative."""
     zero = F.lit(0).cast(MONEY)
     new = F.coalesce(F.col("total_cobro"), zero) - F.coalesce(F.col("cobro_auxiliar"), zero)
-    return _write_if("cobro_sin_auxiliar", unset("cobro_sin_auxiliar"), new)
+    return Price("cobro_sin_auxiliar", F.lit(True), new)
 
 
-def own_fleet_pay(cfg: SettlementConfig = DEFAULT, share: Decimal | None = None) -> Column:
+def own_fleet_pay(cfg: SettlementConfig = DEFAULT, share: Decimal | None = None) -> Price:
     """L7: own-fleet pay as a fixed share of the net charge, at two places."""
     share = cfg.own_share if share is None else Decimal(str(share))
     new = F.round(F.col("cobro_sin_auxiliar") * F.lit(share), 2)
-    return _write_if("total_turno", (F.col("proveedor") == cfg.own_fleet) & unset("total_turno"), new)
+    return Price("total_turno", F.col("proveedor") == cfg.own_fleet, new)
 
 
-def third_party_pay(cfg: SettlementConfig = DEFAULT) -> Column:
+def third_party_pay(cfg: SettlementConfig = DEFAULT) -> Price:
     """L8: carrier pay by the sector's method. HORA: regular hours at the
     hourly rate plus overtime beyond the threshold (an open shift gives
     NULL, not eight hours). TURNO: the flat rate. PRODUCTIVIDAD: the tier
     card in the tier city, else band hours at the card (or short-base) rate."""
-    g = shift.gross_hours("_s_min", 2)
+    g = shift.gross_hours(shift.worked_minutes(), 2)
     regular = F.when(g.isNotNull(), F.least(g, F.lit(cfg.regular_hours)))
     overtime = F.when(g.isNotNull(), F.greatest(g - cfg.overtime_after, F.lit(0)))
     hourly = F.round(regular * F.col("_s_c_valor"), 2) + F.round(overtime * F.col("_s_c_hora_extra"), 2)
@@ -297,17 +307,17 @@ def third_party_pay(cfg: SettlementConfig = DEFAULT) -> Column:
            .when(method_name == cfg.method_shift, F.col("_s_c_turno"))
            .when((method_name == cfg.method_productivity) & (F.col("ciudad_poblacion") == cfg.tier_city),
                  F.col("_s_t_valor"))
-           .when(method_name == cfg.method_productivity, F.round(F.col("_s_pb_horas_a_pagar") * band_rate, 2)))
+           .when(method_name == cfg.method_productivity, F.round(band_hours() * band_rate, 2)))
     priced = method_name.isin(cfg.method_hourly, cfg.method_shift, cfg.method_productivity)
-    eligible = F.col("proveedor").isin(*cfg.third_parties) & unset("total_turno") & priced
-    return _write_if("total_turno", eligible, new)
+    eligible = F.col("proveedor").isin(*cfg.third_parties) & priced
+    return Price("total_turno", eligible, new)
 
 
-def delivery_pay(cfg: SettlementConfig = DEFAULT) -> Column:
+def delivery_pay(cfg: SettlementConfig = DEFAULT) -> Price:
     """L9: carrier pay in per-delivery sectors at the depot's pay card, any provider."""
     new = shift.deliveries() * F.col("_s_dc_pago_entrega") + shift.pickups() * F.col("_s_dc_pago_recoleccion")
-    eligible = F.col("_s_dm_id_metodo").isNotNull() & F.col("_s_dc_id").isNotNull() & unset("total_turno")
-    return _write_if("total_turno", eligible, new)
+    eligible = F.col("_s_dm_id_metodo").isNotNull() & F.col("_s_dc_id").isNotNull()
+    return Price("total_turno", eligible, new)
 
 
 # --------------------------------------------------------------------------- steps
@@ -321,18 +331,18 @@ def charge_hourly(ops: DataFrame, hourly: DataFrame, monthly: DataFrame, cfg: Se
     x = attach_hourly_rates(_derive(ops, cfg), hourly, cfg)
     fee_sectors = monthly.select(F.col("sector").alias("_s_f_sector")).distinct()
     x = x.join(fee_sectors, x["sector"] == fee_sectors["_s_f_sector"], "left")
-    return _finish(x.withColumn("total_cobro", hourly_charge(cfg)), ops.columns)
+    return _finish(x.withColumn("total_cobro", hourly_charge(cfg).written()), ops.columns)
 
 
 def charge_per_piece(ops: DataFrame, piece_rates: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
     x = attach_piece_cards(_derive(ops, cfg), piece_rates)
-    return _finish(x.withColumn("total_cobro", piece_charge(cfg)), ops.columns)
+    return _finish(x.withColumn("total_cobro", piece_charge(cfg).written()), ops.columns)
 
 
 def charge_per_delivery(ops: DataFrame, pay_methods: DataFrame, delivery: DataFrame,
                         cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    x = attach_delivery_cards(_derive(ops, cfg), pay_methods, delivery, cfg)
-    return _finish(x.withColumn("total_cobro", delivery_charge(cfg)), ops.columns)
+    x = attach_delivery_cards(attach_pay_methods(_derive(ops, cfg), pay_methods, cfg), delivery)
+    return _finish(x.withColumn("total_cobro", delivery_charge(cfg).written()), ops.columns)
 
 
 def active_days(ops: DataFrame, cutoff: int = 25) -> DataFrame:
@@ -350,33 +360,33 @@ def active_days(ops: DataFrame, cutoff: int = 25) -> DataFrame:
 
 def charge_monthly(ops: DataFrame, pay_methods: DataFrame, monthly: DataFrame, as_of,
                    cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    x = attach_monthly_cards(_derive(ops, cfg), pay_methods, monthly, active_days(ops, cfg.cutoff_day), cfg)
-    return _finish(x.withColumn("total_cobro", monthly_charge(as_of, cfg)), ops.columns)
+    x = attach_monthly_cards(attach_pay_methods(_derive(ops, cfg), pay_methods, cfg), monthly, active_days(ops, cfg.cutoff_day))
+    return _finish(x.withColumn("total_cobro", monthly_charge(as_of, cfg).written()), ops.columns)
 
 
 def charge_helpers(ops: DataFrame, params: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
     x = attach_helper_rate(_derive(ops, cfg), params, cfg)
-    return _finish(x.withColumn("cobro_auxiliar", helper_charge(cfg)), ops.columns)
+    return _finish(x.withColumn("cobro_auxiliar", helper_charge(cfg).written()), ops.columns)
 
 
 def charge_net(ops: DataFrame, cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    return ops.withColumn("cobro_sin_auxiliar", net_charge(cfg))
+    return ops.withColumn("cobro_sin_auxiliar", net_charge(cfg).written())
 
 
 def pay_own_fleet(ops: DataFrame, cfg: SettlementConfig = DEFAULT, share: Decimal | None = None) -> DataFrame:
-    return ops.withColumn("total_turno", own_fleet_pay(cfg, share))
+    return ops.withColumn("total_turno", own_fleet_pay(cfg, share).written())
 
 
 def pay_third_party(ops: DataFrame, pay_methods: DataFrame, freight: DataFrame, bands: DataFrame,
                     cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    x = attach_freight_cards(_derive(ops, cfg), pay_methods, freight, bands, cfg)
-    return _finish(x.withColumn("total_turno", third_party_pay(cfg)), ops.columns)
+    x = attach_freight_cards(attach_pay_methods(_derive(ops, cfg), pay_methods, cfg), freight, bands, cfg)
+    return _finish(x.withColumn("total_turno", third_party_pay(cfg).written()), ops.columns)
 
 
 def pay_per_delivery(ops: DataFrame, pay_methods: DataFrame, delivery: DataFrame,
                      cfg: SettlementConfig = DEFAULT) -> DataFrame:
-    x = attach_delivery_cards(_derive(ops, cfg), pay_methods, delivery, cfg)
-    return _finish(x.withColumn("total_turno", delivery_pay(cfg)), ops.columns)
+    x = attach_delivery_cards(attach_pay_methods(_derive(ops, cfg), pay_methods, cfg), delivery)
+    return _finish(x.withColumn("total_turno", delivery_pay(cfg).written()), ops.columns)
 
 
 # --------------------------------------------------------------------------- the job
@@ -387,26 +397,30 @@ def settle(ops: DataFrame, cards: dict[str, DataFrame], as_of, cfg: SettlementCo
 
     ``cards`` holds the rate tables by name (hourly_rates, piece_rates,
     pay_methods, freight_rates, productivity_bands, delivery_rates,
-    monthly_rates, company_params). Every card is joined once; the steps are
-    then successive column updates in one stage, and only the active-days
-    count aggregates the shift table. The result is one lazy plan with the
-    input's rows and columns. Where ``ops`` are only some of the shifts, give
-    the ``active_days`` of all.
+    monthly_rates, company_params). Every card is joined once. What the cards
+    say about a shift is worked out first, then the steps write it in turn; in
+    one go they would be a method too long for the JVM to compile. Only the
+    active-days count aggregates the shift table. The result is one lazy plan
+    with the input's rows and columns. Where ``ops`` are only some of the
+    shifts, give the ``active_days`` of all.
     """
     days = active_days(ops, cfg.cutoff_day) if days is None else days
-    x = _derive(ops, cfg)
+    x = attach_pay_methods(_derive(ops, cfg), cards["pay_methods"], cfg)
     x = attach_hourly_rates(x, cards["hourly_rates"], cfg)
-    x = attach_monthly_cards(x, cards["pay_methods"], cards["monthly_rates"], days, cfg)
+    x = attach_monthly_cards(x, cards["monthly_rates"], days)
     x = attach_piece_cards(x, cards["piece_rates"])
-    x = attach_delivery_cards(x, cards["pay_methods"], cards["delivery_rates"], cfg)
+    x = attach_delivery_cards(x, cards["delivery_rates"])
+    x = attach_freight_cards(x, cards["freight_rates"], cards["productivity_bands"], cfg)
     x = attach_helper_rate(x, cards["company_params"], cfg)
-    x = attach_freight_cards(x, cards["pay_methods"], cards["freight_rates"], cards["productivity_bands"], cfg)
-    for target, rule in (("total_cobro", hourly_charge(cfg)), ("total_cobro", piece_charge(cfg)),
-                         ("total_cobro", delivery_charge(cfg)), ("total_cobro", monthly_charge(as_of, cfg)),
-                         ("cobro_auxiliar", helper_charge(cfg)), ("cobro_sin_auxiliar", net_charge(cfg)),
-                         ("total_turno", own_fleet_pay(cfg)), ("total_turno", third_party_pay(cfg)),
-                         ("total_turno", delivery_pay(cfg))):
-        x = x.withColumn(target, rule)
+    from_cards = {"hourly": hourly_charge(cfg), "piece": piece_charge(cfg), "delivery": delivery_charge(cfg),
+                  "monthly": monthly_charge(as_of, cfg), "helper": helper_charge(cfg), "third_party": third_party_pay(cfg),
+                  "delivery_pay": delivery_pay(cfg)}
+    x = x.withColumns({f"_s_if_{n}": p.applies for n, p in from_cards.items()}
+                      | {f"_s_new_{n}": p.value for n, p in from_cards.items()})
+    found = {n: Price(p.target, F.col(f"_s_if_{n}"), F.col(f"_s_new_{n}")) for n, p in from_cards.items()}
+    for price in (found["hourly"], found["piece"], found["delivery"], found["monthly"], found["helper"], net_charge(cfg),
+                  own_fleet_pay(cfg), found["third_party"], found["delivery_pay"]):
+        x = x.withColumn(price.target, price.written())
     return x.select(*ops.columns)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +63,26 @@ def test_stored_periods_never_change(spark, tmp_path, feed):
     assert TableSet(spark, path).pieces == before.pieces
     assert C.close_periods(spark, shifts.unionByName(late), cards, path, dt.date(2023, 5, 1)) > 0
     assert {p for p in before.pieces if p.table == C.HISTORY} < set(TableSet(spark, path).pieces)
+
+
+def test_rows_at_closing_take_one_shuffle(spark):
+    day, at = dt.date(2024, 3, 1), lambda *when: dt.datetime(2024, *when)
+    rows = [(1, day, None, at(3, 1)), (1, day, 500, at(3, 2)), (1, day, None, at(3, 2)), (1, day, 400, at(3, 2)),
+            (1, day, 600, at(3, 25, 12)), (2, day, None, at(3, 1)), (3, day, 700, at(4, 1))]
+    found = C.rows_at_closing(spark.createDataFrame(
+        rows, "operacion_id bigint, fecha date, hora_final int, cargado_en timestamp_ntz"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    closing = dt.date(2024, 3, 25)
+    assert sorted(map(tuple, found.collect())) == [(1, day, 500, at(3, 2), closing), (2, day, None, at(3, 1), closing)]
+
+
+def test_the_jvm_can_compile_the_settlement(spark, feed, capsys):
+    """Methods of more than 8,000 bytes are interpreted for every shift."""
+    shifts, cards = feed
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        S.settle(C.rows_at_closing(shifts), cards, F.col(C.CLOSING_DAY)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
